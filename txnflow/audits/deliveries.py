@@ -16,16 +16,16 @@ from txnflow.sources.tables import read_table
 SUCCEEDED = "(http_status < 400) IS TRUE"
 
 
-def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's attempts and successes: is it pending, lost, delivered once or repeated?"""
-    requests = _requests(spark, data_dir, "msg_partition", "first_offset", "last_offset").selectExpr(
+def trace_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Each position's `attempts`, `successes`, `first_delivered_at` and `status` by the log."""
+    requests = _requests(log, "msg_partition", "first_offset", "last_offset").selectExpr(
         "*",
         "1 AS attempts",
         "int(succeeded) AS successes",
         "if(succeeded, sent_at, NULL) AS first_delivered_at",
     )
     traced = aggregate_covering(
-        read_table(spark, data_dir, "topic_messages").select(*POSITION),
+        messages.select(*POSITION),
         requests,
         keys=["msg_partition"],
         at="msg_offset",
@@ -40,6 +40,39 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.fillna(0, ["attempts", "successes"]).withColumn("status", F.expr(status))
 
 
+def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's attempts and successes: is it pending, lost, delivered once or repeated?"""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return trace_messages(messages, read_table(spark, data_dir, "delivery_log"))
+
+
+def delivery_latency_daily(
+    spark: SparkSession, data_dir: str, target_seconds: int = 3600
+) -> DataFrame:
+    """Per day of publication: how many messages reached the receiver, and how long they took.
+
+    Percentiles are exact and in whole seconds, up to a message's first successful request.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    traced = trace_messages(messages, read_table(spark, data_dir, "delivery_log"))
+    waits = materialize(
+        messages.join(traced, POSITION)
+        .groupBy(
+            F.to_date("msg_timestamp").alias("published_day"),
+            F.timestamp_diff("SECOND", "msg_timestamp", "first_delivered_at").alias("value"),
+        )
+        .agg(F.count("*").alias("weight"))
+    )
+    totals = waits.groupBy("published_day").agg(
+        F.expr("sum(weight) AS messages"),
+        F.expr("sum(if(value IS NULL, 0, weight)) AS delivered"),
+        F.expr(f"sum(if(value <= {target_seconds}, weight, 0)) AS within_target"),
+    )
+    percents = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99}
+    times = percentiles(waits.where("value IS NOT NULL"), ["published_day"], **percents)
+    return totals.join(times, "published_day", "left")
+
+
 def consumer_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each partition were still waiting at the end of each day.
 
@@ -67,13 +100,11 @@ def consumer_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     day_ends = F.collect_list(F.struct("lag_day", "sent_offset")).over(from_now)
     outlook = as_lookup(days.select(*keys, day_ends.alias("day_ends")))
 
+    unsent = "filter(day_ends, d -> (msg_offset <= d.sent_offset) IS NOT TRUE).lag_day"
     waiting = (
         messages.join(outlook, keys)
         .where("(msg_offset <= day_ends[0].sent_offset) IS NOT TRUE")
-        .groupBy(
-            "msg_partition",
-            F.expr("filter(day_ends, d -> (msg_offset <= d.sent_offset) IS NOT TRUE).lag_day AS unsent"),
-        )
+        .groupBy("msg_partition", F.expr(unsent).alias("unsent"))
         .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
         .withColumn("lag_day", F.explode("unsent"))
         .groupBy(*keys)
@@ -84,7 +115,8 @@ def consumer_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receiver's daily success rates, record counts and exact response-time percentiles."""
-    requests = _requests(spark, data_dir, "batch_id", "record_count", "elapsed_ms")
+    log = read_table(spark, data_dir, "delivery_log")
+    requests = _requests(log, "batch_id", "record_count", "elapsed_ms")
     requests = materialize(requests.withColumn("sent_day", F.to_date("sent_at")))
     totals = requests.groupBy("sent_day").agg(
         F.expr("count(*) AS requests"),
@@ -104,8 +136,9 @@ def receiver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The failures of a run, and the success that ends it, have equally many successes before them.
     """
+    log = read_table(spark, data_dir, "delivery_log")
     numbered = scan_in_order(
-        materialize(_requests(spark, data_dir, "msg_partition", "record_count")),
+        materialize(_requests(log, "msg_partition", "record_count")),
         ["msg_partition"],
         ["sent_at", "request_id"],
         run=count_before(F.col("succeeded")),
@@ -122,8 +155,7 @@ def receiver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.where("failed_requests > 0").drop("run")
 
 
-def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _requests(log: DataFrame, *columns: str) -> DataFrame:
     """Each logged request once, with `succeeded`. Rows that share a request_id are copies."""
-    log = read_table(spark, data_dir, "delivery_log")
-    log = log.select("request_id", "sent_at", "http_status", *columns)
-    return log.distinct().withColumn("succeeded", F.expr(SUCCEEDED))
+    requests = log.select("request_id", "sent_at", "http_status", *columns).distinct()
+    return requests.withColumn("succeeded", F.expr(SUCCEEDED))

@@ -1,30 +1,35 @@
-"""Checks of the topic: what its messages really hold, and which offsets it lacks."""
+"""Checks of the topic: what its messages hold, how late and how often they come, and its holes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.functions.documents import json_type, let, once, parse_json
-from txnflow.operators.codec import PUBLICATION, from_variant, message_text
-from txnflow.operators.ordering import previous, scan_in_order
-from txnflow.record import FIELDS, Field, names
+from txnflow.functions.dates import seconds_between
+from txnflow.functions.documents import json_type, once, parse_json
+from txnflow.functions.text import non_empty
+from txnflow.operators.codec import POSITION, PUBLICATION, content_digest, decode, message_text
+from txnflow.operators.ordering import max_before, previous, scan_in_order
+from txnflow.record import EXPORT_FIELDS, FIELDS, Field, names, pick
+from txnflow.session import materialize
 from txnflow.sources.tables import read_table
 
 FINDINGS = ("not_object", "key_absent", "json_null", "unreadable", "empty_text", "valid")
+# A minute, ten minutes, an hour, a day, a week and thirty days.
+ALLOWANCE_SECONDS = (60, 600, 3600, 86_400, 604_800, 2_592_000)
 
 
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the 20 required fields, how many messages carry it and why the others don't."""
+    # Only a message with a null field needs a second look at what it really held.
     schema = "struct<" + ", ".join(f"{name}: variant" for name in names()) + ">"
-    findings = let(
-        parse_json(message_text(), schema),
-        lambda message: F.when(
-            message.isNull(), F.array_repeat(F.lit("not_object"), len(FIELDS))
-        ).otherwise(F.array(*(_finding(message[field.name], field) for field in FIELDS))),
-    )
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in names()))
+    raw = once(F.when(incomplete, parse_json(message_text(), schema)))
+    records = decode(read_table(spark, data_dir, "topic_messages")).withColumn("raw", raw)
     # Few different patterns of findings occur, so they are counted before being taken apart.
-    patterns = read_table(spark, data_dir, "topic_messages").groupBy(findings.alias("findings"))
+    patterns = records.groupBy(F.array(*map(_finding, FIELDS)).alias("findings"))
     counted = patterns.count().select(F.posexplode("findings").alias("place", "finding"), "count")
     fields = spark.tvf.posexplode(F.lit(names())).toDF("place", "field_name")
     return (
@@ -87,9 +92,79 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _finding(value: Column, field: Field) -> Column:
-    absent = F.when(value.isNull(), "key_absent").when(F.is_variant_null(value), "json_null")
-    typed = from_variant(value, field)
-    if field.type == "string":
-        return absent.when(typed == "", "empty_text").otherwise("valid")
-    return absent.when(typed.isNull(), "unreadable").otherwise("valid")
+def lateness_by_allowance(
+    spark: SparkSession, data_dir: str, allowances: Sequence[int] = ALLOWANCE_SECONDS
+) -> DataFrame:
+    """How many of each partition's dated messages a watermark could drop, to choose its delay.
+
+    A message is late if it lies more than the allowance before the greatest event time at lower
+    offsets.
+    """
+    records = decode(read_table(spark, data_dir, "topic_messages"), pick("transactiondate"))
+    marked = scan_in_order(
+        materialize(records.select(*POSITION, "transactiondate").dropna()),
+        ["msg_partition"],
+        ["msg_offset"],
+        high_mark=max_before(F.col("transactiondate")),
+    )
+    behind = seconds_between("transactiondate", "high_mark")
+    outcomes = (
+        F.struct(
+            F.lit(seconds).alias("allowance_seconds"),
+            F.count_if(behind > seconds).alias("late_messages"),
+        )
+        for seconds in allowances
+    )
+    return (
+        marked.groupBy("msg_partition")
+        .agg(F.count("*").alias("messages"), F.array(*outcomes).alias("outcomes"))
+        .select("msg_partition", "messages", F.inline("outcomes"))
+        .withColumn("late_share", F.col("late_messages") / F.col("messages"))
+    )
+
+
+def resend_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: how many messages brought a new transaction, a correction, or nothing new.
+
+    Each version of a transaction is reduced to its first day, and so is each transaction. No
+    copies are ever compared with each other, however many there are.
+    """
+    records = decode(read_table(spark, data_dir, "topic_messages"), EXPORT_FIELDS)
+    messages = materialize(
+        records.where(non_empty("transactionid")).select(
+            "transactionid",
+            content_digest().alias("digest"),
+            F.to_date("msg_timestamp").alias("published_day"),
+        )
+    )
+    first_day = F.min("published_day").alias("published_day")
+    versions = messages.groupBy("transactionid", "digest").agg(first_day)
+    transactions = messages.groupBy("transactionid").agg(first_day)
+
+    def daily(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("published_day").agg(F.count("*").alias(name))
+
+    return (
+        daily(messages, "messages")
+        .join(daily(versions, "versions"), "published_day", "left")
+        .join(daily(transactions, "new_transactions"), "published_day", "left")
+        .fillna(0)
+        .selectExpr(
+            "published_day",
+            "messages",
+            "new_transactions",
+            "versions - new_transactions AS corrections",
+            "messages - versions AS resends",
+        )
+    )
+
+
+def _finding(field: Field) -> Column:
+    is_empty = f"{field.name} = ''" if field.type == "string" else "false"
+    return F.expr(
+        f"""CASE WHEN {field.name} IS NOT NULL THEN if({is_empty}, 'empty_text', 'valid')
+                 WHEN raw IS NULL THEN 'not_object'
+                 WHEN raw.{field.name} IS NULL THEN 'key_absent'
+                 WHEN is_variant_null(raw.{field.name}) THEN 'json_null'
+                 ELSE 'unreadable' END"""
+    )

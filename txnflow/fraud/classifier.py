@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 SIGNALS = BEHAVIOUR | CONTEXT
 REGULARISATION = 0.01
 
+_LABEL = "double(is_fraud) AS label"
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -39,7 +41,7 @@ class FraudModel:
             transactions.join(verdicts(reviews, known_at), "transactionid"),
             **{name: F.expr(f"coalesce(avg({signal}), 0D)") for name, signal in SIGNALS.items()},
         )
-        examples = labelled.select(_features(means), F.col("is_fraud").cast("double").alias("label"))
+        examples = labelled.select(_features(means), F.expr(_LABEL))
         # Laplace's rule: one average example of each verdict keeps a fit on few labels defined.
         prior = transactions.sparkSession.range(2, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(0.0), len(SIGNALS))), F.col("id").cast("double")
@@ -65,7 +67,7 @@ class FraudModel:
 def ranking_quality(scored: DataFrame, reviews: DataFrame, score: str) -> dict[str, float | None]:
     """How many scored transactions have each verdict, and the area under the score's ROC curve."""
     judged, quality = materialize_with(
-        scored.join(verdicts(reviews), "transactionid").selectExpr(score, "double(is_fraud) AS label"),
+        scored.join(verdicts(reviews), "transactionid").selectExpr(score, _LABEL),
         frauds=F.expr("count_if(label = 1)"),
         genuine=F.expr("count_if(label = 0)"),
     )

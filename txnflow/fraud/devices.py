@@ -25,9 +25,10 @@ def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(edges.selectExpr("accountid AS a", "owner AS b"))
 
     # Each device is counted once, at its owner.
-    accounts = links.selectExpr("accountid AS node", "0 AS owned").union(owners.selectExpr("owner", "1"))
     members = materialize(
-        accounts.groupBy("node")
+        links.selectExpr("accountid AS node", "0 AS owned")
+        .unionByName(owners.selectExpr("owner AS node", "1 AS owned"))
+        .groupBy("node")
         .agg(F.sum("owned").alias("owned"))
         .join(components, "node", "left")
         .selectExpr("node AS accountid", "coalesce(component, node) AS component", "owned")
@@ -78,7 +79,8 @@ def fraud_risk_spread(
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_table(spark, data_dir, "received_txns")
-    return current_transactions(store, "accountid", "deviceid", "channel").where(non_empty("accountid"))
+    current = current_transactions(store, "accountid", "deviceid", "channel")
+    return current.where(non_empty("accountid"))
 
 
 def _links(transactions: DataFrame) -> DataFrame:

@@ -41,13 +41,15 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lags = {name: hours * MICROS_PER_HOUR for name, hours in VELOCITY_HOURS.items()}
     summed = ["n", "amount", "outsize"]
-    return with_history(materialize(rows), ["accountid"], "micros", "arrival_id", lags, summed).selectExpr(
+    histories = with_history(materialize(rows), ["accountid"], "micros", "arrival_id", lags, summed)
+    return histories.selectExpr(
         "transactionid",
         "accountid",
         "so_far.n - until_1h.n AS count_1h",
         "so_far.n - until_24h.n AS count_24h",
         "so_far.n - until_7d.n AS count_7d",
-        "double(so_far.amount - until_24h.amount) + (so_far.outsize - until_24h.outsize) AS amount_24h",
+        """double(so_far.amount - until_24h.amount)
+            + (so_far.outsize - until_24h.outsize) AS amount_24h""",
         f"(micros - so_far.latest) / {MICROS_PER_SECOND} AS seconds_since_last",
     )
 
@@ -64,7 +66,8 @@ def novelty_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def first_uses(field: str) -> DataFrame:
         used = transactions.where(non_empty(field)).groupBy("accountid", field)
-        return used.agg(F.min("transactiondate").alias("transactiondate"), F.lit(True).alias("first_use"))
+        earliest = used.agg(F.min("transactiondate").alias("transactiondate"))
+        return earliest.withColumn("first_use", F.lit(True))
 
     # At equal times transactions sort before first uses, so that ties don't know each other.
     features = scan_in_order(

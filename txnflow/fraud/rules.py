@@ -49,7 +49,9 @@ def amount_outliers(
     )
 
 
-def rapid_location_changes(spark: SparkSession, data_dir: str, within_seconds: int = 3600) -> DataFrame:
+def rapid_location_changes(
+    spark: SparkSession, data_dir: str, within_seconds: int = 3600
+) -> DataFrame:
     """Transactions made in another town soon after the account's previous one."""
     located = (
         account_transactions(read_table(spark, data_dir, "received_txns"), "location")
@@ -74,10 +76,12 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60)
     """Debits that repeat an account's payment to a merchant under another transaction id."""
     charge = ["accountid", "merchantid", "transactionamount"]
     store = read_table(spark, data_dir, "received_txns")
-    debits = account_transactions(store, "merchantid", "transactionamount", "transactiontype").where(
-        "transactiontype = 'Debit' AND transactionamount > 0 AND merchantid <> ''"
+    debits = (
+        account_transactions(store, "merchantid", "transactionamount", "transactiontype")
+        .where("transactiontype = 'Debit' AND transactionamount > 0 AND merchantid <> ''")
+        .drop("transactiontype")
     )
-    return _soon_after(debits.drop("transactiontype"), charge, within_seconds).selectExpr(
+    return _soon_after(debits, charge, within_seconds).selectExpr(
         "transactionid", "prior.transactionid AS previous_transactionid", *charge, "gap_seconds"
     )
 

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.dates import format_iso, from_epoch_seconds, parse_timestamp
-from txnflow.functions.documents import let, parse_json
+from txnflow.functions.documents import let, once, parse_json
 from txnflow.functions.numbers import finite
 from txnflow.functions.text import decode_utf8, encode_utf8
-from txnflow.record import FIELDS, Field, names, wire_schema
+from txnflow.record import EXPORT_FIELDS, FIELDS, Field, names, wire_schema
 
 POSITION = ["msg_partition", "msg_offset"]
 # Publication order across partitions.
 PUBLICATION = ["msg_timestamp", *POSITION]
 
+# Types for which not every value that Spark's JSON parser lets through is good.
+_STRICTER = {"double": finite, "timestamp": parse_timestamp}
+
 
 def record_json(records: DataFrame, fields: Sequence[Field] = FIELDS) -> Column:
     """Each row of `records` as a JSON object: fields in order, explicit nulls, ISO dates."""
@@ -33,6 +36,17 @@ def encode(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     return records.withColumn("msg_value", encode_utf8(record_json(records, fields)))
 
 
+def content_digest() -> Column:
+    """A SHA-256 that is equal for resends of a decoded record, and differs for a correction.
+
+    Profiles are drawn anew for every send, so they don't count.
+    """
+    # Adding zero turns -0.0 into 0.0, which would otherwise be spelt differently.
+    spelling = {"double": "{0} + 0D AS {0}", "timestamp": "unix_micros({0}) AS {0}"}
+    members = (spelling.get(field.type, "{0}").format(field.name) for field in EXPORT_FIELDS)
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(F.expr, members))), 256))
+
+
 def message_text() -> Column:
     """The value of a message as text."""
     return decode_utf8(F.col("msg_value"))
@@ -50,14 +64,28 @@ def decode(messages: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     but one complete JSON object nulls them all, with fault 'not_object'. Absent, null and
     unknown keys are no fault. Only `fields` are read and judged, so ask for no more than needed.
     """
-    text = message_text()
-    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in fields)
-    unreadable = F.expr(f"struct({nulls}, 'not_object' AS fault)")
-    record = F.coalesce(_sound_record(text, fields), _salvaged_record(text, fields), unreadable)
-    return messages.select("*", F.inline(F.array(record)))
-
+    # Nearly all messages parse straight into their types. Only the others are parsed again.
+    text, sent = message_text(), F.col("_sent")
+    typed, sound = sent.withField("fault", F.lit(None).cast("string")), ["_sent IS NOT NULL"]
+    for field in fields:
+        if field.type in _STRICTER:
+            typed = typed.withField(field.name, _STRICTER[field.type](sent[field.name]))
+            sound.append(f"(_typed.{field.name} IS NOT NULL OR _sent.{field.name} IS NULL)")
 
-def from_variant(value: Column, field: Field) -> Column:
+    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in fields)
+    record = F.coalesce(
+        F.expr(f"if({' AND '.join(sound)}, _typed, NULL)"),
+        _salvaged_record(text, fields),
+        F.expr(f"struct({nulls}, 'not_object' AS fault)"),
+    )
+    return (
+        messages.withColumn("_sent", once(parse_json(text, f"struct<{wire_schema(fields)}>")))
+        .withColumn("_typed", once(typed))
+        .select(*messages.columns, F.inline(F.array(record)))
+    )
+
+
+def _from_variant(value: Column, field: Field) -> Column:
     """A JSON value as the type of `field`, or null if it is of the wrong kind or out of range."""
     kind = F.schema_of_variant(value)
     if field.type == "double":
@@ -70,28 +98,8 @@ def from_variant(value: Column, field: Field) -> Column:
     return value.cast("string")
 
 
-def _sound_record(text: Column, fields: Sequence[Field]) -> Column:
-    """The quick way, taken by nearly all messages: parse straight into types, or give null."""
-    checks = {"double": finite, "timestamp": parse_timestamp}
-    checked = {field.name: checks[field.type] for field in fields if field.type in checks}
-
-    def convert(sent: Column) -> Column:
-        def if_sound(record: Column) -> Column:
-            sound = record.isNotNull()
-            for name in checked:
-                sound &= record[name].isNotNull() | sent[name].isNull()
-            return F.when(sound, record)
-
-        record = sent.withField("fault", F.lit(None).cast("string"))
-        for name, check in checked.items():
-            record = record.withField(name, check(sent[name]))
-        return let(record, if_sound)
-
-    return let(parse_json(text, f"struct<{wire_schema(fields)}>"), convert)
-
-
 def _salvaged_record(text: Column, fields: Sequence[Field]) -> Column:
-    """The thorough way: parse into variants, which keep each value's JSON type, and judge each."""
+    """Parse into variants, which keep each value's JSON type, and take every value that fits."""
     typed = [field for field in fields if field.type != "string"]
     schema = ", ".join(f"{f.name} {'variant' if f in typed else 'string'}" for f in fields)
 
@@ -99,7 +107,7 @@ def _salvaged_record(text: Column, fields: Sequence[Field]) -> Column:
         record, misfit = sent, F.lit(False)
         for field in typed:
             variant = sent[field.name]
-            value = from_variant(variant, field)
+            value = _from_variant(variant, field)
             record = record.withField(field.name, value)
             misfit |= value.isNull() & (F.schema_of_variant(variant) != "VOID")
         return record.withField("fault", F.when(misfit, "bad_field"))

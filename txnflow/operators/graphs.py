@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.operators.joins import as_lookup, measured_lookup
-from txnflow.session import materialize, materialize_counted
+from txnflow.session import materialize, new_folder, write_table
 
 _LEVELS_PER_UNION = 32
 
@@ -18,12 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant share of the nodes, so even a long chain takes logarithmically many steps. See
     Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
     """
-    merges = []
-    edges, remaining = materialize_counted(edges.select("a", "b"))
-    while remaining or not merges:
-        merge = as_lookup(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        edges, remaining = materialize_counted(_contracted(edges, merge))
+    # The edges go through written tables. A checkpoint would pass on the planner's estimate of
+    # their size, which each step cubes, until planning alone takes longer than all the work.
+    folder, merges = new_folder(edges.sparkSession, "components"), []
+    edges = write_table(edges.select("a", "b"), f"{folder}/0")
+    while not merges or not edges.isEmpty():
+        merges.append(as_lookup(_lowest_neighbours(edges, seed=len(merges))))
+        edges = write_table(_contracted(edges, merges[-1]), f"{folder}/{len(merges)}")
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -42,7 +43,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     `links` has the columns `node` and `hub`; nodes that share a hub are one hop apart. All
     sources spread at once, one hop per step, and each hub passes on only its least source.
     """
-    links = materialize(links.select("node", "hub"))
+    # Most hubs have a single node and lead nowhere, so the steps needn't read them.
+    shared = as_lookup(links.groupBy("hub").count().where("count > 1").select("hub"))
+    links = materialize(links.join(shared, "hub"))
     frontier, size = measured_lookup(
         sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnflow.session import materialize, materialize_counted, materialize_with
 
 SLICE_ROWS_SETTING = "spark.txnflow.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 64_000
 SAMPLES_PER_SLICE = 16
 # Bounds what is broadcast. With more data than this many slices hold, they grow instead.
 MAX_SLICES = 65_536

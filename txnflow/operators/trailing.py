@@ -28,7 +28,8 @@ def with_history(
     if cuts is None:
         return _by_frames(rows, keys, time, lags, summed)
     ordinary = _by_frames(cuts.join(rows, "anti"), keys, time, lags, summed)
-    return ordinary.unionByName(_by_probes(cuts.join(rows, "semi"), keys, time, row_id, lags, summed))
+    large = _by_probes(cuts.join(rows, "semi"), keys, time, row_id, lags, summed)
+    return ordinary.unionByName(large)
 
 
 def _by_frames(

@@ -31,7 +31,7 @@ def numbers_valid() -> Column:
 
 
 def publishable() -> Column:
-    """Whether a judged row has valid numbers and a profile. Dates and other text are not checked."""
+    """Whether a judged row has valid numbers and a profile. Its text is not checked."""
     return numbers_valid() & (F.col("outcome") == "ok")
 
 

@@ -42,7 +42,7 @@ def current_transactions(store: DataFrame, *columns: str) -> DataFrame:
 
 
 def account_transactions(store: DataFrame, *columns: str) -> DataFrame:
-    """The current transactions that have a place on an account's timeline: an account and a date."""
+    """The current transactions with an account and a date, and so a place on a timeline."""
     current = current_transactions(store, "accountid", "transactiondate", *columns)
     return current.where(non_empty("accountid") & F.col("transactiondate").isNotNull())
 

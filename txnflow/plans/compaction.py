@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnflow.functions.text import non_empty
 from txnflow.operators.versions import latest_per_key
 from txnflow.record import names
-from txnflow.session import new_folder
+from txnflow.session import new_folder, write_table
 from txnflow.sources.tables import read_table
 
 
@@ -25,9 +25,8 @@ def compact(store: DataFrame, folder: str) -> DataFrame:
         copies=F.count("*"),
         first_received_at=F.min("received_at"),
     )
-    current.write.parquet(f"{folder}/current")
     store.where("transactionid IS NULL OR transactionid = ''").write.parquet(f"{folder}/without_id")
-    return store.sparkSession.read.schema(current.schema).parquet(f"{folder}/current")
+    return write_table(current, f"{folder}/current")
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from txnflow.operators.codec import as_published
 from txnflow.operators.validation import judge, rejected
 from txnflow.plans.ingest import append_to, judge_within_budget, publish, publish_missing
 from txnflow.plans.stages import recorded_profiles, text_rows
-from txnflow.session import new_folder
+from txnflow.session import new_folder, write_table
 from txnflow.sources.topics import RetainedTopic
 from txnflow.streaming.replay import scratch_topic
 
@@ -26,12 +26,13 @@ def ingest_daily_budget_runs(
     rows, profiles = text_rows(spark, data_dir), recorded_profiles(spark, data_dir)
     topic, set_aside = scratch_topic(spark), append_to(new_folder(spark, "rejects"))
     for _ in range(days):
-        publish(judge_within_budget(rows, profiles, budget, "export_name", "row_id"), topic, set_aside)
+        judged = judge_within_budget(rows, profiles, budget, "export_name", "row_id")
+        publish(judged, topic, set_aside)
     return as_published(topic.read())
 
 
 def ingest_resume_unpublished(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that two resumed runs add to a copy of the retained topic. The second adds none."""
+    """What two resumed runs add to a copy of the retained topic. The second adds nothing."""
     rows, profiles = text_rows(spark, data_dir), recorded_profiles(spark, data_dir)
     topic = scratch_topic(spark)
     topic.restore(RetainedTopic(spark, data_dir).read())
@@ -44,6 +45,4 @@ def ingest_resume_unpublished(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that the ingest drops, and list every fault for the source to repair."""
     faulty = rejected(judge(text_rows(spark, data_dir), recorded_profiles(spark, data_dir)))
-    quarantine = new_folder(spark, "rejects")
-    faulty.write.parquet(quarantine)
-    return spark.read.schema(faulty.schema).parquet(quarantine).select("row_id", F.inline("faults"))
+    return write_table(faulty, new_folder(spark, "rejects")).select("row_id", F.inline("faults"))

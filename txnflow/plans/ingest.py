@@ -142,7 +142,8 @@ def publish_missing(rows: DataFrame, topic: Topic, profiles: Profiles, order: Se
     cannot be recognised again and are left out. Return the number of messages.
     """
     carried = decode(topic.read(), pick("transactionid")).select("transactionid").distinct()
-    missing = rows.where(non_empty("transactionid")).join(as_lookup(carried), "transactionid", "anti")
+    identified = rows.where(non_empty("transactionid"))
+    missing = identified.join(as_lookup(carried), "transactionid", "anti")
     due, count = materialize_counted(
         latest_per_key(accepted(judge(missing, profiles)), ["transactionid"], order)
     )

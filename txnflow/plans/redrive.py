@@ -5,18 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from txnflow.functions.documents import once, parse_json
 from txnflow.functions.text import non_empty
-from txnflow.operators.delivery import (
-    RECEIPT_SCHEMA,
-    DeliveryError,
-    Endpoint,
-    dry_run_endpoint,
-    echoed_records,
-    post_records,
-)
+from txnflow.operators.delivery import Endpoint, dry_run_endpoint, echoed_records
+from txnflow.operators.letters import letter_records, open_letters
+from txnflow.operators.outbox import Outbox
 from txnflow.operators.versions import latest_per_key
 from txnflow.session import materialize_counted, new_folder
 from txnflow.sources.batch_tables import BatchTable
@@ -29,17 +23,15 @@ class Redrive:
     """Posts what dead letters hold and the receiver lacks. Its tables lie in `folder`.
 
     `finished` lists the letters that are dealt with, `unreadable` keeps those whose body is not
-    one complete JSON array, and `receipts` has a row per request.
+    one complete JSON array, and `outbox.receipts` has a row per request.
     """
 
     def __init__(self, spark: SparkSession, endpoint: Endpoint, folder: str):
-        self._endpoint = endpoint
+        self.outbox = Outbox(spark, endpoint, folder, StructType().add("transactionid", "string"))
         self.finished = BatchTable(spark, f"{folder}/finished")
         self.unreadable = BatchTable(spark, f"{folder}/unreadable")
-        self.receipts = BatchTable(spark, f"{folder}/receipts")
         self.finished.declare("letter_id bigint")
         self.unreadable.declare(SCHEMAS["dead_letters"])
-        self.receipts.declare(f"{RECEIPT_SCHEMA}, carried array<struct<transactionid: string>>")
 
     def run(self, letters: DataFrame, store: DataFrame) -> int:
         """Send the last failed version of each transaction not in `store`; return their number.
@@ -47,37 +39,23 @@ class Redrive:
         If a request is refused, this raises and the letters stay open. The next run then leaves
         out what was accepted.
         """
-        still_open = letters.join(self.finished.read(), "letter_id", "anti")
-        still_open, count = materialize_counted(
-            still_open.withColumn("records", once(parse_json(F.col("body"), "array<string>")))
-            .withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
-            .select("letter_id", "failed_at", "http_status", "body", "records")
+        letters = letters.select("letter_id", "failed_at", "http_status", "body")
+        opened, count = materialize_counted(
+            open_letters(letters.join(self.finished.read(), "letter_id", "anti"))
         )
         if count == 0:
             return 0
 
-        self._endpoint.check_health()
-        run = max(self.receipts.batch_ids(), default=0) + 1
-        self.receipts.append(post_records(self._due(still_open, store), self._endpoint), run)
-        records = dict(self.receipts.read([run]).groupBy("accepted").sum("record_count").collect())
-        if False in records:
-            raise DeliveryError(f"the receiver did not accept {records[False]} records")
-
-        self.unreadable.append(still_open.where("records IS NULL").drop("records").distinct(), run)
-        self.finished.append(still_open.select("letter_id").distinct(), run)
-        log.info("sent %d records again", records.get(True, 0))
-        return records.get(True, 0)
-
-    def _due(self, letters: DataFrame, store: DataFrame) -> DataFrame:
-        records = (
-            letters.select("letter_id", "failed_at", F.posexplode("records").alias("place", "json"))
-            .select("*", F.inline(F.array(F.from_json("json", "transactionid string"))))
-            .where(non_empty("transactionid"))
-        )
+        records = letter_records(opened).where(non_empty("transactionid"))
         latest = latest_per_key(records, ["transactionid"], ["failed_at", "letter_id", "place"])
-        sent_before = self.receipts.read().where("accepted").select(F.inline("carried"))
-        known = store.select("transactionid").union(sent_before).distinct()
-        return latest.join(known, "transactionid", "anti")
+        missing = latest.join(store.select("transactionid").distinct(), "transactionid", "anti")
+        sent = self.outbox.send(self.outbox.unsent(missing))
+
+        run = self.outbox.runs
+        self.unreadable.append(opened.where("records IS NULL").drop("records").distinct(), run)
+        self.finished.append(opened.select("letter_id").distinct(), run)
+        log.info("sent %d records again", sent)
+        return sent
 
 
 def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +64,4 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     letters = read_table(spark, data_dir, "dead_letters")
     for _ in range(2):
         redrive.run(letters, read_table(spark, data_dir, "received_txns"))
-    return echoed_records(redrive.receipts.read()).drop("trace")
+    return echoed_records(redrive.outbox.receipts.read()).drop("trace")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from txnflow.streaming.replay import scratch_topic
 
 KEYED_PARTITIONS = 12
 BACKFILL_SEGMENT_ROWS = 1000
-BACKFILL_SEGMENTS_PER_CORE = 32
+BACKFILL_SEGMENTS_PER_CORE = 128
+BACKFILL_SEGMENTS_PER_FILE = 16
 
 
 def rekey_by_account(messages: DataFrame, keyed_topic: Topic, unkeyed_path: str) -> None:
@@ -32,15 +35,17 @@ def rekey_by_account(messages: DataFrame, keyed_topic: Topic, unkeyed_path: str)
     )
     keyed.where("msg_key IS NULL").drop("msg_key").write.mode("append").parquet(unkeyed_path)
     origin = F.expr("map('msg_partition', string(msg_partition), 'msg_offset', string(msg_offset))")
-    keyed_topic.append(keyed.where("msg_key IS NOT NULL").withColumn("msg_headers", origin), PUBLICATION)
+    copies = keyed.where("msg_key IS NOT NULL").withColumn("msg_headers", origin)
+    keyed_topic.append(copies, PUBLICATION)
 
 
 def rekey_topic_by_account(
     spark: SparkSession, data_dir: str, partitions: int = KEYED_PARTITIONS
 ) -> DataFrame:
     """Each retained message's old position, and its place on a new topic keyed by account."""
+    messages = read_table(spark, data_dir, "topic_messages")
     topic = scratch_topic(spark, partitions)
-    rekey_by_account(read_table(spark, data_dir, "topic_messages"), topic, new_folder(spark, "unkeyed"))
+    rekey_by_account(messages, topic, new_folder(spark, "unkeyed"))
     copied = topic.read().select(
         *(F.col("msg_headers")[name].cast("bigint").alias(name) for name in POSITION),
         decode_utf8(F.col("msg_key")).alias("accountid"),
@@ -67,7 +72,9 @@ def backfill_store_to_topic(
     """What a consumer reads from a backfilled topic, taking a set number of segments at a time."""
     cores = spark.sparkContext.defaultParallelism
     pace = segments_per_trigger or BACKFILL_SEGMENTS_PER_CORE * cores
-    topic = scratch_topic(spark, segment_rows=BACKFILL_SEGMENT_ROWS)
+    # Segments that are always taken together can share a file.
+    file_rows = BACKFILL_SEGMENT_ROWS * math.gcd(pace, BACKFILL_SEGMENTS_PER_FILE)
+    topic = scratch_topic(spark, segment_rows=file_rows)
     backfill(read_table(spark, data_dir, "received_txns"), topic)
     records = decode(topic.read_stream(pace * BACKFILL_SEGMENT_ROWS)).selectExpr(
         "msg_offset AS seq", f"msg_offset div {BACKFILL_SEGMENT_ROWS} AS segment_no", *names()

@@ -65,9 +65,9 @@ def end_of_day_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dated row per run of equal occupations on an account's transactions."""
     store = read_table(spark, data_dir, "received_txns")
-    stated = account_transactions(store, "customeroccupation").where(non_empty("customeroccupation"))
+    transactions = account_transactions(store, "customeroccupation").drop("transactionid")
     compared = scan_in_order(
-        materialize(stated.drop("transactionid")),
+        materialize(transactions.where(non_empty("customeroccupation"))),
         ["accountid"],
         TIMELINE,
         prior=previous("customeroccupation"),

@@ -10,7 +10,7 @@ from txnflow.operators.bloom import probe_filter, write_filter
 from txnflow.operators.codec import POSITION, decode
 from txnflow.operators.versions import current_transactions
 from txnflow.record import pick
-from txnflow.session import new_folder
+from txnflow.session import new_folder, write_table
 from txnflow.sources.tables import read_table
 
 # 2 ** 14 HyperLogLog registers have a standard error of 0.8%.
@@ -54,16 +54,14 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active accounts, estimated from one stored sketch per day."""
     sketches = daily_account_sketches(read_table(spark, data_dir, "received_txns"))
-    path = new_folder(spark, "account-sketches")
-    sketches.write.parquet(path)
-    return active_accounts(spark.read.schema(sketches.schema).parquet(path))
+    return active_accounts(write_table(sketches, new_folder(spark, "account-sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the amount per channel and type, as a basis for alert thresholds."""
     store = read_table(spark, data_dir, "received_txns")
     keys = ["channel", "transactiontype"]
-    estimates = F.percentile_approx("transactionamount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("transactionamount", [*QUANTILES.values()], QUANTILE_ACCURACY)
     return (
         current_transactions(store, *keys, "transactionamount")
         .where("transactionamount IS NOT NULL")

@@ -14,7 +14,9 @@ from txnflow.session import materialize_counted
 from txnflow.sources.tables import read_table
 
 
-def account_segments(spark: SparkSession, data_dir: str, segments: int = 4, seed: int = 0) -> DataFrame:
+def account_segments(
+    spark: SparkSession, data_dir: str, segments: int = 4, seed: int = 0
+) -> DataFrame:
     """Cluster accounts by activity, typical amount and channel mix, with k-means."""
     store = read_table(spark, data_dir, "received_txns")
     accounts, count = materialize_counted(
@@ -35,5 +37,5 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 4, seed
     raw = accounts.withColumn("traits", array_to_vector(traits))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(raw)
     points = scaler.transform(raw)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment_no").fit(points)
-    return model.transform(points).select(*accounts.columns, "segment_no")
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment_no")
+    return k_means.fit(points).transform(points).select(*accounts.columns, "segment_no")

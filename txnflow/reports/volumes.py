@@ -87,9 +87,10 @@ def customer_group_spending(spark: SparkSession, data_dir: str) -> DataFrame:
         "customerage",
         "customeroccupation",
     )
+    decade = "if(customerage BETWEEN 1 AND 119, customerage - customerage % 10, -1)"
     debits = materialize(
         current.where("transactiontype = 'Debit' AND transactionamount IS NOT NULL").select(
-            F.expr("if(customerage BETWEEN 1 AND 119, customerage - customerage % 10, -1) AS decade"),
+            F.expr(decade).alias("decade"),
             label("customeroccupation").alias("job"),
             "accountid",
             "transactionamount",

@@ -24,6 +24,7 @@ REQUIRED_SETTINGS = {
     # "First n per group" is cut down before the shuffle for large n too.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(app_name: str = "txnflow", **settings: str) -> SparkSession:
@@ -41,6 +42,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Every source of the library calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Left alone, Spark starts one task per file just to list up to 10,000 of them.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(16, spark.sparkContext.defaultParallelism))
     # The HTTP tasks then carry their own code, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(txnflow)
     return spark
@@ -64,6 +68,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a Parquet table at a new `path`, and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

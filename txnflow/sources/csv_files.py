@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.joins import as_lookup
@@ -28,7 +28,7 @@ FILE_ORDER = ["file", "record_no"]
 
 
 def read_folder(spark: SparkSession, path: str) -> CsvFiles:
-    """Scan a CSV file, or all files in and below a folder. A path that doesn't exist is an error."""
+    """Scan a CSV file, or all files in and below a folder. A missing path is an error."""
     text = configure(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
     scanned = scan(_with_origin(text))
     listed = text.inputFiles()
@@ -84,17 +84,15 @@ class CsvFiles:
         )
 
     def select(self, columns: Mapping[str, str]) -> DataFrame:
-        """`file`, `record_no` and a text column per `{header: name}`, from files that have them all.
+        """`file`, `record_no` and a text column per `{header: name}`, from files with them all.
 
         An empty field is '' and one that a short record lacks is null. Of repeated headers the
         last counts.
         """
         places = F.transform(
             F.lit(list(columns)),
-            lambda name: (F.size("header") - F.array_position(F.reverse("header"), name)).cast(
-                "int"
-            ),
-        )
+            lambda name: F.size("header") - F.array_position(F.reverse("header"), name),
+        ).cast("array<int>")
         layouts = self.check(list(columns)).where("status = 'ok'")
         layouts = as_lookup(layouts.select("file", places.alias("places")))
         return self.records.join(layouts, "file").selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
@@ -9,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.session import configure
@@ -60,6 +61,7 @@ class FolderTopic:
     Tasks write the files in parallel to a staging folder. Publishing then only renames them,
     and a message's offset is the first offset in the file's name plus its row number. So
     appending takes no shuffle unless order is asked for. Only one job may append at a time.
+    Retention is left to the file system: any segment may be removed, the oldest first.
     """
 
     def __init__(
@@ -132,9 +134,12 @@ class FolderTopic:
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
             self.folder.set_modified_ms(file, stamp)
             self.folder.rename(file, segment.file)
+        if staged:
+            ends = json.dumps(self._last_segments())
+            self.folder.write_text_once(f"ends/{staged[-1].segment.sequence:012d}", ends)
 
     def backlog(self, read_up_to: Mapping[int, int]) -> int:
-        """Streams take segments in the order of publication, so all before the last read are done."""
+        """Streams take segments in order of publication, so all up to the last read are done."""
         segments = self.segments()
         done = [
             segment.sequence
@@ -144,6 +149,13 @@ class FolderTopic:
         reached = max(done, default=-1)
         return sum(segment.messages for segment in segments if segment.sequence > reached)
 
+    def _last_segments(self) -> list[Segment]:
+        """Each partition's last segment, even if it has expired, so no offset is used twice."""
+        notes = [name for name in self.folder.names("ends") if name.isdigit()]
+        noted = json.loads(self.folder.read_text(f"ends/{notes[-1]}")) if notes else []
+        known = sorted([*map(Segment._make, noted), *self.segments()])
+        return list({segment.partition: segment for segment in known}.values())
+
     def _with_envelope(self, stored: DataFrame) -> DataFrame:
         def from_name(part: int) -> str:
             return f"CAST(split_part(_metadata.file_name, '_', {part}) AS bigint)"
@@ -159,7 +171,10 @@ class FolderTopic:
             "msg_headers",
         )
 
-    def _stage(self, messages: DataFrame, placement: list, token: str | None = None) -> list[Staged]:
+    def _stage(
+        self, messages: DataFrame, placement: Sequence[Column | str], token: str | None = None
+    ) -> list[Staged]:
+        """Write the files and number them. `placement` gives partition and offset where known."""
         if "msg_timestamp" not in messages.columns:
             messages = messages.withColumn("msg_timestamp", F.current_timestamp())
         content = [column for column in _CONTENT if column in messages.columns]
@@ -170,9 +185,9 @@ class FolderTopic:
             staging, writer.partitionBy("msg_partition") if placement else writer
         )
 
-        existing = self.segments()
-        ends = {segment.partition: segment.last_offset + 1 for segment in existing}
-        start = existing[-1].sequence + 1 if existing else 0
+        newest = self._last_segments()
+        ends = {segment.partition: segment.last_offset + 1 for segment in newest}
+        start = max((segment.sequence + 1 for segment in newest), default=0)
         staged = []
         for sequence, written in enumerate(self._written_files(staging), start):
             file, partition, count, first, last = written
@@ -188,7 +203,7 @@ class FolderTopic:
         return staged
 
     def _written_files(self, staging: str) -> list[_Written]:
-        """The files of a write, in order within each partition, all partitions advancing together."""
+        """The files of a write, in order within each partition, all partitions keeping pace."""
         extents = (
             self.spark.read.schema(_STORED)
             .parquet(self.folder / staging, recursiveFileLookup=True)

@@ -154,7 +154,7 @@ def _chain_sessions(pieces: DataFrame, idle_minutes: int) -> DataFrame:
         pieces.groupBy("accountid", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .withColumn("opens", F.coalesce(F.col("first_at") > resumes_by, F.lit(True)))
-        .withColumn("session_start", F.max(F.when(F.col("opens"), F.col("first_at"))).over(timeline))
+        .withColumn("session_start", F.expr("max(if(opens, first_at, NULL))").over(timeline))
         .select("accountid", "slot", "session_start")
     )
     return (

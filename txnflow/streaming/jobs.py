@@ -56,7 +56,8 @@ def to_batches(
     read: Callable[[], DataFrame],
 ) -> StreamJob:
     """Hand each micro-batch and its id to `write_batch`, which must tolerate a replay."""
-    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(write_batch), folder, read)
+    writer = stream.writeStream.foreachBatch(write_batch)
+    return StreamJob(stream.sparkSession, writer, folder, read)
 
 
 def to_files(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
@@ -86,7 +87,6 @@ def to_current_state(aggregate: DataFrame, folder: str, keys: Sequence[str]) ->
 @contextmanager
 def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     """Fill in settings that the user left open, just long enough for a query to copy them."""
-    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # State that is never evicted must be able to outgrow the heap.
         "spark.sql.streaming.stateStore.providerClass": (
@@ -94,10 +94,9 @@ def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if Folder(spark, folder).scheme == "file":
         # On mounted disks the default manager starts several processes for each rename.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (

@@ -83,7 +83,8 @@ class ProgressMonitor:
         if not counts.requests:
             return None
         positions = self._ledger.receipts(counts).select(F.inline("carried"))
-        return self._topic.backlog(dict(positions.groupBy("msg_partition").max("msg_offset").collect()))
+        last_offsets = positions.groupBy("msg_partition").max("msg_offset")
+        return self._topic.backlog(dict(last_offsets.collect()))
 
     def _falling_behind(self, backlog: int | None, catch_up: float | None) -> bool:
         if backlog is None:

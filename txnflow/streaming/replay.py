@@ -29,7 +29,7 @@ def scratch_topic(
 
 
 def topic_sized_for(messages: DataFrame, batches: int) -> FolderTopic:
-    """A scratch topic in whose segments `batches` equal shares of `messages` each fill all cores."""
+    """A scratch topic with enough segments to keep all cores busy in each of `batches`."""
     spark = messages.sparkSession
     share = messages.count() // (batches * spark.sparkContext.defaultParallelism)
     return scratch_topic(spark, segment_rows=min(max(share, MIN_SEGMENT_ROWS), BULK_SEGMENT_ROWS))
@@ -53,7 +53,9 @@ def replay(spark: SparkSession, data_dir: str, build: JobBuilder) -> DataFrame:
     return build(RetainedTopic(spark, data_dir).read_stream(), new_folder(spark, "replay")).drain()
 
 
-def replay_in_runs(spark: SparkSession, data_dir: str, build: JobBuilder, runs: int = 2) -> DataFrame:
+def replay_in_runs(
+    spark: SparkSession, data_dir: str, build: JobBuilder, runs: int = 2
+) -> DataFrame:
     """Feed a job the retained topic in offset order, stopping and restarting it between parts."""
     messages = RetainedTopic(spark, data_dir).read()
     topic = topic_sized_for(messages, runs)

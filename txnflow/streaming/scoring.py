@@ -34,7 +34,8 @@ def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, known_at: datetime = datetime(2024, 5, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Train on the store, relay the retained topic, and return the scores that a stand-in got."""
-    transactions = current_transactions(read_table(spark, data_dir, "received_txns"), *SIGNAL_FIELDS)
+    store = read_table(spark, data_dir, "received_txns")
+    transactions = current_transactions(store, *SIGNAL_FIELDS)
     reviews = read_table(spark, data_dir, "fraud_reviews")
     model_path = new_folder(spark, "fraud-model")
     FraudModel.train(transactions, reviews, known_at).save(spark, model_path)

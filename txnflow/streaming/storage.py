@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import non_empty
-from txnflow.operators.codec import PUBLICATION, decode, record_json
+from txnflow.operators.codec import PUBLICATION, content_digest, decode
 from txnflow.operators.versions import current_transactions, latest_per_key
-from txnflow.record import EXPORT_FIELDS, names
+from txnflow.record import names
 from txnflow.sources.batch_tables import MergedTable
 from txnflow.sources.tables import read_table
 from txnflow.streaming.jobs import StreamJob, to_batches, to_files
@@ -27,7 +27,7 @@ def archive_job(messages: DataFrame, folder: str) -> StreamJob:
 
 
 def archive_topic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals per day of the archive, after archiving the retained topic across a restart."""
+    """Control totals per day, after archiving the retained topic across a restart."""
     archive = replay_in_runs(spark, data_dir, archive_job)
     return archive.groupBy("txn_day").agg(
         F.count("*").alias("messages"),
@@ -81,14 +81,11 @@ def upsert_topic_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_resends_job(messages: DataFrame, folder: str) -> StreamJob:
     """Append each record the first time that it is seen. A correction differs, so it passes.
 
-    Profiles are drawn anew for every send and don't count. Resends come months apart, so there
-    is no watermark; to keep the state small it holds only a digest of each record.
+    Resends come months apart, so there is no watermark. To keep the state small, it holds only a
+    digest of each record.
     """
     records = decode(messages).where(non_empty("transactionid")).select(*names())
-    # Adding zero turns -0.0 into 0.0, which would otherwise be spelt differently.
-    doubles = {f.name: F.col(f.name) + 0.0 for f in EXPORT_FIELDS if f.type == "double"}
-    digest = F.unhex(F.sha2(record_json(records, EXPORT_FIELDS), 256))
-    first_seen = records.withColumns(doubles).withColumn("digest", digest).dropDuplicates(["digest"])
+    first_seen = records.withColumn("digest", content_digest()).dropDuplicates(["digest"])
     return to_files(first_seen.drop("digest"), folder)
 
 
