@@ -1,4 +1,4 @@
-"""Checks of the store: what corrections changed, and where an account's history doesn't add up."""
+"""Checks of the store: incomplete records, corrections, and histories that don't add up."""
 
 from __future__ import annotations
 
@@ -14,6 +14,19 @@ from txnflow.sources.tables import read_table
 BALANCE_TOLERANCE = 0.005
 
 
+def incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals that break the schema, in which all 20 fields are required, and what they lack.
+
+    The relay sends null for whatever it cannot read, so the receiver has to expect such records.
+    """
+    lacking = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in names())
+    return (
+        read_table(spark, data_dir, "received_txns")
+        .where(" OR ".join(f"{name} IS NULL" for name in names()))
+        .selectExpr("arrival_id", "transactionid", f"concat_ws(',', {lacking}) AS missing_fields")
+    )
+
+
 def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival that differs from the one before it, with the fields that changed.
 

@@ -64,6 +64,11 @@ class FraudModel:
         return scored.drop("features").withColumnRenamed("prediction", "fraud_probability")
 
 
+def train_on_store(store: DataFrame, reviews: DataFrame, known_at: datetime) -> FraudModel:
+    """Learn from the current version of every stored transaction with a verdict by `known_at`."""
+    return FraudModel.train(current_transactions(store, *SIGNAL_FIELDS), reviews, known_at)
+
+
 def ranking_quality(scored: DataFrame, reviews: DataFrame, score: str) -> dict[str, float | None]:
     """How many scored transactions have each verdict, and the area under the score's ROC curve."""
     judged, quality = materialize_with(

@@ -27,8 +27,8 @@ log = logging.getLogger(__name__)
 MAX_WAVE_ROWS = 100_000
 
 
-class MissingHeaders(ValueError):
-    """An input file cannot be read as an export."""
+class UnusableExport(ValueError):
+    """An input file is empty, lacks a required header or has quotes that don't pair up."""
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def read_exports(spark: SparkSession, path: str, profiles: Profiles) -> DataFram
         raise FileNotFoundError(f"no files in {path}")
     unusable = files.check(list(columns)).where("status <> 'ok'").first()
     if unusable is not None:
-        raise MissingHeaders(f"{unusable.file}: {unusable.status} ({unusable.missing_headers})")
+        raise UnusableExport(f"{unusable.file}: {unusable.status} ({unusable.missing_headers})")
     return files.select(columns)
 
 

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.dates import format_iso, parse_timestamp
-from txnflow.operators.codec import POSITION, decode
+from txnflow.operators.codec import POSITION, decode, encode, message_text
 from txnflow.operators.delivery import request_payloads
-from txnflow.operators.profiles import RecordedProfiles, parse_profiles
+from txnflow.operators.profiles import (
+    PROFILE_COLUMNS,
+    ProfilePool,
+    RecordedProfiles,
+    parse_profiles,
+)
 from txnflow.operators.validation import normalize_columns, typed_rows
 from txnflow.record import EXPORT_FIELDS, names
 from txnflow.sources.tables import read_table
@@ -44,6 +49,19 @@ def export_dates_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrich_profiles(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The profile that each export row draws from the pool. Resends draw the same one."""
+    pool = ProfilePool(read_table(spark, data_dir, "profile_responses"), seed=seed)
+    enriched = pool.attach(text_rows(spark, data_dir))
+    return enriched.select("row_id", "transactionid", *PROFILE_COLUMNS)
+
+
+def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored record as the JSON text of its message, to hand over without a broker."""
+    messages = encode(read_table(spark, data_dir, "received_txns"))
+    return messages.select("arrival_id", message_text().alias("message"))
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retained message as a typed record, flagged if any of it was unreadable."""
     records = decode(read_table(spark, data_dir, "topic_messages"))

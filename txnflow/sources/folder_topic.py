@@ -17,6 +17,8 @@ from txnflow.session import configure
 from txnflow.sources.files import Folder
 from txnflow.sources.topics import DEFAULT_TOPIC, partition_of
 
+SEGMENT_ROWS = 1000
+
 _CONTENT = ["msg_key", "msg_value", "msg_headers", "msg_timestamp"]
 _STORED = (
     "msg_key binary, msg_value binary, msg_headers map<string, string>, "
@@ -70,7 +72,7 @@ class FolderTopic:
         path: str,
         name: str = DEFAULT_TOPIC,
         partitions: int = 1,
-        segment_rows: int = 1000,
+        segment_rows: int = SEGMENT_ROWS,
     ):
         if partitions < 1 or segment_rows < 1:
             raise ValueError("partitions and segment_rows must be at least 1")

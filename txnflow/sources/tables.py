@@ -39,19 +39,27 @@ SCHEMAS = {
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file, or a folder of them, that has the columns of the table `name`."""
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of `data_dir`, be it a single file or a folder of files."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one table of `data_dir`."""
+    return read_path(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a table in place, in micro-batches of whole files sized to the cluster.
+def stream_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream a folder with the columns of the table `name`, as files appear in it.
 
-    Rows come in no particular order.
+    Micro-batches are whole files, sized to the cluster. Rows come in no particular order.
     """
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = configure(spark).readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream one table of `data_dir` in place."""
     # A file stream takes a folder or a pattern; the braces let one path match a file as well.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(
-        f"{data_dir}/{{{name}}}.parquet"
-    )
+    return stream_path(spark, f"{data_dir}/{{{name}}}.parquet", name)

@@ -7,10 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.fraud.classifier import FraudModel
-from txnflow.fraud.signals import SIGNAL_FIELDS
+from txnflow.fraud.classifier import FraudModel, train_on_store
 from txnflow.operators.delivery import dry_run_endpoint, echoed_records
-from txnflow.operators.versions import current_transactions
 from txnflow.record import FIELDS, Field, pick
 from txnflow.session import new_folder
 from txnflow.sources.tables import read_table
@@ -35,10 +33,9 @@ def stream_fraud_scoring(
 ) -> DataFrame:
     """Train on the store, relay the retained topic, and return the scores that a stand-in got."""
     store = read_table(spark, data_dir, "received_txns")
-    transactions = current_transactions(store, *SIGNAL_FIELDS)
     reviews = read_table(spark, data_dir, "fraud_reviews")
     model_path = new_folder(spark, "fraud-model")
-    FraudModel.train(transactions, reviews, known_at).save(spark, model_path)
+    train_on_store(store, reviews, known_at).save(spark, model_path)
 
     topic, folder = RetainedTopic(spark, data_dir), new_folder(spark, "relay")
     relay = Relay(topic, dry_run_endpoint(), folder, max_batch_messages=None)
