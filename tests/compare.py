@@ -35,6 +35,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def column(frame: DataFrame, name: str, *order: str) -> list:
+    """The values of one column, sorted by `order` or else by themselves."""
+    return frame.orderBy(*(order or [name])).toArrow()[name].to_pylist()
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
