@@ -39,6 +39,8 @@ def roughened(source: str, target: Path) -> str:
     chance = random.Random(7)
 
     def roughen(name: str, rows: list[dict]) -> list[dict]:
+        # Rows that share an id must stay equal, so copies are made only after the damage.
+        rows = list({tuple(row.values()): row for row in rows}.values())
         for row in rows:
             for column, share in HOT.items():
                 if chance.random() < share:

@@ -1,10 +1,13 @@
 """Tables that micro-batches write to."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import column
 from tests.samples import frame
+from txnflow.operators.joins import BROADCAST_BYTES_SETTING
 from txnflow.operators.versions import latest_per_key
 from txnflow.sources.batch_tables import BatchTable, MergedTable
 
@@ -26,14 +29,30 @@ def test_a_replayed_batch_sees_the_state_from_before_it(spark, tmp_path):
     assert [column(table.last_before(n), "id") for n in (2, 10, 11)] == [[], [2], [10]]
 
 
-def test_merging_gives_the_same_rows_before_and_after_a_snapshot(spark, tmp_path):
+@pytest.fixture
+def merged(spark, tmp_path):
     def merge(rows):
         return latest_per_key(rows, ["key"], ["batch_id"])
 
-    table, expected = MergedTable(spark, str(tmp_path), merge, compact_every=2), {}
-    for batch_id, changes in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "d"}, {}]):
-        table.append(frame(spark, "key int, text string", changes.items()), batch_id)
+    return MergedTable(spark, str(tmp_path), ["key"], merge, check_every=2)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_merging_gives_the_same_rows_before_and_after_a_snapshot(
+    spark, merged, setting, broadcast_bytes
+):
+    setting(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    expected = {}
+    for batch_id, changes in enumerate([{1: "a", None: "b"}, {None: None}, {3: "c"}, {1: "d"}, {}]):
+        merged.append(frame(spark, "key int, text string", changes.items()), batch_id)
         expected |= changes
-        assert sorted(table.current().collect()) == sorted(expected.items())
-    table.append(frame(spark, "key int, text string", [(1, "a")]), 0)
-    assert dict(table.current().collect()) == expected
+        assert Counter(merged.current().collect()) == Counter(expected.items())
+    merged.append(frame(spark, "key int, text string", [(1, "a")]), 0)
+    assert dict(merged.current().collect()) == expected
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, merged, tmp_path):
+    for batch_id, size in enumerate([5000, 1, 1, 1, 5000, 1]):
+        rows = spark.range(size).selectExpr("id AS key", "md5(string(id)) AS text")
+        merged.append(rows, batch_id)
+    assert sorted(path.name for path in tmp_path.glob("_snapshots/*")) == ["through-1", "through-5"]

@@ -38,7 +38,7 @@ def exports(spark, tmp_path):
 
 
 def received(spark, folder, **options):
-    return echoed_records(Ledger(spark, str(folder)).receipts(), **options)
+    return echoed_records(Ledger(spark, f"{folder}/dry-run").receipts(), **options)
 
 
 def test_check_ingest_resume_and_relay(spark, tmp_path, txnflow, exports):
@@ -79,16 +79,17 @@ def test_backfill_rekey_train_and_relay_with_scores(spark, small_dir, tmp_path,
 
 def test_jobs_on_the_retained_topic(spark, small_dir, tmp_path, txnflow):
     def sent(folder):
-        return echoed_records(BatchTable(spark, f"{tmp_path}/{folder}/receipts").read())
+        return echoed_records(BatchTable(spark, f"{tmp_path}/{folder}/dry-run/receipts").read())
 
     retained = read_table(spark, small_dir, "topic_messages")
     FolderTopic(spark, str(tmp_path / "topic")).restore(retained)
     topic, store = "--topic {work}/topic", "--store {tables}/received_txns.parquet"
     log = "--delivery-log {tables}/delivery_log.parquet"
     letters = "--letters {tables}/dead_letters.parquet"
+    alerts = "--checkpoint {work}/stream --output {work}/alerts"
     txnflow(f"redeliver {topic} {log} --checkpoint {{work}}/lost {RECEIVER}")
     txnflow(f"redrive {letters} {store} --checkpoint {{work}}/failed {RECEIVER}")
-    txnflow(f"stream baseline_alerts {topic} {store} --checkpoint {{work}}/s --output {{work}}/alerts")
+    txnflow(f"stream baseline_alerts {topic} {store} {alerts}")
     txnflow(f"compact {store} --output {{work}}/store")
     txnflow("report daily_volume_rollup --tables {tables} --output {work}/days --format json")
     outputs = {

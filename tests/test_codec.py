@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.compare import column, rows_of
+from tests.compare import column, rows_of, run_sql
 from tests.samples import NOON, RECORD, frame, messages, value
 from txnflow.operators.codec import content_digest, decode, encode
+from txnflow.plans.stages import encode_records
 from txnflow.record import FIELDS, names, pick, typed_schema
 
 VALUES = {
@@ -68,7 +69,7 @@ def test_harmless_oddities_are_no_fault(spark):
         b'\n{\n  "transactiondate": "2024-05-01T14:00:00+02:00"\n}\n': {"transactiondate": NOON},
         b'{"customerage": "bad", "customerage": 2}': {"customerage": 2},
         b'{"customerage": 2, "customerage": null}': {},
-        b'{"transactionamount": 123456789012345678901}': {"transactionamount": 1.2345678901234568e20},
+        b'{"accountbalance": 123456789012345678901}': {"accountbalance": 1.2345678901234568e20},
     }
     blank = dict.fromkeys([*names(), "fault"])
     assert decoded(spark, expected) == [blank | filled for filled in expected.values()]
@@ -89,3 +90,14 @@ def test_the_digest_tells_corrections_from_resends(spark):
     digests = column(records.withColumn("digest", content_digest()), "digest", "msg_offset")
     assert digests[0] == digests[1]
     assert len(set(digests)) == 1 + len(corrections)
+
+
+def test_stored_records_read_back_from_their_messages_with_another_parser(spark, rough_dir):
+    def as_json(cell):
+        return cell.replace(tzinfo=None).isoformat() if isinstance(cell, datetime) else cell
+
+    stored = run_sql(rough_dir, "FROM received_txns").to_pylist()
+    encoded = dict(encode_records(spark, rough_dir).collect())
+    assert len(encoded) == len(stored)
+    for row in stored:
+        assert json.loads(encoded[row["arrival_id"]]) == {n: as_json(row[n]) for n in names()}

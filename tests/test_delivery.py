@@ -86,3 +86,19 @@ def test_payloads_hold_each_span_of_offsets_in_order(spark, medium_dir):
         chunk = chunks[partition, chunk_no]
         assert (count, first, last) == (len(chunk), min(chunk), max(chunk))
         assert json.loads(body, object_pairs_hook=list) == list(chunk.values())
+
+
+@pytest.mark.parametrize(
+    "statuses, last",
+    [([None, 429, 200, 500], 200), ([503, 400, 200], 400), ([500] * 4 + [200], 500)],
+)
+def test_only_passing_failures_are_retried_and_not_for_ever(statuses, last):
+    answers = map(Response, statuses)
+    endpoint = Endpoint("http://receiver.invalid/", retries=3, backoff=0)
+    assert endpoint.post(lambda *request: next(answers), b"[{}]").status == last
+
+
+def test_the_number_of_connections_can_be_bounded(spark):
+    endpoint = replace(dry_run_endpoint(), max_connections=2)
+    receipts = post_records(objects(spark, 60, partitions=6), endpoint, ["id"])
+    assert [receipt.record_count for receipt in receipts.collect()] == [30, 30]

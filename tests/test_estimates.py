@@ -17,7 +17,7 @@ def data_dir(request):
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
     by_day = defaultdict(list)
-    for row in run_sql(data_dir, "SELECT accountid, transactiondate FROM received_txns").to_pylist():
+    for row in run_sql(data_dir, "FROM received_txns").to_pylist():
         if row["accountid"] and row["transactiondate"]:
             by_day[row["transactiondate"].date()].append(row["accountid"])
 
@@ -59,12 +59,13 @@ def test_the_resend_screen_misses_no_stored_id(spark, data_dir):
     rows = estimates.approx_resend_screen(spark, data_dir).collect()
     assert len(rows) == len(identified)
     assert all(row.maybe_stored for row in rows if row.transactionid in stored)
-    unknown = {row.transactionid: row.maybe_stored for row in rows if row.transactionid not in stored}
+    unknown = {r.transactionid: r.maybe_stored for r in rows if r.transactionid not in stored}
     assert sum(unknown.values()) <= 0.01 * len(unknown) + 3
 
 
 def test_a_bloom_filter_takes_about_two_bytes_per_id(spark, tmp_path):
-    ids, path = spark.range(200_000).selectExpr("id", "md5(string(id)) AS text"), tmp_path / "filter"
+    ids = spark.range(200_000).selectExpr("id", "md5(string(id)) AS text")
+    path = tmp_path / "filter"
     write_filter(ids.where("id < 100000"), "text", str(path))
     passed = probe_filter(ids, "text", str(path), "known").where("known")
     assert passed.where("id < 100000").count() == 100_000

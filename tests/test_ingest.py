@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import column, rows_of
 from tests.samples import RECORD, frame, profile_body, publish, value, write_export
+from txnflow.operators.budget import judge_within_budget
 from txnflow.operators.codec import as_published
 from txnflow.operators.delivery import DeliveryError, Endpoint, dry_run_endpoint, echoed_records
 from txnflow.operators.profiles import ProfilePool, ProfileService
@@ -155,3 +156,13 @@ def test_end_to_end_nothing_is_published_while_the_receiver_is_down(tmp_path, to
     with pytest.raises(DeliveryError):
         ingest_and_relay(write_export(tmp_path / "in.csv", {}), pool, relay, rejects)
     assert not topic.segments()
+
+
+@pytest.mark.parametrize("max_wave_rows", [1, 8, 1000])
+def test_the_rows_within_a_budget_do_not_depend_on_the_waves(spark, tmp_path, pool, max_wave_rows):
+    bad = [{"customerage": "?"}]
+    write_export(tmp_path / "in/late.csv", {}, *bad * 20, {}, *bad, {})
+    write_export(tmp_path / "in/never.csv", *bad * 30)
+    rows = read_exports(spark, str(tmp_path / "in"), pool)
+    judged = judge_within_budget(rows, pool, 2, *FILE_ORDER, max_wave_rows)
+    assert column(judged, "record_no", *FILE_ORDER) == [*range(1, 23), *range(1, 31)]

@@ -112,7 +112,7 @@ def test_a_point_aggregates_exactly_the_ranges_that_cover_it(spark, widest):
     points = [(key, at) for key in (0, 1) for at in [*range(-40, 1100), 2**40]]
     starts = [chance.randrange(-50, 1100) for _ in range(60)]
     widths = [min(widest, chance.choice([-3, 0, 1, 31, 32, 33, 1024, widest])) for _ in starts]
-    ranges = [(0, start, start + width, 1 << n) for n, (start, width) in enumerate(zip(starts, widths))]
+    ranges = [(0, start, start + widths[n], 1 << n) for n, start in enumerate(starts)]
     covered = aggregate_covering(
         frame(spark, "key int, at bigint", points),
         frame(spark, "key int, low bigint, high bigint, mark bigint", ranges),
@@ -122,7 +122,6 @@ def test_a_point_aggregates_exactly_the_ranges_that_cover_it(spark, widest):
         last="high",
         mark=F.sum,
     )
-    assert sorted(covered.collect()) == [
-        (key, at, sum(mark for k, low, high, mark in ranges if k == key and low <= at <= high) or None)
-        for key, at in points
-    ]
+    for row, (key, at) in zip(sorted(covered.collect()), points, strict=True):
+        marks = [mark for of, low, high, mark in ranges if of == key and low <= at <= high]
+        assert row == (key, at, sum(marks) or None)

@@ -52,7 +52,7 @@ def test_every_row_gets_its_own_answer_and_failures_do_not_raise(spark):
         return Response(None, error="Timeout") if url == "3" else Response(200, url.encode())
 
     asked = spark.range(50, numPartitions=2)
-    answers = http_get(asked, F.col("id").cast("string"), lambda: nullcontext(send))
+    answers = http_get(asked, F.col("id").cast("string"), lambda: nullcontext(send), in_flight=4)
     expected = [(3, None, None, "Timeout") if n == 3 else (n, 200, str(n), None) for n in range(50)]
     assert sorted(answers.collect()) == expected
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of, specified
 from tests.samples import at, frame, messages, publish, value
+from txnflow.operators.joins import Salting
 from txnflow.record import EXPORT_FIELDS, names
 from txnflow.sources.batch_tables import BatchTable
 from txnflow.sources.folder_topic import FolderTopic
@@ -120,7 +121,7 @@ def test_a_late_record_joins_two_sessions_at_exactly_thirty_minutes(topic, tmp_p
     assert sessions.collect() == [(3, 2), (1, 1)]
 
 
-def test_no_review_is_lost_whichever_stream_runs_ahead(spark, topic, tmp_path):
+def test_no_review_is_lost_whichever_stream_runs_ahead_or_if_salts_change(spark, topic, tmp_path):
     def review(*rows):
         frame(spark, "fraud_reviews", rows).write.mode("append").parquet(str(tmp_path / "reviews"))
 
@@ -128,10 +129,10 @@ def test_no_review_is_lost_whichever_stream_runs_ahead(spark, topic, tmp_path):
     review(early, (2, "T2", at(hours=168, microseconds=1), True), (3, "T2", at(hours=1), None))
     topic.restore(messages(spark, [value(transactionid="T1")]))
     reviews = stream_path(spark, str(tmp_path / "reviews"), "fraud_reviews")
-    job = matching.match_reviews_job(reviews, topic.read_stream(), str(tmp_path / "job"))
-    assert job.drain().count() == 0
+    build = partial(matching.match_reviews_job, reviews, topic.read_stream(), str(tmp_path / "job"))
+    assert build(salts=(Salting(["T2"], 50), Salting(["T1", "T2"], 50))).drain().count() == 0
 
     review(early, (4, "T1", at(), False), (5, "T1", at(microseconds=-1), False))
     topic.restore(messages(spark, [value(transactionid="T2")], first_offset=1))
-    pairs = job.drain().select("review_id", "msg_offset", "wait_seconds")
+    pairs = build().drain().select("review_id", "msg_offset", "wait_seconds")
     assert sorted(pairs.collect()) == [(1, 1, 168 * 3600), (4, 0, 0)]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import column, rows_of
-from tests.samples import NOON, frame, messages, publish
+from tests.samples import NOON, messages, publish
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.topics import KafkaTopic
 

@@ -7,7 +7,7 @@ from operator import itemgetter
 
 import pytest
 
-from tests.compare import assert_same_rows, column, rows_of, run_sql
+from tests.compare import assert_matches_sql, column, rows_of
 from tests.samples import RECORD, at, frame, messages, store, value
 from txnflow import sql_specs
 from txnflow.operators.delivery import DeliveryError, dry_run_endpoint, echoed_records
@@ -75,9 +75,7 @@ def test_a_rekeyed_topic_has_each_account_in_one_partition_and_in_order(
         SELECT msg_partition, msg_offset, accountid, row_number() OVER (
             PARTITION BY accountid ORDER BY msg_timestamp, msg_partition, msg_offset) AS account_seq
         FROM ({sql_specs.load("decoded_records")}) WHERE accountid <> ''"""
-    assert_same_rows(
-        rows_of(copied.drop("new_partition", "new_offset")), run_sql(rough_dir, expected).to_pylist()
-    )
+    assert_matches_sql(copied.drop("new_partition", "new_offset"), rough_dir, expected)
 
     rows = rows_of(copied.orderBy("new_partition", "new_offset"))
     partitions = [list(group) for _, group in groupby(rows, itemgetter("new_partition"))]

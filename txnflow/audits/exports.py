@@ -12,6 +12,7 @@ from txnflow.operators.validation import judge, numbers_valid, publishable, type
 from txnflow.operators.versions import latest_per_key
 from txnflow.plans.stages import recorded_profiles, text_rows
 from txnflow.record import EXPORT_FIELDS, pick
+from txnflow.session import materialize
 from txnflow.sources.tables import read_table
 
 RECONCILED_FIELDS = ["accountid", "transactionamount", "merchantid"]
@@ -45,22 +46,29 @@ def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     of an export are its published rows with an id, less the ids that first appear in it.
     """
     judged = judge(text_rows(spark, data_dir), recorded_profiles(spark, data_dir))
-    published = publishable()
-    identified = published & non_empty("transactionid")
-    undated = parse_timestamp(F.col("transactiondate")).isNull()
-    totals = judged.groupBy("export_name").agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(~numbers_valid()).alias("bad_number_rows"),
-        F.count_if(numbers_valid() & ~published).alias("failed_lookup_rows"),
-        F.count_if(published).alias("published_rows"),
-        F.sum(F.when(published, F.col("numbers.transactionamount")).otherwise(0.0)).alias(
-            "amount_total"
-        ),
-        F.count_if(published & undated).alias("undated_rows"),
+    rows = materialize(
+        judged.select(
+            "export_name",
+            "row_id",
+            "transactionid",
+            "numbers.transactionamount",
+            numbers_valid().alias("valid"),
+            publishable().alias("published"),
+            parse_timestamp(F.col("transactiondate")).isNull().alias("undated"),
+        )
+    )
+    identified = F.col("published") & non_empty("transactionid")
+    totals = rows.groupBy("export_name").agg(
+        F.expr("count(*) AS rows_read"),
+        F.expr("count_if(NOT valid) AS bad_number_rows"),
+        F.expr("count_if(valid AND NOT published) AS failed_lookup_rows"),
+        F.expr("count_if(published) AS published_rows"),
+        F.expr("sum(if(published, transactionamount, 0D)) AS amount_total"),
+        F.expr("count_if(published AND undated) AS undated_rows"),
         F.count_if(identified).alias("identified"),
     )
     firsts = (
-        judged.where(identified)
+        rows.where(identified)
         .groupBy("transactionid")
         .agg(F.min_by("export_name", "row_id").alias("export_name"))
         .groupBy("export_name")

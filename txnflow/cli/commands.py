@@ -15,6 +15,7 @@ from txnflow.cli.options import (
     add_profiles,
     add_relay,
     add_topic,
+    delivery_folder,
     endpoint_of,
     instant,
     option,
@@ -34,6 +35,7 @@ from txnflow.sources import csv_files
 from txnflow.sources.tables import read_path, stream_path
 from txnflow.streaming.file_drops import file_drop_job
 from txnflow.streaming.jobs import wait_for
+from txnflow.streaming.matching import salts_for
 from txnflow.streaming.progress import ProgressMonitor
 
 
@@ -84,14 +86,14 @@ def redrive(spark: SparkSession, args: Namespace) -> None:
     """Post the records of dead letters that the receiver still lacks."""
     letters = read_path(spark, args.letters, "dead_letters")
     store = read_path(spark, args.store, "received_txns")
-    Redrive(spark, endpoint_of(args), args.checkpoint).run(letters, store)
+    Redrive(spark, endpoint_of(args), delivery_folder(args)).run(letters, store)
 
 
 def redeliver(spark: SparkSession, args: Namespace) -> None:
     """Post the retained messages for which the request log shows only failures."""
     messages = topic_at(spark, args, args.topic).read()
     requests = read_path(spark, args.delivery_log, "delivery_log")
-    redelivery.redeliver(messages, requests, endpoint_of(args), args.checkpoint)
+    redelivery.redeliver(messages, requests, endpoint_of(args), delivery_folder(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -120,17 +122,18 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table or an alert list up to date from a topic."""
-    build = STREAM_JOBS[args.job]
-    readers = {
-        "store": lambda: read_path(spark, args.store, "received_txns"),
-        "reviews": lambda: stream_path(spark, args.reviews, "fraud_reviews"),
-    }
-    needed = [name for name in inspect.signature(build).parameters if name in readers]
-    for name in needed:
-        if getattr(args, name) is None:
+    build, topic = STREAM_JOBS[args.job], topic_at(spark, args, args.topic)
+    needs, inputs = inspect.signature(build).parameters, {}
+    for name in ("store", "reviews"):
+        if name in needs and getattr(args, name) is None:
             raise UsageError(f"{args.job} needs --{name}")
-    messages = topic_at(spark, args, args.topic).read_stream(args.batch_messages)
-    job = build(messages=messages, folder=args.checkpoint, **{n: readers[n]() for n in needed})
+    if "store" in needs:
+        inputs["store"] = read_path(spark, args.store, "received_txns")
+    if "reviews" in needs:
+        inputs["reviews"] = stream_path(spark, args.reviews, "fraud_reviews")
+        inputs["salts"] = salts_for(read_path(spark, args.reviews, "fraud_reviews"), topic.read())
+
+    job = build(messages=topic.read_stream(args.batch_messages), folder=args.checkpoint, **inputs)
     wait_for(job.start(args.every))
     if args.output:
         job.read().write.parquet(args.output)

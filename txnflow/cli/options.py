@@ -99,12 +99,13 @@ def add_profiles(parser: ArgumentParser) -> None:
         default="transactionid",
         help="rows that agree in this field draw the same profile from the pool",
     )
+    group.add_argument("--in-flight", type=int, default=1, help="lookups per task at a time")
     group.add_argument("--seed", type=int, default=0, help="of the draws from the pool")
 
 
 def profiles_of(spark: SparkSession, args: Namespace) -> Profiles:
     if args.profile_url:
-        return ProfileService(args.profile_url)
+        return ProfileService(args.profile_url, in_flight=args.in_flight)
     responses = read_path(spark, args.profile_pool or args.recorded_profiles, "profile_responses")
     if args.profile_pool:
         return ProfilePool(responses, args.draw_per, args.seed)
@@ -123,16 +124,30 @@ def add_endpoint(parser: ArgumentParser) -> None:
     group.add_argument(
         "--request-records", type=int, default=MAX_REQUEST_RECORDS, help="at most, per request"
     )
+    group.add_argument("--connections", type=int, help="at most, from the whole cluster")
+    group.add_argument("--retries", type=int, default=0, help="after no answer, 429 or 5xx")
     group.add_argument(
         "--dry-run",
         action="store_true",
-        help="send nothing, and keep the bodies in the receipts; needs a checkpoint of its own",
+        help="send nothing, and keep the bodies in the receipts below <checkpoint>/dry-run",
     )
 
 
 def endpoint_of(args: Namespace) -> Endpoint:
-    transport = http.echo() if args.dry_run else http.network
-    return Endpoint(args.endpoint, transport, args.health_url, args.timeout, args.request_records)
+    return Endpoint(
+        args.endpoint,
+        transport=http.echo() if args.dry_run else http.network,
+        health_url=args.health_url,
+        timeout=args.timeout,
+        max_records=args.request_records,
+        max_connections=args.connections,
+        retries=args.retries,
+    )
+
+
+def delivery_folder(args: Namespace) -> str:
+    """A dry run keeps apart, or the next real run would take its records for delivered."""
+    return f"{args.checkpoint}/dry-run" if args.dry_run else args.checkpoint
 
 
 def add_relay(parser: ArgumentParser) -> None:
@@ -162,7 +177,7 @@ def relay_of(spark: SparkSession, args: Namespace) -> Relay:
     relay = Relay(
         topic_at(spark, args, args.topic),
         endpoint_of(args),
-        args.checkpoint,
+        delivery_folder(args),
         args.batch_messages or None,
         args.on_failure,
         args.on_corrupt,

@@ -46,12 +46,10 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     # Most hubs have a single node and lead nowhere, so the steps needn't read them.
     shared = as_lookup(links.groupBy("hub").count().where("count > 1").select("hub"))
     links = materialize(links.join(shared, "hub"))
-    frontier, size = measured_lookup(
-        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    )
-    reached, behind, hops = frontier, frontier, 0
-    while size:
-        hops += 1
+    found = measured_lookup(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    reached, frontier, hops = found.table, found.table, 0
+    while found.row_count:
+        behind, frontier, hops = frontier, found.table, hops + 1
         hubs = links.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
         offered = links.join(as_lookup(hubs), "hub").select(
             "node", F.lit(hops).alias("hops"), "source"
@@ -64,9 +62,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("hops", "source")).alias("best"))
             .select("node", "best.*")
         )
-        behind = frontier
-        frontier, size = measured_lookup(best.where(F.col("hops") == hops))
-        reached = reached.union(frontier)
+        found = measured_lookup(best.where(F.col("hops") == hops))
+        reached = reached.union(found.table)
         if hops % _LEVELS_PER_UNION == 0:
             reached = materialize(reached.repartition("node"))
     return reached

@@ -1,8 +1,11 @@
-"""The smaller side of a join whose other side may have hot keys."""
+"""Joins whose larger side may have hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -11,9 +14,22 @@ from txnflow.session import materialize_with
 BROADCAST_BYTES_SETTING = "spark.txnflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# A key is hot from one row in this many on, so there are never more hot keys than this.
+MAX_HOT_KEYS = 200
+HOT_KEY_SAMPLE_ROWS = 20_000
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, materialized, measured and marked with how to join it."""
+
+    table: DataFrame
+    row_count: int
+    is_broadcast: bool
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Materialize and measure `table`, and choose by its size how it will be joined.
 
@@ -22,11 +38,11 @@ def as_lookup(table: DataFrame) -> DataFrame:
     both sides come straight from a shuffle, which an aggregate on the join key does not unless
     it is materialized first.
     """
-    return measured_lookup(table)[0]
+    return measured_lookup(table).table
 
 
-def measured_lookup(table: DataFrame) -> tuple[DataFrame, int]:
-    """`as_lookup(table)` and its number of rows."""
+def measured_lookup(table: DataFrame) -> Lookup:
+    """`as_lookup(table)` together with what was measured."""
     widths = [str(16 * len(table.columns))] + [
         f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
         for field in table.schema
@@ -38,5 +54,38 @@ def measured_lookup(table: DataFrame) -> tuple[DataFrame, int]:
     conf = table.sparkSession.conf
     allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    strategy = "broadcast" if allowed and size["byte_count"] <= limit else "merge"
-    return stored.hint(strategy), size["row_count"]
+    small = allowed and size["byte_count"] <= limit
+    return Lookup(stored.hint("broadcast" if small else "merge"), size["row_count"], small)
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Spreads one side's rows of the `hot` keys over `ways` values of a further join column.
+
+    This is for joins of two streams, whose state adaptive execution cannot split. Which keys
+    are listed affects only the speed of the join, never its rows.
+    """
+
+    hot: Sequence[str] = ()
+    ways: int = 1
+
+    @classmethod
+    def for_rows(cls, rows: DataFrame, key: Column) -> Salting:
+        """Find the hot keys in a sample of `rows`, and spread each over all cores."""
+        total = rows.count()
+        sampled = min(total, HOT_KEY_SAMPLE_ROWS)
+        counts = rows.sample(sampled / max(total, 1), seed=0).groupBy(key.alias("key")).count()
+        hot = counts.where(f"key IS NOT NULL AND count > {1 + sampled // MAX_HOT_KEYS}").collect()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return cls(sorted(row.key for row in hot), cores)
+
+    def one_salt(self, key: str, *row_id: str) -> Column:
+        """The salt of a row on the side that is spread."""
+        return F.pmod(F.hash(*row_id), self._ways_of(key))
+
+    def every_salt(self, key: str) -> Column:
+        """Repeats a row of the other side for each salt that its key can have."""
+        return F.explode(F.sequence(F.lit(0), self._ways_of(key) - 1))
+
+    def _ways_of(self, key: str) -> Column:
+        return F.when(F.col(key).isin(list(self.hot)), self.ways).otherwise(1)

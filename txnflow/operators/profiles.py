@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,19 +29,22 @@ def http_get(
     url: Column,
     transport: Transport = network,
     timeout: float = LOOKUP_TIMEOUT_SECONDS,
+    in_flight: int = 1,
 ) -> DataFrame:
     """Fetch `url` for each row, adding `http_status`, `body` and `error`. No failure raises.
 
-    Each task uses one connection. Every action on the result fetches again, so materialize it.
+    Each task keeps up to `in_flight` requests going, on connections that it reuses. Every action
+    on the result fetches again, so materialize it.
     """
     configure(rows.sparkSession)
     schema = StructType([*rows.schema]).add("http_status", "integer")
     schema = schema.add("body", "binary").add("error", "string")
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with transport() as send:
+        with transport() as send, ThreadPoolExecutor(in_flight) as threads:
             for batch in batches:
-                answers = [send("GET", each, None, timeout) for each in batch["_url"].to_pylist()]
+                urls = batch["_url"].to_pylist()
+                answers = list(threads.map(lambda each: send("GET", each, None, timeout), urls))
                 yield (
                     batch.drop_columns(["_url"])
                     .append_column("http_status", pa.array((a.status for a in answers), pa.int32()))
@@ -83,15 +88,15 @@ def parse_profiles(responses: DataFrame) -> DataFrame:
     return responses.select("*", F.inline(F.array(profile))).drop("body")
 
 
-class Profiles:
+class Profiles(ABC):
     """A source of profiles for the ingest."""
 
     # Further CSV columns that it needs, as {header: name}.
     csv_columns: Mapping[str, str] = {}
 
+    @abstractmethod
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `outcome` and the profile fields to each row, as `parse_profiles` gives them."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -101,14 +106,17 @@ class ProfileService(Profiles):
     url: str
     transport: Transport = network
     timeout: float = LOOKUP_TIMEOUT_SECONDS
+    in_flight: int = 1
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        responses = http_get(rows, F.lit(self.url), self.transport, self.timeout)
-        return parse_profiles(responses.drop("http_status", "error"))
+        return parse_profiles(self._ask(rows).drop("http_status", "error"))
 
     def fetch(self, spark: SparkSession, count: int) -> DataFrame:
         """`count` responses to fill a `ProfilePool`, which spares the service a call per row."""
-        return http_get(spark.range(count), F.lit(self.url), self.transport, self.timeout)
+        return self._ask(spark.range(count).toDF("row_id"))
+
+    def _ask(self, rows: DataFrame) -> DataFrame:
+        return http_get(rows, F.lit(self.url), self.transport, self.timeout, self.in_flight)
 
 
 class RecordedProfiles(Profiles):
@@ -117,12 +125,14 @@ class RecordedProfiles(Profiles):
     csv_columns = {"row_id": "row_id"}
 
     def __init__(self, responses: DataFrame):
-        self._profiles = parse_profiles(responses.selectExpr("row_id AS _asked_for", "body"))
+        # Bodies compress so well that their size on disk says nothing about a broadcast.
+        self._responses = responses.selectExpr("row_id AS _asked_for", "body").hint("merge")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         asked = F.col("row_id").try_cast("bigint") == F.col("_asked_for")
-        joined = rows.join(self._profiles, asked, "left").drop("_asked_for")
-        return joined.fillna({"outcome": "no_response"})
+        parsed = parse_profiles(rows.join(self._responses, asked, "left"))
+        outcome = F.expr("if(_asked_for IS NULL, 'no_response', outcome)")
+        return parsed.withColumn("outcome", outcome).drop("_asked_for")
 
 
 class ProfilePool(Profiles):
@@ -133,10 +143,11 @@ class ProfilePool(Profiles):
 
     def __init__(self, responses: DataFrame, key: str = "transactionid", seed: int = 0):
         complete = parse_profiles(responses.select("body")).where("outcome = 'ok'")
-        self._pool, size = measured_lookup(number_rows(complete, PROFILE_COLUMNS, "_slot"))
-        if size == 0:
+        pool = measured_lookup(number_rows(complete, PROFILE_COLUMNS, "_slot"))
+        if pool.row_count == 0:
             raise ValueError("the profile pool is empty")
-        self._draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(size))
+        self._pool = pool.table
+        self._draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(pool.row_count))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_slot", self._draw).join(self._pool, "_slot").drop("_slot")

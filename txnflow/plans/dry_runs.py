@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnflow.operators.budget import judge_within_budget
 from txnflow.operators.codec import as_published
 from txnflow.operators.validation import judge, rejected
-from txnflow.plans.ingest import append_to, judge_within_budget, publish, publish_missing
+from txnflow.plans.ingest import append_to, publish, publish_missing
 from txnflow.plans.stages import recorded_profiles, text_rows
 from txnflow.session import new_folder, write_table
 from txnflow.sources.topics import RetainedTopic

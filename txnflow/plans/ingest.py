@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import non_empty
+from txnflow.operators.budget import judge_within_budget
 from txnflow.operators.codec import decode, encode
 from txnflow.operators.joins import as_lookup
-from txnflow.operators.ordering import first_per_group
 from txnflow.operators.profiles import Profiles
 from txnflow.operators.validation import accepted, judge, publishable, rejected
 from txnflow.operators.versions import latest_per_key
@@ -24,8 +23,6 @@ from txnflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-MAX_WAVE_ROWS = 100_000
-
 
 class UnusableExport(ValueError):
     """An input file is empty, lacks a required header or has quotes that don't pair up."""
@@ -101,40 +98,6 @@ def append_to(path: str) -> Callable[[DataFrame], None]:
     return lambda rows: rows.write.mode("append").parquet(path)
 
 
-def judge_within_budget(
-    rows: DataFrame, profiles: Profiles, budget: int, file: str, order: str
-) -> DataFrame:
-    """Judge each `file`'s rows in `order` until `budget` of them are publishable.
-
-    How many rows that takes is known only after the lookups, and looking up a whole file for a
-    small budget would flood the service. So rows are taken in waves of doubling width, and only
-    files that are still short of their budget go into the next.
-    """
-    if budget < 1:
-        raise ValueError("the budget must be at least 1")
-    earlier = Window.partitionBy(file).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    left_after = F.col("_left") - publishable().cast("int")
-    pending = rows.withColumn("_left", F.lit(budget))
-    waves, width = [], budget
-    while True:
-        width = min(2 * width, MAX_WAVE_ROWS)
-        goes_on = (F.col("_rank") == width) & (left_after > 0)
-        wave, files = materialize_with(
-            judge(first_per_group(pending, [file], [order], width, "_rank"), profiles)
-            .withColumn("_left", F.col("_left") - F.count_if(publishable()).over(earlier))
-            .where("_left > 0"),
-            short=F.count_if(goes_on),
-        )
-        waves.append(wave.drop("_left", "_rank"))
-        if not files["short"]:
-            return reduce(DataFrame.unionByName, waves)
-        reached = wave.where(goes_on).select(
-            file, F.col(order).alias("_reached"), left_after.alias("_left")
-        )
-        pending = rows.join(as_lookup(reached), file)
-        pending = pending.where(F.col(order) > F.col("_reached")).drop("_reached")
-
-
 def publish_missing(rows: DataFrame, topic: Topic, profiles: Profiles, order: Sequence[str]) -> int:
     """Finish an interrupted ingest: publish only transactions that the topic doesn't carry yet.
 

@@ -6,11 +6,16 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnflow.operators.joins import measured_lookup
 from txnflow.session import configure
 from txnflow.sources.files import Folder
 
+# Over its life, a merged table then writes each byte only a few times, whatever its size.
+SNAPSHOT_GROWTH = 0.25
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -32,14 +37,14 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch whole or not at all. Return False if it had been stored before."""
         self.declare(rows.schema)
-        return self.folder.write_parquet_once(f"batch_id={batch_id}", rows.write)
+        return self.folder.write_parquet_once(_batch(batch_id), rows.write)
 
     def batch_ids(self) -> list[int]:
         return self._numbers("", "batch_id=")
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones, with their `batch_id`."""
-        parts = [""] if batch_ids is None else [f"batch_id={number}" for number in batch_ids]
+        parts = [""] if batch_ids is None else map(_batch, batch_ids)
         reader = self.spark.read.schema(self._schema()).option("basePath", self.folder.path)
         return reader.parquet(*(self.folder / part for part in parts))
 
@@ -58,30 +63,36 @@ class BatchTable:
 
 
 class MergedTable(BatchTable):
-    """A table of one row per key, which micro-batches are merged into.
+    """A table of one row per value of `keys`, which micro-batches are merged into.
 
     `merge` reduces rows to one per key, keeping all columns, and must give the same result when
     applied in steps. Rewriting the table for every small batch would cost far more than the
-    batch, so a batch is stored as it comes and merged on reading, and every `compact_every`
-    batches the result is written as a new snapshot.
+    batch, so a batch is stored as it comes and merged on reading. Every `check_every` batches,
+    the result is written as a new snapshot if they have grown to a fair share of the last one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 32,
+        check_every: int = 32,
     ):
         super().__init__(spark, path)
+        self._keys = keys
         self._merge = merge
-        self._compact_every = compact_every
+        self._check_every = check_every
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge in a batch that holds one row per key."""
         written = super().append(rows, batch_id)
-        if len(self._parts()[1]) >= self._compact_every:
-            self.compact()
+        snapshot, recent = self._parts()
+        if len(recent) % self._check_every == 0:
+            added = sum(self.folder.size_bytes(_batch(number)) for number in recent)
+            stored = 0 if snapshot is None else self.folder.size_bytes(_snapshot(snapshot))
+            if added >= SNAPSHOT_GROWTH * stored:
+                self.compact()
         return written
 
     def current(self) -> DataFrame:
@@ -93,7 +104,7 @@ class MergedTable(BatchTable):
         snapshot, recent = self._parts()
         if recent:
             merged = self._merged(snapshot, recent)
-            self.folder.write_parquet_once(f"_snapshots/through-{recent[-1]}", merged.write)
+            self.folder.write_parquet_once(_snapshot(recent[-1]), merged.write)
 
     def _parts(self) -> tuple[int | None, list[int]]:
         """The last batch that the newest snapshot covers, and the batches after it."""
@@ -101,9 +112,26 @@ class MergedTable(BatchTable):
         return snapshot, [n for n in self.batch_ids() if snapshot is None or n > snapshot]
 
     def _merged(self, snapshot: int | None, recent: list[int]) -> DataFrame:
-        rows = self.read(recent)
         if snapshot is None:
-            return self._merge(rows) if len(recent) > 1 else rows
-        path = self.folder / f"_snapshots/through-{snapshot}"
-        stored = self.spark.read.schema(self._schema()).parquet(path)
-        return self._merge(stored.unionByName(rows)) if recent else stored
+            base, recent = self.read(recent[:1]), recent[1:]
+        else:
+            base = self.spark.read.schema(self._schema()).parquet(self.folder / _snapshot(snapshot))
+        if not recent:
+            return base
+
+        changes, key = self.read(recent), F.struct(*self._keys)
+        changed = measured_lookup(changes.select(key.alias("_changed")))
+        if not changed.is_broadcast:
+            return self._merge(base.unionByName(changes))
+        # Few keys changed, so all other rows can pass without a shuffle.
+        touched = base.join(changed.table, key == F.col("_changed"), "semi")
+        untouched = base.join(changed.table, key == F.col("_changed"), "anti")
+        return untouched.unionByName(self._merge(touched.unionByName(changes)))
+
+
+def _batch(batch_id: int) -> str:
+    return f"batch_id={batch_id}"
+
+
+def _snapshot(last_batch_id: int) -> str:
+    return f"_snapshots/through-{last_batch_id}"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -42,6 +44,9 @@ class Folder:
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"cannot rename {self / source} to {self / target}")
 
+    def size_bytes(self, name: str) -> int:
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def modified_ms(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getModificationTime()
 
@@ -67,6 +72,11 @@ class Folder:
             stream.close()
         self.rename(attempt, name)
 
+    def settle(self, name: str, proposed: Any) -> Any:
+        """The value that the first run stored under `name`, as JSON. That may be this run."""
+        self.write_text_once(name, json.dumps(proposed))
+        return json.loads(self.read_text(name))
+
     def write_parquet_once(self, name: str, writer: DataFrameWriter) -> bool:
         """Make a Parquet folder appear whole, unless it is there already. Tell if it was written.
 

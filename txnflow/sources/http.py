@@ -18,8 +18,14 @@ class Response(NamedTuple):
     def accepted(self) -> bool:
         return self.status is not None and self.status < 400
 
+    @property
+    def worth_retrying(self) -> bool:
+        """No answer, too many requests or a server error. Other refusals would only repeat."""
+        return self.status is None or self.status == 429 or self.status >= 500
+
 
-# Takes a method, a URL, a JSON body or None, and a timeout in seconds. It doesn't raise.
+# Takes a method, a URL, a JSON body or None, and a timeout in seconds. It doesn't raise, and
+# several threads may use it at once.
 Client = Callable[[str, str, bytes | None, float], Response]
 # Opens a client. It is sent to the executors, and each task calls it once.
 Transport = Callable[[], AbstractContextManager[Client]]

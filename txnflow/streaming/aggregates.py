@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.text import label, non_empty
 from txnflow.operators.codec import PUBLICATION, decode
+from txnflow.operators.copies import drop_copies
 from txnflow.operators.joins import as_lookup
 from txnflow.operators.versions import latest_per_key
 from txnflow.record import pick
@@ -58,7 +59,7 @@ def velocity_alerts_job(
         .where(non_empty("accountid", "transactionid"))
         .withColumn("window_start", F.window("transactiondate", length, slide)["start"])
     )
-    ids = records.select(*keys, "transactionid").dropDuplicates()
+    ids = drop_copies(records.select(*keys, "transactionid"), [*keys, "transactionid"])
     alerts = (
         ids.unionByName(records.select(*keys, "transactionamount"), allowMissingColumns=True)
         .groupBy(*keys)

@@ -31,9 +31,7 @@ def file_drop_job(
     unusable = BatchTable(spark, f"{folder}/unusable_files")
     rejects = BatchTable(spark, f"{folder}/rejects")
     # Tells this job's batches from those of any other that appends to the topic.
-    state = Folder(spark, folder)
-    state.write_text_once("job_id", uuid.uuid4().hex)
-    job_id = state.read_text("job_id")
+    job_id = Folder(spark, folder).settle("job_id.json", uuid.uuid4().hex)
 
     def ingest_batch(lines: DataFrame, batch_id: int) -> None:
         files = csv_files.scan(lines)

@@ -71,7 +71,7 @@ def to_current_state(aggregate: DataFrame, folder: str, keys: Sequence[str]) ->
     """Keep `<folder>/table` equal to a streaming aggregate, writing only the groups that change."""
     spark = aggregate.sparkSession
     table = MergedTable(
-        spark, f"{folder}/table", merge=lambda rows: latest_per_key(rows, keys, ["batch_id"])
+        spark, f"{folder}/table", keys, lambda rows: latest_per_key(rows, keys, ["batch_id"])
     )
     table.declare(aggregate.schema)
 

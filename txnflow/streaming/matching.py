@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.dates import MICROS_PER_HOUR
 from txnflow.functions.text import non_empty
-from txnflow.operators.codec import POSITION, decode
-from txnflow.operators.joins import as_lookup
+from txnflow.operators.codec import POSITION, decode, message_text
+from txnflow.operators.copies import drop_copies
+from txnflow.operators.joins import Salting, as_lookup
 from txnflow.operators.versions import current_transactions
 from txnflow.record import pick
 from txnflow.session import materialize
+from txnflow.sources.files import Folder
 from txnflow.sources.tables import read_table, stream_table
 from txnflow.streaming.jobs import StreamJob, to_files
 from txnflow.streaming.replay import replay
@@ -59,16 +62,31 @@ def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, partial(baseline_alerts_job, store))
 
 
+def salts_for(reviews: DataFrame, messages: DataFrame) -> tuple[Salting, Salting]:
+    """The `salts` of `match_reviews_job`, judged by the reviews and messages so far."""
+    return (
+        Salting.for_rows(reviews, F.col("transactionid")),
+        Salting.for_rows(messages, F.get_json_object(message_text(), "$.transactionid")),
+    )
+
+
 def match_reviews_job(
-    reviews: DataFrame, messages: DataFrame, folder: str, max_wait_hours: int = 168, salts: int = 4
+    reviews: DataFrame,
+    messages: DataFrame,
+    folder: str,
+    max_wait_hours: int = 168,
+    salts: tuple[Salting, Salting] = (Salting(), Salting()),
 ) -> StreamJob:
     """Pair each message with the decided reviews of its transaction that follow in time.
 
     Neither stream has a watermark, so no pair is lost however far one runs ahead. An id that is
     resent without end would fill one state partition, so the join key also holds the period of
-    publication and one of `salts` values; a review is offered to each that it could match.
+    publication, and ids that are known to be hot on either side are salted.
     """
     wait = max_wait_hours * MICROS_PER_HOUR
+    # The stored state is laid out by the salts, so those of the first run hold for all.
+    kept = Folder(messages.sparkSession, folder).settle("salts.json", list(map(asdict, salts)))
+    of_reviews, of_messages = (Salting(**salting) for salting in kept)
 
     def period(instant: str) -> Column:
         return F.expr(f"(unix_micros({instant}) - pmod(unix_micros({instant}), {wait})) div {wait}")
@@ -77,17 +95,19 @@ def match_reviews_job(
         decode(messages, pick("transactionid", "accountid", "transactionamount"))
         .where(non_empty("transactionid"))
         .withColumn("period", period("msg_timestamp"))
-        .withColumn("salt", F.pmod(F.hash(*POSITION), F.lit(salts)))
+        .withColumn("message_salt", of_messages.one_salt("transactionid", *POSITION))
+        .withColumn("review_salt", of_reviews.every_salt("transactionid"))
     )
     decided = (
         reviews.where(non_empty("transactionid") & F.col("is_fraud").isNotNull())
-        .dropDuplicates(["review_id"])
+        .transform(drop_copies, ["review_id"])
         .withColumn("period", F.explode(F.array(period("reviewed_at"), period("reviewed_at") - 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("message_salt", of_messages.every_salt("transactionid"))
+        .withColumn("review_salt", of_reviews.one_salt("transactionid", "review_id"))
     )
     waited = F.unix_micros("reviewed_at") - F.unix_micros("msg_timestamp")
     pairs = (
-        published.join(decided, ["transactionid", "period", "salt"])
+        published.join(decided, ["transactionid", "period", "message_salt", "review_salt"])
         .where(waited.between(0, wait))
         .select(
             "review_id",
@@ -104,5 +124,8 @@ def match_reviews_job(
 
 def stream_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages with each verdict that followed within a week."""
+    salts = salts_for(
+        read_table(spark, data_dir, "fraud_reviews"), read_table(spark, data_dir, "topic_messages")
+    )
     reviews = stream_table(spark, data_dir, "fraud_reviews")
-    return replay(spark, data_dir, partial(match_reviews_job, reviews))
+    return replay(spark, data_dir, partial(match_reviews_job, reviews, salts=salts))

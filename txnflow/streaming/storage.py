@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.text import non_empty
 from txnflow.operators.codec import PUBLICATION, content_digest, decode
+from txnflow.operators.copies import drop_copies
 from txnflow.operators.versions import current_transactions, latest_per_key
 from txnflow.record import names
 from txnflow.sources.batch_tables import MergedTable
@@ -40,7 +41,7 @@ def archive_topic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_table(spark: SparkSession, folder: str) -> MergedTable:
     """The table of `upsert_job`. Starting rows have no position, so any message beats them."""
-    return MergedTable(spark, f"{folder}/table", merge=_last_published)
+    return MergedTable(spark, f"{folder}/table", ["transactionid"], _last_published)
 
 
 def upsert_job(store: DataFrame, messages: DataFrame, folder: str) -> StreamJob:
@@ -85,7 +86,7 @@ def drop_resends_job(messages: DataFrame, folder: str) -> StreamJob:
     digest of each record.
     """
     records = decode(messages).where(non_empty("transactionid")).select(*names())
-    first_seen = records.withColumn("digest", content_digest()).dropDuplicates(["digest"])
+    first_seen = drop_copies(records.withColumn("digest", content_digest()), ["digest"])
     return to_files(first_seen.drop("digest"), folder)
 
 
