@@ -57,6 +57,7 @@ def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path, se
         expected += [(name, number, *row) for number, row in enumerate(rows, 1)]
 
     setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     assert records(read_folder(spark, str(tmp_path))) == expected
 
 

@@ -13,9 +13,10 @@ from txnflow.operators.copies import drop_copies
 from txnflow.operators.delivery import dry_run_endpoint, post_records
 from txnflow.operators.joins import BROADCAST_BYTES_SETTING, Salting, as_lookup
 from txnflow.operators.ordering import first_per_group
-from txnflow.session import materialize, shared_folder
+from txnflow.session import defaults_for_now, materialize, shared_folder
+from txnflow.sources.csv_files import read_folder
 from txnflow.sources.tables import read_table
-from txnflow.streaming.jobs import to_files, wait_for
+from txnflow.streaming.jobs import to_files
 
 
 @pytest.fixture
@@ -114,7 +115,7 @@ def test_several_tasks_write_a_hot_partition_of_a_stream(skewed_stream, tmp_path
 def test_copies_are_thinned_out_before_they_reach_the_state(skewed_stream, tmp_path):
     job = to_files(drop_copies(skewed_stream.where("key = 'hot'"), ["key"]), str(tmp_path))
     query = job.start()
-    wait_for(query)
+    query.awaitTermination()
     assert job.read().count() == 1
     state = query.recentProgress[0].stateOperators[0]
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
@@ -130,6 +131,23 @@ def test_salting_spreads_a_hot_key_and_repeats_no_other(skewed):
     assert spread.join(repeated, ["key", "salt"]).count() == 60_000
 
 
+def test_a_large_csv_file_among_many_small_ones_is_read_by_several_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.minPartitionNum", 8)
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text("A\n" + f"{'x' * 99}\n" * (1 if number else 60_000))
+    records = read_folder(spark, str(tmp_path)).records
+    assert max(column(records.groupBy(F.spark_partition_id()).count(), "count")) < 15_000
+
+
+def test_a_default_neither_overrides_a_setting_nor_outlasts_its_use(spark, setting):
+    setting("spark.txnflow.chosen", "mine")
+    with defaults_for_now(spark, {"spark.txnflow.chosen": "default", "spark.txnflow.open": "yes"}):
+        assert spark.conf.get("spark.txnflow.chosen") == "mine"
+        assert spark.conf.get("spark.txnflow.open") == "yes"
+    assert spark.conf.get("spark.txnflow.chosen") == "mine"
+    assert spark.conf.get("spark.txnflow.open", None) is None
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     lineage = materialize(spark.range(10)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage

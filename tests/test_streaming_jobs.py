@@ -14,7 +14,6 @@ from txnflow.sources.batch_tables import BatchTable
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.tables import read_table, stream_path
 from txnflow.streaming import aggregates, heavy_hitters, lateness, matching, storage
-from txnflow.streaming.jobs import wait_for
 
 
 @pytest.fixture
@@ -30,7 +29,7 @@ def with_a_crash(spark, rough_dir, tmp_path, topic, setting):
     def run(build):
         staged = topic.stage_restore(read_table(spark, rough_dir, "topic_messages"))
         topic.release(staged[: len(staged) // 2])
-        wait_for(build(topic.read_stream(), str(tmp_path)).start())
+        build(topic.read_stream(), str(tmp_path)).run()
         Path(tmp_path, "checkpoint/commits/0").unlink()
         topic.release(staged[len(staged) // 2 :])
         return build(topic.read_stream(), str(tmp_path)).drain()

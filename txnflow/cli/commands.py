@@ -34,7 +34,6 @@ from txnflow.record import EXPORT_FIELDS
 from txnflow.sources import csv_files
 from txnflow.sources.tables import read_path, stream_path
 from txnflow.streaming.file_drops import file_drop_job
-from txnflow.streaming.jobs import wait_for
 from txnflow.streaming.matching import salts_for
 from txnflow.streaming.progress import ProgressMonitor
 
@@ -67,7 +66,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     """Ingest each CSV file that appears in a folder, once."""
     topic, profiles = topic_at(spark, args, args.topic), profiles_of(spark, args)
     job = file_drop_job(args.input, topic, profiles, args.checkpoint, args.batch_files)
-    wait_for(job.start(args.every))
+    job.run(args.every)
 
 
 def relay(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +133,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         inputs["salts"] = salts_for(read_path(spark, args.reviews, "fraud_reviews"), topic.read())
 
     job = build(messages=topic.read_stream(args.batch_messages), folder=args.checkpoint, **inputs)
-    wait_for(job.start(args.every))
+    job.run(args.every)
     if args.output:
         job.read().write.parquet(args.output)
 

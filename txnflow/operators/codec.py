@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,20 @@ def decode(messages: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     but one complete JSON object nulls them all, with fault 'not_object'. Absent, null and
     unknown keys are no fault. Only `fields` are read and judged, so ask for no more than needed.
     """
-    # Nearly all messages parse straight into their types. Only the others are parsed again.
+    sent, typed, record = _decoding_steps(tuple(fields))
+    return (
+        messages.withColumn("_sent", once(sent))
+        .withColumn("_typed", once(typed))
+        .select(*messages.columns, F.inline(F.array(record)))
+    )
+
+
+@cache
+def _decoding_steps(fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
+    """The struct `_sent` as JSON has it, the struct `_typed` made from that, and the record.
+
+    Nearly all messages parse straight into their types. Only the others are parsed again.
+    """
     text, sent = message_text(), F.col("_sent")
     typed, sound = sent.withField("fault", F.lit(None).cast("string")), ["_sent IS NOT NULL"]
     for field in fields:
@@ -78,11 +92,7 @@ def decode(messages: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
         _salvaged_record(text, fields),
         F.expr(f"struct({nulls}, 'not_object' AS fault)"),
     )
-    return (
-        messages.withColumn("_sent", once(parse_json(text, f"struct<{wire_schema(fields)}>")))
-        .withColumn("_typed", once(typed))
-        .select(*messages.columns, F.inline(F.array(record)))
-    )
+    return parse_json(text, f"struct<{wire_schema(fields)}>"), typed, record
 
 
 def _from_variant(value: Column, field: Field) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from txnflow.operators.delivery import RECEIPT_SCHEMA, DeliveryError, Endpoint, post_records
 from txnflow.sources.batch_tables import BatchTable
+from txnflow.sources.files import LARGE_ROW_OPTIONS
 
 
 class Outbox:
@@ -16,7 +17,7 @@ class Outbox:
     def __init__(self, spark: SparkSession, endpoint: Endpoint, folder: str, key: StructType):
         self._endpoint = endpoint
         self._key = key.names
-        self.receipts = BatchTable(spark, f"{folder}/receipts")
+        self.receipts = BatchTable(spark, f"{folder}/receipts", LARGE_ROW_OPTIONS)
         self.receipts.declare(StructType.fromDDL(RECEIPT_SCHEMA).add("carried", ArrayType(key)))
 
     @property

@@ -19,8 +19,8 @@ from txnflow.streaming.replay import scratch_topic
 
 KEYED_PARTITIONS = 12
 BACKFILL_SEGMENT_ROWS = 1000
-BACKFILL_SEGMENTS_PER_CORE = 128
-BACKFILL_SEGMENTS_PER_FILE = 16
+BACKFILL_SEGMENTS_PER_CORE = 512
+BACKFILL_SEGMENTS_PER_FILE = 128
 
 
 def rekey_by_account(messages: DataFrame, keyed_topic: Topic, unkeyed_path: str) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ _SCHEMA_FILE = "_schema.json"
 class BatchTable:
     """An append-only table with one folder, `batch_id=<n>`, per micro-batch.
 
-    Batch ids come from a checkpoint, so a table must be used with only one.
+    Batch ids come from a checkpoint, so a table must be used with only one. `options` go to the
+    Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
+        self._options = options or {}
 
     def declare(self, schema: StructType | str) -> None:
         """Record the columns, so that the table can be read before its first batch."""
@@ -37,7 +40,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch whole or not at all. Return False if it had been stored before."""
         self.declare(rows.schema)
-        return self.folder.write_parquet_once(_batch(batch_id), rows.write)
+        return self.folder.write_parquet_once(_batch(batch_id), rows.write.options(**self._options))
 
     def batch_ids(self) -> list[int]:
         return self._numbers("", "batch_id=")
@@ -48,10 +51,14 @@ class BatchTable:
         reader = self.spark.read.schema(self._schema()).option("basePath", self.folder.path)
         return reader.parquet(*(self.folder / part for part in parts))
 
-    def last_before(self, batch_id: float) -> DataFrame:
+    def last(self) -> DataFrame:
+        """The rows of the newest batch."""
+        return self.read(self.batch_ids()[-1:]).drop("batch_id")
+
+    def last_before(self, batch_id: int) -> DataFrame:
         """The rows of the newest earlier batch, for jobs that hand state from batch to batch."""
-        earlier = [number for number in self.batch_ids() if number < batch_id]
-        return self.read(earlier[-1:]).drop("batch_id")
+        earlier = (n for n in reversed(range(batch_id)) if self.folder.exists(_batch(n)))
+        return self.read(list(islice(earlier, 1))).drop("batch_id")
 
     def _schema(self) -> StructType:
         declared = StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
@@ -87,8 +94,8 @@ class MergedTable(BatchTable):
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge in a batch that holds one row per key."""
         written = super().append(rows, batch_id)
-        snapshot, recent = self._parts()
-        if len(recent) % self._check_every == 0:
+        if batch_id > 0 and (batch_id + 1) % self._check_every == 0:
+            snapshot, recent = self._parts()
             added = sum(self.folder.size_bytes(_batch(number)) for number in recent)
             stored = 0 if snapshot is None else self.folder.size_bytes(_snapshot(snapshot))
             if added >= SNAPSHOT_GROWTH * stored:

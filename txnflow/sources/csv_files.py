@@ -8,14 +8,18 @@ before a line tells whether it starts a record or continues one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.joins import as_lookup
-from txnflow.session import configure, materialize, materialize_with
+from txnflow.session import configure, defaults_for_now, materialize, materialize_with
 
 # One field with its comma: quoted, with quotes inside doubled, or plain.
 FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
@@ -25,17 +29,23 @@ SYNTAX_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
 MAX_RECORD_BYTES = 2 << 20
 
 FILE_ORDER = ["file", "record_no"]
+# Spark counts every file as 4 MB more than it is. A folder of small files then makes hundreds
+# of idle tasks, and splits so long that a large file among them is left to a single one.
+READ_DEFAULTS = {"spark.sql.files.openCostInBytes": "64k"}
+
+_LINE_COUNTS = "line_no bigint, flipped boolean, starts_if_plain bigint, starts_if_quoted bigint"
 
 
 def read_folder(spark: SparkSession, path: str) -> CsvFiles:
     """Scan a CSV file, or all files in and below a folder. A missing path is an error."""
     text = configure(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
-    scanned = scan(_with_origin(text))
+    with defaults_for_now(spark, READ_DEFAULTS):
+        scanned = scan(_with_origin(text))
     listed = text.inputFiles()
     if len(listed) == scanned.file_count:
         return scanned
     # Files of no bytes have no lines, so only the listing knows of them.
-    paths = spark.createDataFrame([(file,) for file in listed], "file string")
+    paths = spark.createDataFrame(pa.table({"file": listed}))
     paths = paths.select(_uniform(F.col("file")).alias("file"))
     files = paths.join(scanned.files, "file", "left").fillna({"broken": False})
     return replace(scanned, files=files, file_count=len(listed))
@@ -138,7 +148,7 @@ def scan(lines: DataFrame) -> CsvFiles:
         .where("NOT broken AND (continues OR NOT blank)")
     )
 
-    # Only headers and the few records of several lines are shuffled a second time.
+    # Only headers and the few records of several lines are shuffled.
     simple = F.expr("NOT continues AND NOT flips AND record_no > 0")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
     gathered = materialize(
@@ -169,29 +179,38 @@ def _uniform(uri: Column) -> Column:
 def _counted_within_splits(lines: DataFrame) -> DataFrame:
     """Count the records begun so far in each split, for both states in which it may open.
 
-    A line with an odd number of quotes `flips` the state between plain and quoted.
+    A line with an odd number of quotes `flips` the state between plain and quoted, and a line is
+    `flipped` if it begins in the other state than its split.
     """
-    window = "(PARTITION BY file, split ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
     flips = F.col("line").contains('"') & (F.regexp_count("line", F.lit(SYNTAX_QUOTE)) % 2 == 1)
-    return (
-        lines.withColumns(
-            {
-                "line_id": F.monotonically_increasing_id(),
-                "blank": F.col("line").isin("", "\r"),
-                "flips": flips,
-            }
-        )
-        .selectExpr(
-            "*",
-            f"count(*) OVER {window} AS line_no",
-            f"(count_if(flips) OVER {window} % 2 = 1) <> flips AS flipped",
-        )
-        .selectExpr(
-            "* EXCEPT (line_id)",
-            f"count_if(NOT blank AND NOT flipped) OVER {window} AS starts_if_plain",
-            f"count_if(NOT blank AND flipped) OVER {window} AS starts_if_quoted",
+    marked = lines.withColumns({"blank": F.col("line").isin("", "\r"), "flips": flips})
+    # A task reads a split's lines in order. A window would shuffle and sort them all the same.
+    return marked.mapInArrow(_count_lines, f"{marked.schema.toDDL()}, {_LINE_COUNTS}")
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_split, reached = None, Counter()
+
+    def so_far(name: str, counted: np.ndarray, opens_split: np.ndarray) -> np.ndarray:
+        totals = np.cumsum(counted) + reached[name]
+        totals -= np.maximum.accumulate(np.where(opens_split, totals - counted, 0))
+        reached[name] = totals[-1]
+        return totals
+
+    for batch in batches:
+        file, split = batch["file"], batch["split"]
+        changes = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(split[1:], split[:-1]))
+        opens = np.append((file[0].as_py(), split[0].as_py()) != last_split, changes)
+        last_split = file[-1].as_py(), split[-1].as_py()
+
+        flips, filled = np.asarray(batch["flips"]), ~np.asarray(batch["blank"])
+        flipped = (so_far("flips", flips, opens) - flips) % 2 == 1
+        yield (
+            batch.append_column("line_no", so_far("lines", np.ones_like(flips), opens))
+            .append_column("flipped", flipped)
+            .append_column("starts_if_plain", so_far("plain", filled & ~flipped, opens))
+            .append_column("starts_if_quoted", so_far("quoted", filled & flipped, opens))
         )
-    )
 
 
 def _counted_across_splits(lines: DataFrame) -> DataFrame:

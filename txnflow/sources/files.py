@@ -9,6 +9,15 @@ from typing import Any
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
+# Parquet options for tables whose rows hold whole request bodies. A reader unpacks up to a row
+# group at a time, which at the usual size would come to a gigabyte of such rows.
+LARGE_ROW_OPTIONS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "4",
+    "parquet.enable.dictionary": "false",
+}
+
+
 class Folder:
     """A folder, with paths given relative to it. Renames in it must be atomic."""
 
@@ -85,6 +94,8 @@ class Folder:
         if self.exists(name):
             return False
         attempt = _attempt_beside(name)
+        # The rename marks success, so Hadoop's marker file would only cost time.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(self / attempt)
         self.rename(attempt, name)
         return True

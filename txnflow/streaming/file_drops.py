@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,8 @@ def file_drop_job(
         )
 
     lines = csv_files.watch_folder(spark, path, files_per_batch)
-    return to_batches(lines, folder, ingest_batch, topic.read)
+    job = to_batches(lines, folder, ingest_batch, topic.read)
+    return replace(job, read_defaults=csv_files.READ_DEFAULTS)
 
 
 def enrich_stream_by_account(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -40,7 +40,7 @@ def heavy_hitters_job(
     def read() -> DataFrame:
         total = F.max("messages").over(Window.partitionBy("field_name"))
         return (
-            summaries.last_before(math.inf)
+            summaries.last()
             .withColumn("field_messages", total)
             .where(f"field_value IS NOT NULL AND messages >= {0.75 * share} * field_messages")
             .withColumnRenamed("messages", "estimated_messages")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnflow.operators.versions import latest_per_key
+from txnflow.session import defaults_for_now
 from txnflow.sources.batch_tables import MergedTable
 from txnflow.sources.files import Folder
 
@@ -21,34 +21,41 @@ class StreamJob:
     """A streaming query whose checkpoint and output lie in `folder`. `read` gives the output.
 
     Every start resumes after the last micro-batch that was committed in that folder.
+    `read_defaults` are settings for its file sources, where the session leaves them open.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    read_defaults: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '5 seconds' or, without one, until the backlog is done."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _stream_defaults(self.spark, self.folder):
+        # A query copies the session's settings when it starts.
+        with defaults_for_now(self.spark, _query_defaults(self.spark, self.folder)):
             return writer.trigger(**trigger).start()
 
+    def run(self, every: str | None = None) -> None:
+        """Start and wait for the end, raising the query's error. An interrupt stops it."""
+        # Aiming at one task per core gives one or two more, for which every batch then waits.
+        tasks = {"spark.sql.files.minPartitionNum": 4 * self.spark.sparkContext.defaultParallelism}
+        # File sources take their settings from the session itself, batch by batch.
+        with defaults_for_now(self.spark, self.read_defaults or tasks):
+            query = self.start(every)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
     def drain(self) -> DataFrame:
         """Work off what is waiting, stop, and return the output so far."""
-        wait_for(self.start())
+        self.run()
         return self.read()
 
 
-def wait_for(query: StreamingQuery) -> None:
-    """Block until the query ends, raising its error. An interrupt stops it."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def to_batches(
     stream: DataFrame,
     folder: str,
@@ -84,9 +91,7 @@ def to_current_state(aggregate: DataFrame, folder: str, keys: Sequence[str]) ->
     return StreamJob(spark, writer, folder, lambda: table.current().select(*aggregate.columns))
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Fill in settings that the user left open, just long enough for a query to copy them."""
+def _query_defaults(spark: SparkSession, folder: str) -> dict[str, str]:
     defaults = {
         # State that is never evicted must be able to outgrow the heap.
         "spark.sql.streaming.stateStore.providerClass": (
@@ -102,11 +107,4 @@ def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.session import new_folder
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.topics import RetainedTopic
-from txnflow.streaming.jobs import StreamJob, wait_for
+from txnflow.streaming.jobs import StreamJob
 
 MIN_SEGMENT_ROWS = 1000
 BULK_SEGMENT_ROWS = 250_000
@@ -63,5 +63,5 @@ def replay_in_runs(
     job = build(topic.read_stream(bulk_cap(topic)), new_folder(spark, "replay"))
     for run in range(runs):
         topic.release(staged[run * len(staged) // runs : (run + 1) * len(staged) // runs])
-        wait_for(job.start())
+        job.run()
     return job.read()
