@@ -86,10 +86,11 @@ def test_jobs_on_the_retained_topic(spark, small_dir, tmp_path, txnflow):
     topic, store = "--topic {work}/topic", "--store {tables}/received_txns.parquet"
     log = "--delivery-log {tables}/delivery_log.parquet"
     letters = "--letters {tables}/dead_letters.parquet"
-    alerts = "--checkpoint {work}/stream --output {work}/alerts"
+    alerts = f"stream baseline_alerts {topic} {store} --checkpoint {{work}}/stream"
     txnflow(f"redeliver {topic} {log} --checkpoint {{work}}/lost {RECEIVER}")
     txnflow(f"redrive {letters} {store} --checkpoint {{work}}/failed {RECEIVER}")
-    txnflow(f"stream baseline_alerts {topic} {store} {alerts}")
+    txnflow(alerts)
+    txnflow(f"{alerts} --no-run --output {{work}}/alerts")
     txnflow(f"compact {store} --output {{work}}/store")
     txnflow("report daily_volume_rollup --tables {tables} --output {work}/days --format json")
     outputs = {

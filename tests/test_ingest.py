@@ -117,6 +117,24 @@ def test_a_budget_counts_only_good_rows_and_spares_the_service(tmp_path, topic,
     assert len(list((tmp_path / "calls").iterdir())) < 25
 
 
+def test_with_bookmarks_each_run_goes_on_where_the_last_stopped(tmp_path, topic, rejects):
+    profiles, marks = service(tmp_path / "calls"), str(tmp_path / "bookmarks")
+
+    def run(budget):
+        counts = ingest_csv(str(tmp_path / "in"), topic, profiles, rejects, budget, True, marks)
+        return counts.published, counts.set_aside
+
+    rows = [{"transactionid": "A0"}, {"customerage": "?"}, {"transactionid": "A1"}]
+    write_export(tmp_path / "in/a.csv", *rows)
+    assert [run(budget=1), run(budget=1)] == [(1, 0), (1, 1)]
+    write_export(tmp_path / "in/a.csv", *rows, {"transactionid": "A2"})
+    write_export(tmp_path / "in/b.csv", {"transactionid": "B0"})
+    calls_before = len(list((tmp_path / "calls").iterdir()))
+    assert [run(budget=None), run(budget=None)] == [(2, 0), (0, 0)]
+    assert ids(topic) == ["A0", "A1", "A2", "B0"]
+    assert len(list((tmp_path / "calls").iterdir())) == calls_before + 2
+
+
 def test_resuming_publishes_the_last_good_version_of_what_is_missing(spark, tmp_path, topic, pool):
     publish(topic, value(transactionid="T1", customerage="corrupt"))
     versions = [{"transactionid": "T2", "transactionamount": amount} for amount in (1, 2, "?")]

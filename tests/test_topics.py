@@ -1,16 +1,20 @@
 """Folder topics, and what is handed to the Kafka connector."""
 
+import json
 from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tests.compare import column, rows_of
 from tests.samples import NOON, messages, publish
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.topics import KafkaTopic
+from txnflow.streaming.jobs import to_files
 
 
 def counting(spark, count):
@@ -116,3 +120,45 @@ def test_messages_survive_the_columns_of_the_kafka_connector(spark):
     read = KafkaTopic.from_kafka(written.withColumns({k: F.lit(v) for k, v in from_broker.items()}))
     kept = ["msg_key", "msg_value", "msg_partition", "msg_headers"]
     assert read.select(kept).collect() == original.select(kept).collect()
+
+
+@pytest.mark.parametrize(
+    "keyed, order, columns",
+    [
+        (False, [], ["value"]),
+        (False, ["id"], ["value", "partition"]),
+        (True, ["id"], ["key", "value"]),
+    ],
+)
+def test_kafka_chooses_the_partition_unless_keyless_messages_need_order(
+    spark, monkeypatch, keyed, order, columns
+):
+    rows, written = counting(spark, 60).repartition(3), []
+    if keyed:
+        rows = rows.withColumn("msg_key", F.expr("binary(string(id % 7))"))
+    monkeypatch.setattr(KafkaTopic, "_write", lambda topic, outgoing: written.append(outgoing))
+    KafkaTopic(spark, "broker.invalid:9092", partitions=3).append(rows, order)
+    assert written[0].columns == columns
+    if order:
+        lanes = defaultdict(list)
+        for row in written[0].withColumn("task", F.spark_partition_id()).collect():
+            lanes[row["key" if keyed else "partition"]].append((row.task, int(row.value)))
+        assert all(lane == sorted(lane) and lane[0][0] == lane[-1][0] for lane in lanes.values())
+
+
+def test_the_kafka_backlog_counts_from_the_running_batch_to_the_latest_offsets(spark, tmp_path):
+    folder = FolderTopic(spark, str(tmp_path))
+    publish(folder, b"a")
+    finished = to_files(folder.read_stream(), str(tmp_path / "job")).start()
+    finished.awaitTermination()
+    # A real report of progress, with the offsets as the Kafka source writes them.
+    report = json.loads(finished.lastProgress.json)
+    report["sources"][0] |= {
+        "description": "KafkaV2[Subscribe[pay]]",
+        "latestOffset": {"pay": {"0": 100, "1": 50}},
+        "endOffset": {"pay": {"0": 10, "1": 20}},
+    }
+    query = SimpleNamespace(lastProgress=StreamingQueryProgress.fromJson(report))
+    session = SimpleNamespace(streams=SimpleNamespace(active=[query]))
+    assert KafkaTopic(session, "broker.invalid:9092", "pay").backlog({0: 39}) == 60 + 30
+    assert KafkaTopic(session, "broker.invalid:9092", "other").backlog({}) is None

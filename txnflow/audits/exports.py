@@ -22,7 +22,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """For each text column: nulls, blanks, padding, exact cardinality, length and top value."""
     frequencies = rows.unpivot([], rows.columns, "column_name", "value")
     frequencies = frequencies.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    return frequencies.groupBy("column_name").agg(
+    # Keeps a line for every column of a table without rows.
+    listed = rows.sparkSession.tvf.explode(F.lit(rows.columns)).selectExpr("col", "NULL", "0")
+    by_column = frequencies.union(listed).groupBy("column_name")
+    return by_column.agg(
         F.expr("sum(if(value IS NULL, n, 0)) AS null_count"),
         F.expr("sum(if(value = '', n, 0)) AS empty_count"),
         F.expr(r"sum(if(value <> btrim(value, ' \t'), n, 0)) AS padded_count"),

@@ -18,6 +18,7 @@ REPORTS = {
         stages.enrich_profiles,
         stages.encode_records,
         stages.decode_messages,
+        stages.repair_messages,
         stages.build_request_payloads,
         exports.export_column_profile,
         exports.ingest_run_counts,

@@ -12,11 +12,13 @@ from txnflow.cli.catalog import REPORTS, STREAM_JOBS
 from txnflow.cli.options import (
     UsageError,
     add_endpoint,
+    add_ingest_options,
     add_profiles,
     add_relay,
     add_topic,
     delivery_folder,
     endpoint_of,
+    ingest_options_of,
     instant,
     option,
     path,
@@ -52,7 +54,7 @@ def pool(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the valid rows of CSV exports to a topic, each with a profile."""
     topic, profiles = topic_at(spark, args, args.topic), profiles_of(spark, args)
-    ingest_csv(args.input, topic, profiles, args.rejects, args.budget, args.keep_order)
+    ingest_csv(args.input, topic, profiles, args.rejects, **ingest_options_of(args))
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +80,7 @@ def relay(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Ingest CSV exports, then relay everything that waits on the topic."""
     profiles, job = profiles_of(spark, args), relay_of(spark, args)
-    ingest_and_relay(args.input, profiles, job, args.rejects, args.budget, args.keep_order)
+    ingest_and_relay(args.input, profiles, job, args.rejects, **ingest_options_of(args))
 
 
 def redrive(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +135,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         inputs["salts"] = salts_for(read_path(spark, args.reviews, "fraud_reviews"), topic.read())
 
     job = build(messages=topic.read_stream(args.batch_messages), folder=args.checkpoint, **inputs)
-    job.run(args.every)
+    if not args.no_run:
+        job.run(args.every)
     if args.output:
         job.read().write.parquet(args.output)
 
@@ -149,9 +152,7 @@ _REJECTS = path("--rejects", "the Parquet table that unusable rows are appended
 _STORE = path("--store", "the Parquet table of the records that the receiver has")
 _CHECKPOINT = path("--checkpoint", "the job's own folder, from which a later run resumes")
 _EVERY = option("--every", "keep running at this interval, such as '5 seconds'", metavar="INTERVAL")
-_BUDGET = option("--budget", "publish only this many rows of each file", type=int)
-_KEEP_ORDER = option("--keep-order", "publish in file order, which sorts", action="store_true")
-_INGEST = [_INPUT, _REJECTS, _BUDGET, _KEEP_ORDER, add_topic, add_profiles]
+_INGEST = [_INPUT, _REJECTS, add_ingest_options, add_topic, add_profiles]
 _DELIVERY = [_CHECKPOINT, add_endpoint]
 
 COMMANDS = {
@@ -198,6 +199,7 @@ COMMANDS = {
         option("--store", "for upsert and baseline_alerts", metavar="PATH"),
         option("--reviews", "for match_reviews: a folder that files appear in", metavar="PATH"),
         option("--output", "write the result here once the backlog is done", metavar="PATH"),
+        option("--no-run", "only write out the result so far", action="store_true"),
         add_topic,
     ],
     report: [

@@ -16,6 +16,7 @@ from txnflow.operators.delivery import (
     Endpoint,
 )
 from txnflow.operators.profiles import ProfilePool, Profiles, ProfileService, RecordedProfiles
+from txnflow.operators.repair import repair
 from txnflow.sources import http
 from txnflow.sources.folder_topic import SEGMENT_ROWS, FolderTopic
 from txnflow.sources.tables import read_path
@@ -83,6 +84,19 @@ def topic_at(spark: SparkSession, args: Namespace, address: str) -> Topic:
     return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, args.partitions, connector)
 
 
+def add_ingest_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("which rows")
+    group.add_argument("--budget", type=int, help="publish only this many rows of each file")
+    group.add_argument("--keep-order", action="store_true", help="publish in file order")
+    group.add_argument(
+        "--bookmarks", metavar="PATH", help="go on where the last run with this folder stopped"
+    )
+
+
+def ingest_options_of(args: Namespace) -> dict[str, Any]:
+    return {"budget": args.budget, "keep_order": args.keep_order, "bookmarks_path": args.bookmarks}
+
+
 def add_profiles(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("profiles")
     source = group.add_mutually_exclusive_group(required=True)
@@ -129,7 +143,7 @@ def add_endpoint(parser: ArgumentParser) -> None:
     group.add_argument(
         "--dry-run",
         action="store_true",
-        help="send nothing, and keep the bodies in the receipts below <checkpoint>/dry-run",
+        help="post nothing, and keep the bodies in the receipts below <checkpoint>/dry-run",
     )
 
 
@@ -170,7 +184,12 @@ def add_relay(parser: ArgumentParser) -> None:
         default="keep",
         help="whether a corrupt message is sent with nulls or held back",
     )
-    group.add_argument("--model", metavar="PATH", help="send this fraud model's score as well")
+    group.add_argument(
+        "--repair", action="store_true", help="also read renamed keys and quoted numbers"
+    )
+    group.add_argument(
+        "--model", metavar="PATH", help="send this fraud model's score as well; implies quarantine"
+    )
 
 
 def relay_of(spark: SparkSession, args: Namespace) -> Relay:
@@ -181,5 +200,6 @@ def relay_of(spark: SparkSession, args: Namespace) -> Relay:
         args.batch_messages or None,
         args.on_failure,
         args.on_corrupt,
+        prepare=[repair] if args.repair else [],
     )
     return with_scores(relay, args.model) if args.model else relay

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnflow.operators.bookmarks import Bookmarks
 from txnflow.operators.budget import judge_within_budget
 from txnflow.operators.codec import as_published
 from txnflow.operators.validation import judge, rejected
@@ -15,6 +16,7 @@ from txnflow.sources.topics import RetainedTopic
 from txnflow.streaming.replay import scratch_topic
 
 DAILY_BUDGET = 60
+EXPORT_ORDER = ["export_name", "row_id"]
 
 
 def ingest_daily_budget_runs(
@@ -27,11 +29,25 @@ def ingest_daily_budget_runs(
     rows, profiles = text_rows(spark, data_dir), recorded_profiles(spark, data_dir)
     topic, set_aside = scratch_topic(spark), append_to(new_folder(spark, "rejects"))
     for _ in range(days):
-        judged = judge_within_budget(rows, profiles, budget, "export_name", "row_id")
+        judged = judge_within_budget(rows, profiles, budget, *EXPORT_ORDER)
         publish(judged, topic, set_aside)
     return as_published(topic.read())
 
 
+def ingest_budget_continued(
+    spark: SparkSession, data_dir: str, days: int = 2, budget: int = DAILY_BUDGET
+) -> DataFrame:
+    """The topic after daily runs under a budget, each going on where the one before stopped."""
+    rows, profiles = text_rows(spark, data_dir), recorded_profiles(spark, data_dir)
+    topic, set_aside = scratch_topic(spark), append_to(new_folder(spark, "rejects"))
+    bookmarks = Bookmarks(spark, new_folder(spark, "bookmarks"), *EXPORT_ORDER)
+    for _ in range(days):
+        judged = judge_within_budget(bookmarks.remaining(rows), profiles, budget, *EXPORT_ORDER)
+        publish(judged, topic, set_aside)
+        bookmarks.advance(judged)
+    return as_published(topic.read())
+
+
 def ingest_resume_unpublished(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two resumed runs add to a copy of the retained topic. The second adds nothing."""
     rows, profiles = text_rows(spark, data_dir), recorded_profiles(spark, data_dir)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from txnflow.operators.profiles import Profiles
 from txnflow.plans.ingest import IngestCounts, ingest_csv
 from txnflow.streaming.relay import Relay
 
 
 def ingest_and_relay(
-    path: str,
-    profiles: Profiles,
-    relay: Relay,
-    rejects_path: str,
-    budget: int | None = None,
-    keep_order: bool = False,
+    path: str, profiles: Profiles, relay: Relay, rejects_path: str, **options: Any
 ) -> IngestCounts:
     """Ingest the files at `path` into the relay's topic, then deliver all that waits there.
 
     The receiver is checked first, so that a run which cannot deliver doesn't publish either.
+    `options` are those of `ingest_csv`.
     """
     relay.endpoint.check_health()
-    counts = ingest_csv(path, relay.topic, profiles, rejects_path, budget, keep_order)
+    counts = ingest_csv(path, relay.topic, profiles, rejects_path, **options)
     relay.drain()
     return counts

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import non_empty
+from txnflow.operators.bookmarks import Bookmarks
 from txnflow.operators.budget import judge_within_budget
 from txnflow.operators.codec import decode, encode
 from txnflow.operators.joins import as_lookup
@@ -18,7 +19,7 @@ from txnflow.operators.validation import accepted, judge, publishable, rejected
 from txnflow.operators.versions import latest_per_key
 from txnflow.record import EXPORT_FIELDS, pick
 from txnflow.session import materialize_counted, materialize_with
-from txnflow.sources import csv_files
+from txnflow.sources.csv_files import FILE_ORDER, read_folder
 from txnflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -44,20 +45,27 @@ def ingest_csv(
     rejects_path: str,
     budget: int | None = None,
     keep_order: bool = False,
+    bookmarks_path: str | None = None,
 ) -> IngestCounts:
     """Publish every row of the CSV files at `path` that has valid numbers and gets a profile.
 
     Other rows are appended to the Parquet table `rejects_path`, whole and with their reasons.
     `budget` limits the messages per file, and `keep_order` publishes in file order, at the cost
-    of a sort. A missing file or header fails the run before anything is written.
+    of a sort. Every run starts at the first rows, unless runs share a `bookmarks_path`. A missing
+    file or header fails the run before anything is written.
     """
-    rows = read_exports(topic.spark, path, profiles)
+    rows, bookmarks = read_exports(topic.spark, path, profiles), None
+    if bookmarks_path is not None:
+        bookmarks = Bookmarks(topic.spark, bookmarks_path, *FILE_ORDER)
+        rows = bookmarks.remaining(rows)
     if budget is None:
         judged = judge(rows, profiles)
     else:
-        judged = judge_within_budget(rows, profiles, budget, *csv_files.FILE_ORDER)
-    order = csv_files.FILE_ORDER if keep_order else ()
-    return publish(judged, topic, append_to(rejects_path), order)
+        rows = judged = judge_within_budget(rows, profiles, budget, *FILE_ORDER)
+    counts = publish(judged, topic, append_to(rejects_path), FILE_ORDER if keep_order else ())
+    if bookmarks is not None:
+        bookmarks.advance(rows)
+    return counts
 
 
 def export_columns(profiles: Profiles) -> dict[str, str]:
@@ -67,7 +75,7 @@ def export_columns(profiles: Profiles) -> dict[str, str]:
 
 def read_exports(spark: SparkSession, path: str, profiles: Profiles) -> DataFrame:
     """The text rows of all files at `path`. Raise if there is no file, or one that is unusable."""
-    files, columns = csv_files.read_folder(spark, path), export_columns(profiles)
+    files, columns = read_folder(spark, path), export_columns(profiles)
     if files.file_count == 0:
         raise FileNotFoundError(f"no files in {path}")
     unusable = files.check(list(columns)).where("status <> 'ok'").first()

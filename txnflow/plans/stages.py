@@ -14,6 +14,7 @@ from txnflow.operators.profiles import (
     RecordedProfiles,
     parse_profiles,
 )
+from txnflow.operators.repair import repair
 from txnflow.operators.validation import normalize_columns, typed_rows
 from txnflow.record import EXPORT_FIELDS, names
 from txnflow.sources.tables import read_table
@@ -68,6 +69,12 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr(*POSITION, *names(), "fault IS NOT NULL AS is_corrupt")
 
 
+def repair_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retained messages in which a repair recovers fields, with those fields filled in."""
+    records = repair(decode(read_table(spark, data_dir, "topic_messages")))
+    return records.where("repaired_fields <> ''").select(*POSITION, *names(), "repaired_fields")
+
+
 def build_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic as request bodies, one per partition and thousand offsets."""
     return request_payloads(decode(read_table(spark, data_dir, "topic_messages")))

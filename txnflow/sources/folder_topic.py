@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 import time
 import uuid
@@ -146,7 +147,7 @@ class FolderTopic:
         done = [
             segment.sequence
             for segment in segments
-            if read_up_to.get(segment.partition) == segment.last_offset
+            if read_up_to.get(segment.partition, -math.inf) >= segment.first_offset
         ]
         reached = max(done, default=-1)
         return sum(segment.messages for segment in segments if segment.sequence > reached)

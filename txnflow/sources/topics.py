@@ -40,8 +40,9 @@ class Topic(TopicSource, Protocol):
     ) -> None:
         """Publish `msg_value`, with `msg_key` and `msg_headers` where those columns exist.
 
-        Equal keys go to one partition, and within a partition offsets follow `order`. `token`
-        names the append, so that a topic that is able to can ignore a repeat. Failure raises.
+        Equal keys go to one partition. Offsets follow `order` within each key or, if there are
+        no keys, within each partition. `token` names the append, so that a topic that is able to
+        can ignore a repeat. Failure raises.
         """
 
     def restore(self, messages: DataFrame) -> None:
@@ -83,7 +84,7 @@ class RetainedTopic:
 class KafkaTopic:
     """A Kafka topic. The session needs the `spark-sql-kafka-0-10` package.
 
-    `partitions` must match the broker for keyed or ordered appends. `options` go to the
+    An ordered append without keys uses the first `partitions` partitions. `options` go to the
     connector as they are, for example for authentication. Appends are at least once.
     """
 
@@ -104,10 +105,10 @@ class KafkaTopic:
     def append(
         self, messages: DataFrame, order: Sequence[str] = (), token: str | None = None
     ) -> None:
-        spread_by = "msg_key" if "msg_key" in messages.columns else "msg_value"
-        partition = partition_of(spread_by, self.partitions)
-        pinned = order or spread_by == "msg_key"
-        self._write(self.to_kafka(messages, partition if pinned else None, order))
+        # Keys are left to Kafka's own partitioner, with which all other producers agree.
+        pinned = order and "msg_key" not in messages.columns
+        partition = partition_of("msg_value", self.partitions) if pinned else None
+        self._write(self.to_kafka(messages, partition, order))
 
     def restore(self, messages: DataFrame) -> None:
         self._write(self.to_kafka(messages, F.col("msg_partition"), ["msg_offset"]))
@@ -115,10 +116,10 @@ class KafkaTopic:
     def backlog(self, read_up_to: Mapping[int, int]) -> int | None:
         """Measured against the end offsets that a running stream last got from the broker."""
         for query in self.spark.streams.active:
-            for source in query.lastProgress.sources if query.lastProgress else ():
-                if f"[{self.name}]" in source.description:
-                    ends = json.loads(source.latestOffset)[self.name]
-                    done = json.loads(source.endOffset)[self.name]
+            progress = query.lastProgress
+            for source in json.loads(progress.json)["sources"] if progress else ():
+                if f"[{self.name}]" in source["description"] and source["latestOffset"]:
+                    ends, done = source["latestOffset"][self.name], source["endOffset"][self.name]
                     done |= {str(partition): last + 1 for partition, last in read_up_to.items()}
                     return sum(max(0, end - done.get(part, end)) for part, end in ends.items())
         return None
@@ -166,12 +167,14 @@ class KafkaTopic:
     def to_kafka(messages: DataFrame, partition: Column | None, order: Sequence[str]) -> DataFrame:
         """Messages under the connector's names.
 
-        Kafka keeps order only per producer, so an ordered write gives each partition one task.
+        Kafka keeps order only per producer, so an ordered write gives each `partition` to one
+        task or, if none is given, each key.
         """
         if partition is not None:
             messages = messages.withColumn("_partition", partition.cast("int"))
         if order:
-            messages = messages.repartition("_partition").sortWithinPartitions(*order)
+            lane = "msg_key" if partition is None else "_partition"
+            messages = messages.repartition(lane).sortWithinPartitions(*order)
         columns = {
             "msg_key": "msg_key AS key",
             "msg_value": "msg_value AS value",

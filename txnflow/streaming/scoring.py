@@ -6,10 +6,11 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnflow.fraud.classifier import FraudModel, train_on_store
 from txnflow.operators.delivery import dry_run_endpoint, echoed_records
-from txnflow.record import FIELDS, Field, pick
+from txnflow.record import Field, pick
 from txnflow.session import new_folder
 from txnflow.sources.tables import read_table
 from txnflow.sources.topics import RetainedTopic
@@ -19,13 +20,18 @@ SCORE = Field("fraud_probability", "double")
 
 
 def with_scores(relay: Relay, model_path: str) -> Relay:
-    """The same relay, sending only sound records with an id, each scored by the saved model."""
+    """The same relay, sending each record with the saved model's score.
+
+    A score is of no use for a message that is corrupt or has no id, so those are quarantined.
+    """
     model = FraudModel.load(relay.topic.spark, model_path)
 
     def score(records: DataFrame) -> DataFrame:
-        return model.score(records.where("fault IS NULL AND transactionid <> ''"))
+        fault = F.expr("coalesce(fault, if(transactionid <> '', NULL, 'no_id'))")
+        return model.score(records.withColumn("fault", fault))
 
-    return replace(relay, prepare=score, fields=(*FIELDS, SCORE))
+    steps, fields = (*relay.prepare, score), (*relay.fields, SCORE)
+    return replace(relay, prepare=steps, fields=fields, on_corrupt="quarantine")
 
 
 def stream_fraud_scoring(
