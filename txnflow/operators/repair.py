@@ -51,7 +51,8 @@ def _meant(members: Column, field: Field) -> Column:
         key = F.lower(F.translate(member["key"], KEY_SEPARATORS, ""))
         return F.when(key == field.name, _PARSERS[field.type](member["value"]))
 
-    return _only(F.array_distinct(F.array_compact(F.transform(members, offer)))).alias(field.name)
+    offers = F.array_distinct(F.array_compact(F.transform(members, offer)))
+    return F.when(F.col(field.name).isNull(), _only(offers)).alias(field.name)
 
 
 def _only(items: Column) -> Column:
