@@ -25,7 +25,7 @@ def test_doubles_are_finite_decimal_numbers(spark):
 
 def test_integers_are_ascii_digits_within_32_bits(spark):
     valid = {"007": 7, "\v-3\f": -3, "+0": 0, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    invalid = [None, "", "-", "12.0", "1e2", "1_0", "2147483648", "1 2", " 1", "٣"]
+    invalid = [None, "", "-", "12.0", "1e2", "1_0", "2147483648", "1 2", "\N{NO-BREAK SPACE}1", "٣"]
     assert_maps(spark, parse_int, valid | dict.fromkeys(invalid))
 
 

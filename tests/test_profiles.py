@@ -12,6 +12,7 @@ from tests.samples import frame, profile_body
 from txnflow.operators.profiles import (
     PROFILE_COLUMNS,
     ProfilePool,
+    ProfileService,
     RecordedProfiles,
     http_get,
     parse_profiles,
@@ -78,6 +79,14 @@ def test_draws_are_even_and_depend_only_on_seed_key_and_pool(spark, as_if_large)
     assert draws(bodies, rows, seed=2) != drawn
 
 
+def test_a_pool_can_be_fetched_from_the_service(spark):
+    answer = Response(200, profile_body().encode())
+    service = ProfileService("http://profiles.invalid/", lambda: nullcontext(lambda *_: answer))
+    pool = ProfilePool(service.fetch(spark, count=5))
+    rows = frame(spark, "transactionid string", [["T1"], [None]])
+    assert column(pool.attach(rows), "firstname") == ["Zoé", "Zoé"]
+
+
 def test_an_empty_pool_is_an_error(spark):
     with pytest.raises(ValueError, match="empty"):
         ProfilePool(responses(spark, ["{}", None]))

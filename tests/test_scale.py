@@ -48,7 +48,6 @@ def tiny_partitions(setting):
     setting(BROADCAST_BYTES_SETTING, 1000)
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
 
 
 def test_a_filter_on_decoded_fields_does_not_parse_again(spark, small_dir, plan_of):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
 from collections.abc import Sequence
 
 from txnflow.cli.commands import COMMANDS
@@ -40,4 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (DeliveryError, UnusableExport, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
+    except KeyboardInterrupt:
+        log.info("stopped on request")
+        return 128 + signal.SIGINT
     return 0

@@ -123,6 +123,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table or an alert list up to date from a topic."""
+    if args.no_run and not args.output:
+        raise UsageError("--no-run needs --output")
     build, topic = STREAM_JOBS[args.job], topic_at(spark, args, args.topic)
     needs, inputs = inspect.signature(build).parameters, {}
     for name in ("store", "reviews"):

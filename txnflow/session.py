@@ -26,7 +26,6 @@ REQUIRED_SETTINGS = {
     # "First n per group" is cut down before the shuffle for large n too.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(app_name: str = "txnflow", **settings: str) -> SparkSession:
@@ -41,12 +40,19 @@ def build_session(app_name: str = "txnflow", **settings: str) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every source of the library calls this."""
+    """Apply the required settings and tune those left open. Every source calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # Left alone, Spark starts one task per file just to list up to 10,000 of them.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(16, spark.sparkContext.defaultParallelism))
+    tuning = {
+        # Left alone, Spark starts one task per file just to list up to 10,000 of them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            max(16, spark.sparkContext.defaultParallelism)
+        ),
+        # The rows of one key compress so well that their bytes understate the work.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    }
+    _fill_in(spark, tuning)
     # The HTTP tasks then carry their own code, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(txnflow)
     return spark
@@ -55,13 +61,11 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def defaults_for_now(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
     """Fill in those of the settings that the user left open, and open them again afterwards."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    filled = _fill_in(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 
@@ -106,3 +110,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `rows` and count them in the same pass."""
     stored, totals = materialize_with(rows, row_count=F.count("*"))
     return stored, totals["row_count"]
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str | int]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
