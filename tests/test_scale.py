@@ -147,7 +147,8 @@ def test_a_default_neither_overrides_a_setting_nor_outlasts_its_use(spark, setti
     assert spark.conf.get("spark.txnflow.open", None) is None
 
 
-def test_materialized_rows_lie_in_the_shared_folder(spark):
+def test_materialized_rows_lie_in_the_shared_folder_even_if_another_was_in_use(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     lineage = materialize(spark.range(10)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
