@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 
 import txnflow
 
+# Results depend on these. All other settings are the caller's to choose.
 REQUIRED_SETTINGS = {
     # Days, weeks and dates without an offset are UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of a repeated JSON key, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # A join splits the partition of a hot key, even where that costs a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # "First n per group" is cut down before the shuffle for large n too.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
 
 
@@ -45,6 +40,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     tuning = {
+        # A join splits the partition of a hot key, even where that costs a later shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # "First n per group" is cut down before the shuffle for large n too.
+        "spark.sql.optimizer.windowGroupLimitThreshold": 1_000_000,
         # Left alone, Spark starts one task per file just to list up to 10,000 of them.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
             max(16, spark.sparkContext.defaultParallelism)
@@ -53,7 +52,7 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     }
-    _fill_in(spark, tuning)
+    fill_in(spark, tuning)
     # The HTTP tasks then carry their own code, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(txnflow)
     return spark
@@ -62,7 +61,7 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def defaults_for_now(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
     """Fill in those of the settings that the user left open, and open them again afterwards."""
-    filled = _fill_in(spark, defaults)
+    filled = fill_in(spark, defaults)
     try:
         yield
     finally:
@@ -115,7 +114,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["row_count"]
 
 
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str | int]) -> list[str]:
+def fill_in(spark: SparkSession, defaults: Mapping[str, str | int]) -> list[str]:
+    """Apply those of the settings that the user left open, and return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -56,6 +56,11 @@ class Folder:
     def size_bytes(self, name: str) -> int:
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files at or below `name`, and their bytes."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return summary.getFileCount(), summary.getLength()
+
     def modified_ms(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getModificationTime()
 
