@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.session import configure, fill_in
@@ -21,14 +21,19 @@ _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
 
 
+def tuned_for_text(spark: SparkSession) -> SparkSession:
+    """The session, with smaller batches unless the caller has chosen their size."""
+    fill_in(configure(spark), TEXT_BATCH_SETTINGS)
+    return spark
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents`, with at least `doc_id` and `text`.
 
     A corpus in a few small files is dealt out to the cores, as work on text costs far more than
     moving it. Anything larger is read in place.
     """
-    fill_in(configure(spark), TEXT_BATCH_SETTINGS)
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = tuned_for_text(spark).read.parquet(f"{data_dir}/documents.parquet")
     files, size = Folder(spark, data_dir).usage("documents.parquet")
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return docs.repartition(tasks) if files < tasks and size < files * _ROW_GROUP_BYTES else docs
@@ -39,26 +44,29 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/labels.parquet")
 
 
-def carried(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`text`, with null as empty, and `columns` under numbered names that clash with nothing."""
-    hidden = (_column(name).alias(_slot(i)) for i, name in enumerate(columns))
-    return docs.select(F.coalesce("text", F.lit("")).alias("text"), *hidden)
+def whole_text() -> Column:
+    """The column `text`, with null as empty."""
+    return F.coalesce("text", F.lit(""))
 
 
-def carried_names(columns: Sequence[str]) -> list[str]:
-    """The names that `carried` gave to `columns`."""
-    return [_slot(i) for i in range(len(columns))]
+def carried(docs: DataFrame, columns: Sequence[str], *derived: Column) -> DataFrame:
+    """`columns` under numbered names, which clash with nothing, and the `derived` columns."""
+    return docs.select(*(_column(name).alias(_slot(i)) for i, name in enumerate(columns)), *derived)
+
+
+def carried_name(columns: Sequence[str], name: str) -> str:
+    """The name that `carried` gave to one of `columns`."""
+    return _slot([column.lower() for column in columns].index(name))
 
 
 def restored(rows: DataFrame, columns: Sequence[str], *results: str) -> DataFrame:
-    """The carried `columns` under their own names, then `results`.
+    """The carried `columns` under their own names, then `results`."""
+    return rows.select(*(F.col(_slot(i)).alias(name) for i, name in enumerate(columns)), *results)
 
-    A result takes the place of a carried column of the same name.
-    """
-    further = {name.lower(): F.col(name) for name in results}
-    own = [further.pop(name.lower(), F.col(_slot(i))).alias(name) for i, name in enumerate(columns)]
-    return rows.select(*own, *further.values())
+
+def _slot(place: int) -> str:
+    return f"carried_{place}"
 
 
-def _column(name: str):
+def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

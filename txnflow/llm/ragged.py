@@ -68,9 +68,22 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def sorted(self) -> Ragged:
+        ordered = Ragged(self.values.copy(), self.offsets)
+        for row in np.flatnonzero(self.lengths > 1):
+            ordered[row].sort()
+        return ordered
+
+    def changes(self) -> np.ndarray:
+        """Marks each row's first value, and every other that differs from the one before."""
+        marks = np.ones(len(self.values) + 1, bool)
+        marks[1:-1] = self.values[1:] != self.values[:-1]
+        marks[self.offsets] = True
+        return marks[:-1]
+
     def to_binary(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
 
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))

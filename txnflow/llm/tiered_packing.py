@@ -23,6 +23,7 @@ from txnflow.llm.token_pools import POOL_TOKENS, Pieces, Pool, pack_pools
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
+END_ID = 1
 
 PIECE_SCHEMA = pa.schema(
     {
@@ -63,15 +64,18 @@ def pack_in_tiers(
     return pack_pools(docs, tokenizer, end_id, pack, PIECE_SCHEMA, pool_tokens)
 
 
-def piece_manifest(docs: DataFrame, tokenizer_file: str = WORD_TOKENIZER, end_id: int = 1):
-    """The packing of `docs`, with a checksum of each piece's ids in place of the ids."""
+def checked_pieces(
+    docs: DataFrame, tokenizer_file: str = WORD_TOKENIZER, end_id: int = END_ID
+) -> DataFrame:
+    """`pack_in_tiers` with the usual tiers, and `ids_crc32` by which a loader can check the ids."""
     pieces = pack_in_tiers(docs, Tokenizer.load(tokenizer_file), end_id)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    columns = [F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns]
+    return pieces.select(*columns, "ids")
 
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in windows of up to 2,048 tokens."""
-    return piece_manifest(read_documents(spark, data_dir))
+    return checked_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[int, ...]]:

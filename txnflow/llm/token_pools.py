@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txnflow.llm.bpe import Encoder, Tokenizer
-from txnflow.llm.corpus import TEXT_BATCH_SETTINGS
+from txnflow.llm.corpus import tuned_for_text
 from txnflow.llm.ragged import Ragged, ranges, stacked
-from txnflow.session import configure, fill_in
 
 POOL_TOKENS = 1 << 22
 
@@ -79,7 +78,7 @@ def pack_pools(
             first_sequence = int(columns["sequence_id"][-1]) + 1
             yield pa.record_batch(columns).select(schema.names).cast(schema)
 
-    fill_in(configure(docs.sparkSession), TEXT_BATCH_SETTINGS)
+    tuned_for_text(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(packed, from_arrow_schema(schema))
 
