@@ -148,7 +148,7 @@ def _composed(text: str) -> str:
     if not unicodedata.is_normalized("NFC", text):
         text = normalizers.NFC().normalize_str(text)
     # The one letter whose lower case is two code points, which a table cannot hold.
-    return text.replace("İ", "i̇")
+    return text.replace("İ", "i\u0307")
 
 
 def _all_characters() -> str:
