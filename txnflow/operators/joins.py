@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from txnflow.session import materialize_with
+from txnflow.session import fill_in, materialize_with, new_folder
 
 BROADCAST_BYTES_SETTING = "spark.txnflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -25,9 +27,14 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 class Lookup:
     """The smaller side of a join, materialized, measured and marked with how to join it."""
 
-    table: DataFrame
+    stored: DataFrame
     row_count: int
     is_broadcast: bool
+    totals: Mapping[str, Any]
+
+    @property
+    def table(self) -> DataFrame:
+        return self.stored.hint("broadcast" if self.is_broadcast else "merge")
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -41,29 +48,41 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return measured_lookup(table).table
 
 
-def measured_lookup(table: DataFrame) -> Lookup:
-    """`as_lookup(table)` together with what was measured."""
+def measured_lookup(table: DataFrame, **totals: Column) -> Lookup:
+    """`as_lookup(table)` together with what was measured, the aggregates `totals` included."""
     widths = [str(16 * len(table.columns))] + [
         f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
         for field in table.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    stored, size = materialize_with(
-        table, row_count=F.count("*"), byte_count=F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
-    )
+    byte_count = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+    stored, size = materialize_with(table, row_count=F.count("*"), byte_count=byte_count, **totals)
     conf = table.sparkSession.conf
     allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     small = allowed and size["byte_count"] <= limit
-    return Lookup(stored.hint("broadcast" if small else "merge"), size["row_count"], small)
+    return Lookup(stored, size["row_count"], small, size)
+
+
+def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store `rows` in the shared folder so that joins on `keys` neither shuffle nor sort them."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fill_in(spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "bucketed"))
+    table = spark.table(name)
+    # Only a table can declare buckets. The plan has them now, and the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table.hint("merge")
 
 
 @dataclass(frozen=True)
 class Salting:
     """Spreads one side's rows of the `hot` keys over `ways` values of a further join column.
 
-    This is for joins of two streams, whose state adaptive execution cannot split. Which keys
-    are listed affects only the speed of the join, never its rows.
+    This is for joins with streaming state or with buckets, which adaptive execution cannot split.
+    Which keys are listed affects only the speed of the join, never its rows.
     """
 
     hot: Sequence[str] = ()
@@ -89,3 +108,25 @@ class Salting:
 
     def _ways_of(self, key: str) -> Column:
         return F.when(F.col(key).isin(list(self.hot)), self.ways).otherwise(1)
+
+
+class StandingLookup:
+    """A table that every micro-batch is joined with, so that only the batch is ever shuffled.
+
+    A small one is broadcast, and a larger one is stored once in buckets. `expected` are rows like
+    those to come, from which the hot values of the first key are learned and then salted.
+    """
+
+    def __init__(self, lookup: Lookup, keys: Sequence[str], expected: DataFrame | None = None):
+        self._keys, self._table, self._salting = list(keys), lookup.table, None
+        if not lookup.is_broadcast:
+            key = F.col(keys[0])
+            self._salting = Salting() if expected is None else Salting.for_rows(expected, key)
+            salted = lookup.stored.withColumn("_salt", self._salting.every_salt(keys[0]))
+            self._table = bucketed(salted, [*keys, "_salt"])
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self._salting is None:
+            return rows.join(self._table, self._keys, how)
+        salted = rows.withColumn("_salt", self._salting.one_salt(self._keys[0], *rows.columns))
+        return salted.join(self._table, [*self._keys, "_salt"], how).drop("_salt")

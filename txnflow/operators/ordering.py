@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnflow.session import materialize, materialize_counted, materialize_with
+from txnflow.operators.joins import as_lookup, measured_lookup
+from txnflow.session import materialize, materialize_counted
 
 SLICE_ROWS_SETTING = "spark.txnflow.sliceRows"
 DEFAULT_SLICE_ROWS = 64_000
 SAMPLES_PER_SLICE = 16
-# Bounds what is broadcast. With more data than this many slices hold, they grow instead.
+# Bounds the table of cuts. With more data than this many slices hold, they grow instead.
 MAX_SLICES = 65_536
 
 
@@ -115,7 +116,7 @@ def scan_in_order(
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
         sliced.withColumns({name: m.scan(m.value, within) for name, m in measures.items()})
-        .join(F.broadcast(carried), ["_large_key", "_slice"], "left")
+        .join(as_lookup(carried), ["_large_key", "_slice"], "left")
         .withColumns(
             {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
         )
@@ -125,7 +126,7 @@ def scan_in_order(
 
 @dataclass(frozen=True)
 class Cuts:
-    """One row per large key with the sorted positions at which it is cut, MAX_SLICES at most."""
+    """One row per large key with the sorted positions at which it is cut."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -133,7 +134,7 @@ class Cuts:
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join `rows` with the large keys; 'semi' keeps their rows and 'anti' all others."""
-        return rows.join(F.broadcast(self.table), F.struct(*self.keys) == F.col("_key"), how)
+        return rows.join(self.table, F.struct(*self.keys) == F.col("_key"), how)
 
     def with_slices(self, rows: DataFrame, position: Column) -> DataFrame:
         """Add `_large_key` and `_slice`, the number of cuts passed, found by binary search."""
@@ -159,16 +160,15 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
     most = MAX_SLICES * stride
     positions = F.sort_array(F.collect_list("position"))
-    table, found = materialize_with(
+    found = measured_lookup(
         sample.sample(min(1.0, most / size), seed=0)
-        .limit(most)
         .groupBy("_key")
         .agg(F.filter(positions, lambda _, i: i % stride == stride - 1).alias("_cuts"))
         .where(F.size("_cuts") > 0)
         .withColumn("_large_key", F.monotonically_increasing_id()),
         most_per_key=F.max(F.size("_cuts")),
     )
-    return Cuts(table, keys, found["most_per_key"]) if found["most_per_key"] else None
+    return Cuts(found.table, keys, found.totals["most_per_key"]) if found.row_count else None
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -78,6 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="txnflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     # Spark itself reads the setting only at start-up.
     if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
@@ -101,6 +104,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """`rows`, dealt to the same tasks whenever they are read, yet not stored anywhere.
+
+    Otherwise each action plans anew, and may cut files or shuffles in other places.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and compute the aggregates `totals` in the same pass."""
     observation = Observation()
