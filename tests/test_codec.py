@@ -1,14 +1,17 @@
 """Encoding and decoding messages. The corrupted messages are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import column, rows_of, run_sql
-from tests.samples import NOON, RECORD, frame, messages, value
+from tests.samples import NOON, RECORD, frame, messages, profile_body, value
 from txnflow.operators.codec import content_digest, decode, encode
+from txnflow.operators.letters import open_letters
+from txnflow.operators.profiles import parse_profiles
 from txnflow.plans.stages import encode_records
 from txnflow.record import FIELDS, names, pick, typed_schema
 
@@ -101,3 +104,43 @@ def test_stored_records_read_back_from_their_messages_with_another_parser(spark,
     assert len(encoded) == len(stored)
     for row in stored:
         assert json.loads(encoded[row["arrival_id"]]) == {n: as_json(row[n]) for n in names()}
+
+
+def test_no_text_can_close_the_frame_that_it_is_parsed_in(spark):
+    tails = ['],"closed":true} junk', '],"items":[%s', '],"other":[%s', ",%s", ",%s]} junk", "]}"]
+
+    def crafted(sound):
+        return [sound + tail.replace("%s", sound) for tail in tails]
+
+    faults = decoded(spark, [text.encode() for text in crafted('{"transactionid":"a"}')])
+    assert {record["fault"] for record in faults} == {"not_object"}
+    responses = frame(spark, "body string", zip(crafted(profile_body())))
+    assert set(column(parse_profiles(responses), "outcome")) == {"not_json"}
+    letters = open_letters(frame(spark, "body string", zip(crafted("[{}]"))))
+    assert column(letters, "records") == [None] * len(tails)
+
+
+def test_a_mutated_message_is_an_object_exactly_if_python_reads_it_as_one(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    chance, texts = random.Random(5), []
+    for _ in range(3000):
+        text = list('{"transactionid": "a", "x": [1, {"y": null}], "customerage": 41}')
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(text) + 1)
+            inserted = chance.choices('{}[]",:1 \\', k=chance.randint(0, 2))
+            text[at : at + chance.randint(0, 2)] = inserted
+        texts.append("".join(text))
+    records = decoded(spark, [text.encode() for text in texts])
+    assert [t for t, r in zip(texts, records) if (r["fault"] != "not_object") != is_object(t)] == []
+
+
+def test_a_number_sent_for_a_text_field_keeps_its_spelling(spark):
+    sent = ["1e400", "NaN", "-Infinity", "12345678901234567890.5", "1.50", "1e-400", "7", "[1,2]"]
+    values = [b'{"location" : %s,"deviceid":"1.50"}' % number.encode() for number in sent]
+    records = decoded(spark, values, pick("location", "deviceid"))
+    assert records == [{"location": number, "deviceid": "1.50", "fault": None} for number in sent]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.dates import seconds_between
-from txnflow.functions.documents import json_type, once, parse_json
+from txnflow.functions.documents import json_type, parse_json
+from txnflow.functions.expressions import once
 from txnflow.functions.text import non_empty
 from txnflow.operators.codec import POSITION, PUBLICATION, content_digest, decode, message_text
 from txnflow.operators.ordering import max_before, previous, scan_in_order

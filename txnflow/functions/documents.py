@@ -1,41 +1,54 @@
-"""Strict parsing of JSON documents, and ways to make sure that each is parsed only once."""
+"""Strict parsing of JSON documents."""
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
+from txnflow.functions.expressions import let
 
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
-def once(value: Column) -> Column:
-    """Select `value` so that filters are not pushed below it, where they would compute it again."""
-    return F.explode(F.array(value))
+# No input can know this, and so none can imitate the frame that it is parsed in.
+_SEAL = f"k{secrets.token_hex(8)}"
 
 
 def parse_json(text: Column, data_type: str) -> Column:
     """Read exactly one complete JSON value that fits `data_type`; anything else gives null.
 
-    `from_json` stops after the first value and ignores what trails it. Placing the text inside
-    a frame makes the parser walk through all of it to reach the frame's end.
+    `from_json` stops after the first value and ignores what trails it. So the text is placed in
+    an array, before a sealed value. Only a single whole value leaves that in second place.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{data_type}>, closed boolean, fault string"
+    wanted = DataType.fromDDL(data_type)
+    is_struct = isinstance(wanted, StructType)
+    item = StructType([*wanted]).add(_SEAL, "string") if is_struct else wanted
+    sealed, seal_of = _sealed(item)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(sealed)}]}}"))
+    schema = StructType().add(_SEAL, ArrayType(item)).add("fault", "string")
 
     def only_item(frame: Column) -> Column:
-        whole = frame["closed"] & frame["fault"].isNull() & (F.size(frame["items"]) == 1)
-        return F.when(whole, frame["items"][0])
+        items = frame[_SEAL]
+        whole = frame["fault"].isNull() & (seal_of(F.get(items, 1)) == _SEAL)
+        return F.when(whole, items[0].dropFields(_SEAL) if is_struct else items[0])
 
     return let(F.from_json(framed, schema, _OPTIONS), only_item)
 
 
+def _sealed(data_type: DataType) -> tuple[object, Callable[[Column], Column]]:
+    """A value of this type that holds the seal, and how to get the seal out of it."""
+    if isinstance(data_type, ArrayType):
+        element, seal_of = _sealed(data_type.elementType)
+        return [element], lambda value: seal_of(F.get(value, 0))
+    if isinstance(data_type, StructType | MapType):
+        return {_SEAL: _SEAL}, lambda value: value[_SEAL].cast("string")
+    return _SEAL, lambda value: value.cast("string")
+
+
 def json_type(kind: Column) -> Column:
     """JSON's name for a `schema_of_variant`: string, number, boolean, null, object or array."""
     return (

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.dates import format_iso, from_epoch_seconds, parse_timestamp
-from txnflow.functions.documents import let, once, parse_json
+from txnflow.functions.documents import parse_json
+from txnflow.functions.expressions import let, once
 from txnflow.functions.numbers import finite
 from txnflow.functions.text import decode_utf8, encode_utf8
 from txnflow.record import EXPORT_FIELDS, FIELDS, Field, names, wire_schema
@@ -21,6 +22,10 @@ PUBLICATION = ["msg_timestamp", *POSITION]
 # Types for which not every value that Spark's JSON parser lets through is good.
 _STRICTER = {"double": finite, "timestamp": parse_timestamp}
 
+# How the parser spells a number with a fraction or an exponent that it reads for a text field.
+# It has gone through a double then, which may have cost digits.
+_RESPELT_NUMBER = r'^(-?\d+\.\d+(E-?\d+)?|"(NaN|-?Infinity)")$'
+
 
 def record_json(records: DataFrame, fields: Sequence[Field] = FIELDS) -> Column:
     """Each row of `records` as a JSON object: fields in order, explicit nulls, ISO dates."""
@@ -32,9 +37,14 @@ def record_json(records: DataFrame, fields: Sequence[Field] = FIELDS) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def message_value(records: DataFrame, fields: Sequence[Field] = FIELDS) -> Column:
+    """Each row of `records` as a UTF-8 JSON message."""
+    return encode_utf8(record_json(records, fields))
+
+
 def encode(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """Add `msg_value`, the record as a UTF-8 JSON message."""
-    return records.withColumn("msg_value", encode_utf8(record_json(records, fields)))
+    """Add the `message_value` as `msg_value`."""
+    return records.withColumn("msg_value", message_value(records, fields))
 
 
 def content_digest() -> Column:
@@ -85,6 +95,8 @@ def _decoding_steps(fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
         if field.type in _STRICTER:
             typed = typed.withField(field.name, _STRICTER[field.type](sent[field.name]))
             sound.append(f"(_typed.{field.name} IS NOT NULL OR _sent.{field.name} IS NULL)")
+        elif field.type == "string":
+            sound.append(f"({_is_respelt(f'_sent.{field.name}')}) IS NOT TRUE")
 
     nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in fields)
     record = F.coalesce(
@@ -111,10 +123,15 @@ def _from_variant(value: Column, field: Field) -> Column:
 def _salvaged_record(text: Column, fields: Sequence[Field]) -> Column:
     """Parse into variants, which keep each value's JSON type, and take every value that fits."""
     typed = [field for field in fields if field.type != "string"]
+    texts = [field for field in fields if field not in typed]
     schema = ", ".join(f"{f.name} {'variant' if f in typed else 'string'}" for f in fields)
 
-    def convert(sent: Column) -> Column:
+    def convert(readings: Column) -> Column:
+        sent, literal = readings[0], F.element_at(readings, -1)
         record, misfit = sent, F.lit(False)
+        for name in names(texts):
+            value = F.when(sent[name].rlike(_RESPELT_NUMBER), literal[name])
+            record = record.withField(name, F.coalesce(value, sent[name]))
         for field in typed:
             variant = sent[field.name]
             value = _from_variant(variant, field)
@@ -122,4 +139,13 @@ def _salvaged_record(text: Column, fields: Sequence[Field]) -> Column:
             misfit |= value.isNull() & (F.schema_of_variant(variant) != "VOID")
         return record.withField("fault", F.when(misfit, "bad_field"))
 
-    return let(parse_json(text, f"struct<{schema}>"), convert)
+    # The second reading, made only where needed, has the numbers of text fields in quotes.
+    keys = "|".join(names(texts))
+    quoted = F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)([-+\dNI][^\s,}}\]"]*)', '$1"$2"')
+    readings = F.array_distinct(F.array(text, quoted))
+    return let(F.transform(readings, lambda each: parse_json(each, f"struct<{schema}>")), convert)
+
+
+def _is_respelt(value: str) -> str:
+    """Only what sorts before the colon can begin a number, which spares most texts the pattern."""
+    return f"{value} < ':' AND {value} RLIKE r'{_RESPELT_NUMBER}'"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.documents import once, parse_json
+from txnflow.functions.documents import parse_json
+from txnflow.functions.expressions import once
 
 
 def open_letters(letters: DataFrame) -> DataFrame:

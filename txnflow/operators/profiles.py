@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnflow.functions.documents import let, parse_json
+from txnflow.functions.documents import parse_json
+from txnflow.functions.expressions import let
 from txnflow.functions.text import decode_utf8
-from txnflow.operators.joins import measured_lookup
+from txnflow.operators.joins import StandingLookup, measured_lookup
 from txnflow.operators.ordering import number_rows
 from txnflow.record import PROFILE_FIELDS, names
 from txnflow.session import configure
@@ -98,15 +100,27 @@ class Profiles(ABC):
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `outcome` and the profile fields to each row, as `parse_profiles` gives them."""
 
+    def for_stream(self, expected: DataFrame | None = None) -> Profiles:
+        """The same source, prepared for many micro-batches of rows like `expected`."""
+        return self
+
 
 @dataclass(frozen=True)
 class ProfileService(Profiles):
-    """A web service that answers every GET with a new profile."""
+    """A web service that is asked once for each row.
+
+    With a `key`, the exports must have a column of that name, whose value is appended to `url`.
+    """
 
     url: str
     transport: Transport = network
     timeout: float = LOOKUP_TIMEOUT_SECONDS
     in_flight: int = 1
+    key: str | None = None
+
+    @property
+    def csv_columns(self) -> Mapping[str, str]:
+        return {} if self.key is None else {self.key: "row_id"}
 
     def attach(self, rows: DataFrame) -> DataFrame:
         return parse_profiles(self._ask(rows).drop("http_status", "error"))
@@ -116,7 +130,9 @@ class ProfileService(Profiles):
         return self._ask(spark.range(count).toDF("row_id"))
 
     def _ask(self, rows: DataFrame) -> DataFrame:
-        return http_get(rows, F.lit(self.url), self.transport, self.timeout, self.in_flight)
+        suffix = [] if self.key is None else [F.url_encode(F.col("row_id").cast("string"))]
+        url = F.concat_ws("", F.lit(self.url), *suffix)
+        return http_get(rows, url, self.transport, self.timeout, self.in_flight)
 
 
 class RecordedProfiles(Profiles):
@@ -146,8 +162,17 @@ class ProfilePool(Profiles):
         pool = measured_lookup(number_rows(complete, PROFILE_COLUMNS, "_slot"))
         if pool.row_count == 0:
             raise ValueError("the profile pool is empty")
-        self._pool = pool.table
+        self._pool, self._standing = pool, None
         self._draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(pool.row_count))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slot", self._draw).join(self._pool, "_slot").drop("_slot")
+        drawn = rows.withColumn("_slot", self._draw)
+        if self._standing is None:
+            return drawn.join(self._pool.table, "_slot").drop("_slot")
+        return self._standing.attach(drawn, "inner").drop("_slot")
+
+    def for_stream(self, expected: DataFrame | None = None) -> Profiles:
+        drawn = None if expected is None else expected.withColumn("_slot", self._draw)
+        prepared = copy(self)
+        prepared._standing = StandingLookup(self._pool, ["_slot"], drawn)
+        return prepared

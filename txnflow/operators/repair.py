@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.dates import parse_timestamp
-from txnflow.functions.documents import let, once, parse_json
+from txnflow.functions.documents import parse_json
+from txnflow.functions.expressions import let, once
 from txnflow.functions.numbers import parse_double, parse_int
 from txnflow.operators.codec import message_text
 from txnflow.record import FIELDS, Field, names

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.functions.documents import once
+from txnflow.functions.expressions import once
 from txnflow.functions.numbers import parse_double, parse_int
 from txnflow.operators.profiles import PROFILE_COLUMNS, Profiles
 from txnflow.record import EXPORT_FIELDS
