@@ -42,11 +42,11 @@ def test_awkward_texts_get_the_librarys_ids_whatever_the_batching(file, monkeypa
 
 def test_the_digests_of_every_document_are_those_of_the_library(spark, small_dir, tmp_path):
     rows = sample_rows(small_dir) + odd_rows()
-    expected = [
-        (doc_id, len(ids), *(sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), text or "")))
-        for (doc_id, text), ids in zip(rows, library_ids(BYTE_TOKENIZER, (text for _, text in rows)))
-    ]
-    assert Counter(bpe_round_trip(spark, write_corpus(tmp_path, rows)).collect()) == Counter(expected)
+    expected = Counter()
+    for (doc_id, text), ids in zip(rows, library_ids(BYTE_TOKENIZER, (t for _, t in rows))):
+        digests = (sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), text or ""))
+        expected[doc_id, len(ids), *digests] += 1
+    assert Counter(bpe_round_trip(spark, write_corpus(tmp_path, rows)).collect()) == expected
 
 
 def test_decoding_a_column_undoes_encoding_it(spark):
@@ -59,7 +59,7 @@ def test_any_ids_are_decoded_as_the_library_does(spark):
     chance = random.Random(2)
     lists = [chance.choices([*range(300), 50_256, 60_000], k=12) for _ in range(500)]
     table = frame(spark, "ids array<int>", zip([*lists, None, [None, -1, 64]]))
-    decoded = [text for (text,) in table.select(Tokenizer.load(BYTE_TOKENIZER).decode("ids")).collect()]
+    decoded = table.select(Tokenizer.load(BYTE_TOKENIZER).decode("ids")).toArrow()[0].to_pylist()
     library = library_tokenizer(BYTE_TOKENIZER)
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
 

@@ -17,7 +17,7 @@ from txnflow.llm.invertible_bloom import Tables
 
 def change(old, new):
     before, after = (
-        set(np.fromiter(paragraph_digests((text or "").encode()), np.uint64).astype(np.int64).tolist())
+        set(np.fromiter(paragraph_digests((text or "").encode()), "u8").view("i8").tolist())
         for text in (old, new)
     )
     likeness = len(before & after) / len(before | after) if before | after else 1.0
@@ -28,9 +28,10 @@ def test_any_difference_is_recovered_from_a_table_of_its_own_size(spark):
     texts = [text for _, text in odd_rows()]
     pairs = [(old, new) for old in texts for new in texts]
     pairs += [("a\nb\na\na", "b\n a \n\nc"), (prose(1, 60_000), prose(1, 60_000) + "\nOne more.")]
-    pairs += [(prose(n, 600), prose(n, 600 - 12 * (n % 50)) + "\n" + prose(-1, n)) for n in range(2, 300)]
+    for n in range(2, 300):
+        pairs.append((prose(n, 600), prose(n, 600 - 12 * (n % 50)) + "\n" + prose(-1, n)))
     table = frame(spark, "text string, other string", pairs)
-    compared = table.select(compare_versions("text", other="other").alias("both"), fingerprint("other"))
+    compared = table.select(compare_versions("text", other="other"), fingerprint("other"))
     for (old, new), ((own, other), stored) in zip(pairs, compared.collect(), strict=True):
         assert (other.likeness, other.removed, other.added) == change(old, new)
         assert other.fingerprint == stored and (own == stored) == (other.likeness == 1)

@@ -92,7 +92,8 @@ def test_the_tree_finds_the_bins_that_a_plain_search_does(capacity):
 def test_written_matrices_give_every_document_back(spark, small_dir, tmp_path, end_id):
     rows, width = sample_rows(small_dir) + odd_rows(), 512
     docs = documents(spark, rows).repartition(2)
-    write_matrices(pack_matrices(docs, Tokenizer.load(BYTE_TOKENIZER), end_id, width), f"{tmp_path}/m")
+    packed = pack_matrices(docs, Tokenizer.load(BYTE_TOKENIZER), end_id, width)
+    write_matrices(packed, f"{tmp_path}/m")
 
     [batch] = ds.dataset(tmp_path / "m").to_table().combine_chunks().to_batches()
     ids, positions, pieces = as_matrix(batch), as_matrix(batch, "position_ids"), []

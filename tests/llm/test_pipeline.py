@@ -41,7 +41,8 @@ def test_masking_keeps_the_columns_and_counts_the_characters_anew(spark, tmp_pat
     docs = read_documents(spark, folder)
     cleaned = corpus_pipeline.remove_secrets(spark, docs, folder)
     assert cleaned.dtypes == docs.dtypes
-    assert [row[1:3] for row in sorted(cleaned.collect())] == [("é [SECRET]", 10), ("plain", 5), (None, None)]
+    expected = [(1, "é [SECRET]", 10), (2, "plain", 5), (3, None, None)]
+    assert sorted(row[:3] for row in cleaned.collect()) == expected
 
 
 @pytest.mark.parametrize(

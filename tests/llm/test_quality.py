@@ -1,4 +1,4 @@
-"""The rules and the classifier, checked against plain loops, known accuracies and held-out labels."""
+"""Rules and classifier, checked against plain loops, known accuracies and held-out labels."""
 
 import re
 import zlib
@@ -38,7 +38,8 @@ def test_the_counts_equal_those_of_a_plain_loop(spark, small_dir):
     tricky = ["a a a", "a a a a", "a b\n\n\na b\na b\r\n \n ", "ab c d a bc d", "x y z " * 30_000]
     rows = [*sample_rows(small_dir), *odd_rows(), *enumerate(tricky, 10)]
     judged = judge_by_rules(documents(spark, rows)).collect()
-    assert Counter(row[:7] for row in judged) == Counter((i, *base_counts(t or "")) for i, t in rows)
+    expected = Counter((doc_id, *base_counts(text or "")) for doc_id, text in rows)
+    assert Counter(row[:7] for row in judged) == expected
     assert not any(row.kept and row.base_failed for row in judged)
 
 
@@ -67,13 +68,14 @@ def test_clean_documents_stay_even_if_one_rule_objects(spark, bad):
     docs = documents(spark, clean + [(100 + n, junk(n)) for n in range(bad)])
     assert judge_by_rules(docs).where("doc_id = 0").first().voted_against == "repeated_lines"
     kept = keep_by_rules(docs)
-    assert (kept.columns, sorted(kept.collect())) == (docs.columns, docs.where("doc_id < 100").collect())
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == docs.where("doc_id < 100").collect()
 
 
 def test_features_are_shares_of_the_whole_text():
     rows = text_features(pa.array([None, "", "go go GO!\n\ngo go GO!"]))
     assert not rows[:2].any()
-    expected = {"upper_case": 0.2, "doubled_words": 2 / 6, "repeated_phrases": 0.25, "repeated_lines": 0.5}
+    expected = dict(upper_case=0.2, doubled_words=2 / 6, repeated_phrases=0.25, repeated_lines=0.5)
     assert {name: rows[2, FEATURES.index(name)] for name in expected} == pytest.approx(expected)
 
 
@@ -92,11 +94,12 @@ def test_a_pairwise_table_learns_what_no_single_feature_tells():
 
 
 def test_held_out_documents_are_classified_well(spark, medium_dir):
-    scored = quality_classifier(spark, medium_dir).join(read_labels(spark, medium_dir), "doc_id", "left")
+    labels = read_labels(spark, medium_dir)
+    scored = quality_classifier(spark, medium_dir).join(labels, "doc_id", "left")
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    tested = [row.predicted == row.quality for row in rows if row.held_out and row.quality is not None]
+    tested = [r.predicted == r.quality for r in rows if r.held_out and r.quality is not None]
     assert len(tested) > 50 and np.mean(tested) > 0.97
 
 

@@ -18,7 +18,7 @@ from txnflow.llm.license_templates import FAMILY_PHRASES, TEMPLATES, Template
 from txnflow.llm.randomness import ENCODINGS, TESTS, encoding_of, surprises
 from txnflow.llm.secret_scan import find_secrets, least_levels, mask_secrets, secret_scan
 
-ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_FORMS = {
     "assign": (re.compile(ASSIGNED, re.IGNORECASE | re.ASCII), 2, 6),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -44,7 +44,8 @@ def test_known_forms_are_found_where_a_plain_search_finds_them(spark, small_dir,
     parts = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", '"', " ", "😀", "\n", "abc", "AKIA"]
     parts += ["Z9" * 4, "0af" * 4, "token=token: abcdefg"]
     chance = random.Random(1)
-    texts = ["".join(chance.choices(parts, k=25)) for _ in range(600)] + ["é token=abcdef " * 20_000]
+    texts = ["".join(chance.choices(parts, k=25)) for _ in range(600)]
+    texts.append("é token=abcdef " * 20_000)
     rows = [*sample_rows(small_dir), *odd_rows(), *enumerate(texts, 10_000)]
 
     def summary(doc_id, spans):
@@ -52,7 +53,8 @@ def test_known_forms_are_found_where_a_plain_search_finds_them(spark, small_dir,
         return doc_id, *counts, sha256(",".join(spans).encode()).hexdigest()
 
     scanned = secret_scan(spark, write_corpus(tmp_path, rows)).collect()
-    assert Counter(r[:5] for r in scanned) == Counter(summary(i, known_secrets(t or "")) for i, t in rows)
+    expected = Counter(summary(doc_id, known_secrets(text or "")) for doc_id, text in rows)
+    assert Counter(row[:5] for row in scanned) == expected
     for row in scanned:
         listed = [span for span in row.spans.split(",") if span and not span.startswith("random")]
         assert summary(row.doc_id, listed) == row[:5]
@@ -80,7 +82,8 @@ def test_keys_of_unknown_form_are_found_among_long_words_and_names(spark):
     harmless += ["getElementsByClassName2", "src/main/resources/application", "A" * 5000]
     harmless += ["quarterly-report-2024-final-version", string.ascii_letters + string.digits]
     docs = documents(spark, enumerate(f"see {token} here" for token in keys + harmless))
-    found = set(column(find_secrets(docs).where("array_contains(secrets.kind, 'random')"), "doc_id"))
+    flagged = find_secrets(docs).where("array_contains(secrets.kind, 'random')")
+    found = set(column(flagged, "doc_id"))
     assert len(found & set(range(len(keys)))) > 0.95 * len(keys)
     assert len(found - set(range(len(keys)))) <= 2
 
@@ -101,7 +104,8 @@ def test_masking_covers_overlapping_secrets_and_changes_nothing_else(spark):
     }
     masked = mask_secrets(documents(spark, [*odd_rows(), *enumerate(changes, 10)]))
     expected = documents(spark, [*odd_rows(), *enumerate(changes.values(), 10)])
-    assert (masked.columns, Counter(masked.collect())) == (expected.columns, Counter(expected.collect()))
+    assert masked.columns == expected.columns
+    assert Counter(masked.collect()) == Counter(expected.collect())
 
 
 def family_phrases(text):
@@ -120,22 +124,26 @@ def family_phrases(text):
 def test_family_phrases_are_found_where_a_plain_search_finds_them(spark, small_dir, tmp_path):
     parts = ["MIT", "MİT", "license", "Licenseé", "cc", "BY", "apache", "GNU general public"]
     chance = random.Random(2)
-    texts = ["".join(p + chance.choice(" -_\n ") for p in chance.choices(parts, k=12)) for _ in range(300)]
-    rows = [*sample_rows(small_dir), *odd_rows(), *enumerate([*texts, "mit license " * 5000], 10_000)]
+    pieces = [part + separator for part in parts for separator in " -_\n\u00a0"]
+    texts = ["".join(chance.choices(pieces, k=12)) for _ in range(300)] + ["mit license " * 5000]
+    rows = [*sample_rows(small_dir), *odd_rows(), *enumerate(texts, 10_000)]
     scanned = license_scan(spark, write_corpus(tmp_path, rows)).collect()
-    assert Counter(r[:6] for r in scanned) == Counter((i, *family_phrases(t or "")) for i, t in rows)
+    expected = Counter((doc_id, *family_phrases(text or "")) for doc_id, text in rows)
+    assert Counter(row[:6] for row in scanned) == expected
     for row in scanned:
-        assert {*row.base_labels.split(",")} - {""} <= {*row.labels.split(",")} and 0 <= row.score <= 1
+        assert {*row.base_labels.split(",")} - {""} <= {*row.labels.split(",")}
+        assert 0 <= row.score <= 1
 
 
 def test_every_template_finds_its_own_notice_wherever_it_stands(spark):
-    texts = [f"{prose(n, n % 3 * 30)} {t.text} {prose(n, n % 2 * 30)}" for n, t in enumerate(TEMPLATES)]
+    notices = enumerate(template.text for template in TEMPLATES)
+    texts = [f"{prose(n, n % 3 * 30)} {notice} {prose(n, n % 2 * 30)}" for n, notice in notices]
     for row in scan_licenses(documents(spark, enumerate(texts))).collect():
         assert TEMPLATES[row.doc_id].label in row.labels and row.score == 1
 
 
 def test_a_notice_may_be_reworded_but_needs_its_order_and_its_key_phrases(spark):
-    notice = next(template.text for template in TEMPLATES if template.text.startswith("Permission is"))
+    notice = next(t.text for t in TEMPLATES if t.text.startswith("Permission is"))
     cases = {
         notice.replace("any person", "each and every one").replace("associated ", ""): ["mit"],
         notice.replace("without restriction", "with restriction"): [],
@@ -151,4 +159,5 @@ def test_a_notice_may_be_reworded_but_needs_its_order_and_its_key_phrases(spark)
 @pytest.mark.parametrize("min_score, indexed", [(0.9, {"d"}), (0.5, {"c", "d"}), (0.2, {*"bcd"})])
 def test_as_many_rare_words_are_indexed_as_no_match_can_lack(min_score, indexed):
     idf = {"a": 1, "b": 2, "c": 3, "d": 4}
-    assert LicenseIndex.build([Template("x", "a b c d", ())], idf, min_score).postings.keys() == indexed
+    index = LicenseIndex.build([Template("x", "a b c d", ())], idf, min_score)
+    assert index.postings.keys() == indexed

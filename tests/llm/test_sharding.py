@@ -35,7 +35,8 @@ def test_every_odd_row_gets_a_slot(spark):
     links = frame(spark, "a bigint, b bigint", [(4, 5), (4, 4), (None, 1), (2, 99)])
     placed = shard_documents(documents(spark, odd_rows()), 3, links).collect()
     data = [(doc_id, (text or "").encode()) for doc_id, text in odd_rows()]
-    assert Counter(r[:3] for r in placed) == Counter((i, len(t) + 16, zlib.crc32(t)) for i, t in data)
+    expected = Counter((doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in data)
+    assert Counter(row[:3] for row in placed) == expected
     assert_even(placed, 3, max(row.size for row in placed))
 
 

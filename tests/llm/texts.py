@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tests.samples import frame
 
-SYLLABLES = ["ka", "ren", "to", "mil", "sa", "dor", "e", "lin", "pu", "vas", "ö", "the", "ni", "gor"]
+SYLLABLES = "ka ren to mil sa dor e lin pu vas ö the ni gor".split()
 FUNCTION_WORDS = ["the", "of", "and", "to", "in", "a", "is"]
 
 # Names that the operators use for results and for columns of their own.
-CLASHING_NAMES = ["score", "kept", "N_WORDS", "quality", "digest", "row_key", "node", "size", "rank"]
-CLASHING_NAMES += ["secrets", "known", "carried_0", "carried_1", "ids", "count", "first", "a.b`c"]
+CLASHING_NAMES = "score kept N_WORDS quality digest row_key node size rank".split()
+CLASHING_NAMES += "secrets known carried_0 carried_1 ids count first a.b`c".split()
 
 Rows = list[tuple[int | None, str | None]]
 

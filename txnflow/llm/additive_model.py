@@ -67,10 +67,12 @@ class AdditiveModel:
 
         coarse = [_bin_edges(column, how.pair_bins) for column in rows.T]
         errors = _errors(labels, log_odds)
-        pairs = sorted(
-            (Term.blank(pair, coarse) for pair in combinations(features, 2)),
-            key=lambda term: -_quadrants(*_histograms(term, term.cells(rows), errors), how.ridge)[0],
-        )[: how.pairs]
+
+        def gain(term: Term) -> float:
+            return _quadrants(*_histograms(term, term.cells(rows), errors), how.ridge)[0]
+
+        pairs = [Term.blank(pair, coarse) for pair in combinations(features, 2)]
+        pairs = sorted(pairs, key=gain, reverse=True)[: how.pairs]
         _boost(pairs, rows, labels, log_odds, how)
         return cls(intercept, (*singles, *pairs))
 
@@ -129,7 +131,9 @@ def _tree(residual: np.ndarray, curvature: np.ndarray, ridge: float, depth: int)
     return np.concatenate([_tree(residual[s], curvature[s], ridge, depth - 1) for s in sides])
 
 
-def _quadrants(residual: np.ndarray, curvature: np.ndarray, ridge: float) -> tuple[float, np.ndarray]:
+def _quadrants(
+    residual: np.ndarray, curvature: np.ndarray, ridge: float
+) -> tuple[float, np.ndarray]:
     """The gain and the table of the best tree that cuts each of two features once."""
     # Indexed by the side and the cut of the first feature, then by those of the second.
     sums, weights = (

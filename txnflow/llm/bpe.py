@@ -128,7 +128,8 @@ class Tokenizer:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
 
-        spelled, to_latin = [b""] * size, str.maketrans(letters, bytes(range(256)).decode("latin-1"))
+        spelled = [b""] * size
+        to_latin = {ord(letter): byte for byte, letter in enumerate(letters)}
         for token, number in ids.items():
             if suffix and token.endswith(suffix):
                 token = token.removesuffix(suffix) + letters[ord(" ")]

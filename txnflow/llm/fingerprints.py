@@ -108,7 +108,8 @@ def _change(peeled: np.ndarray, old_sizes: np.ndarray) -> dict:
         chosen = peeled[peeled["sign"] == sign]
         digests = chosen["digest"].astype(np.int64)
         order = np.lexsort((digests, chosen["table"]))
-        return Ragged.of_lengths(digests[order], np.bincount(chosen["table"], minlength=len(old_sizes)))
+        counts = np.bincount(chosen["table"], minlength=len(old_sizes))
+        return Ragged.of_lengths(digests[order], counts)
 
     removed, added = listed(-1), listed(1)
     both, either = old_sizes - removed.lengths, old_sizes + added.lengths

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import constant
+from txnflow.functions.expressions import constant
 from txnflow.operators.joins import as_lookup
 from txnflow.session import new_folder, write_table
 

@@ -16,13 +16,14 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import constant, count_up, let, total
+from txnflow.functions.expressions import constant, let
+from txnflow.llm.arrays import count_up, total
 from txnflow.llm.corpus import read_documents, whole_text
 from txnflow.llm.license_templates import FAMILY_PHRASES, TEMPLATES, Template
 
@@ -35,7 +36,8 @@ MIN_SCORE = 0.6
 SLACK = 2
 
 _LOWER_CASE = string.ascii_uppercase, string.ascii_lowercase
-_NOTICE = "struct<label: string, words: array<string>, shares: array<double>, phrases: array<string>>"
+_NOTICE = "label string, words array<string>, shares array<double>, phrases array<string>"
+_POSTING = "template int, position int"
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,8 @@ class LicenseIndex:
 
     def matches(self, words: Column, places: Column) -> Column:
         """The (`label`, `score`) of the notices that the words at `places` lead to."""
-        postings = constant(self.postings, "map<string, array<struct<template: int, position: int>>>")
-        notices, count = constant(self.notices, f"array<{_NOTICE}>"), len(self.notices)
+        postings = constant(self.postings, f"map<string, array<struct<{_POSTING}>>>")
+        notices, count = constant(self.notices, f"array<struct<{_NOTICE}>>"), len(self.notices)
 
         # One number for the beginning and the template, as only plain values are hashed.
         def beginnings(place: Column) -> Column:
@@ -146,7 +148,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 
-def _verifier(words: Column, notice: Column):
+def _verifier(words: Column, notice: Column) -> Callable[[Column], Column]:
     def verified(start: Column) -> Column:
         def around(first: Column, count: Column | int) -> Column:
             begin = F.greatest(first - SLACK, F.lit(0))
@@ -167,8 +169,10 @@ def _phrases_at(words: Column, places: Column, phrases: list[dict]) -> Column:
     known = constant(phrases, "array<struct<label: string, words: array<string>>>")
 
     def standing_at(place: Column) -> Column:
-        found = F.filter(known, lambda p: F.slice(words, place + 1, F.size(p["words"])) == p["words"])
-        return F.transform(found, lambda p: F.struct(place.alias("start"), p["label"].alias("label")))
+        def stands(phrase: Column) -> Column:
+            return F.slice(words, place + 1, F.size(phrase["words"])) == phrase["words"]
+
+        return F.transform(F.filter(known, stands), lambda found: found.withField("start", place))
 
     return F.flatten(F.transform(places, standing_at))
 

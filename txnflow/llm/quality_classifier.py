@@ -25,7 +25,7 @@ FOLDS = 5
 
 
 def held_out() -> Column:
-    """Marks a fixed fifth of the ids, kept from training to test on. A null id is not among them."""
+    """Marks the fixed fifth of the ids that is kept from training. A null id is not in it."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     return fold.eqNullSafe(0)
 
@@ -87,5 +87,6 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score and verdict, from a model that has seen no `held_out` label."""
     docs = read_documents(spark, data_dir)
     model = train_quality_model(docs, read_labels(spark, data_dir).where(~held_out()))
-    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
+    score = quality_score(model).alias("score")
+    scored = docs.select("doc_id", held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))

@@ -12,7 +12,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import constant, count_up, let, total
+from txnflow.functions.expressions import constant, let
+from txnflow.llm.arrays import count_up, total
 
 # The alphabets in which keys are written, smallest first.
 ENCODINGS = {
@@ -79,7 +80,9 @@ def _battery(digits: Column, base: Column) -> Column:
         count_up(F.lit(POOLED_CELLS)),
         lambda i: (F.ceil((i + 1) * base / POOLED_CELLS) - F.ceil(i * base / POOLED_CELLS)) / base,
     )
-    products = F.transform(count_up(n - 1), lambda i: (digits[i] - middle) * (digits[i + 1] - middle))
+    products = F.transform(
+        count_up(n - 1), lambda i: (digits[i] - middle) * (digits[i + 1] - middle)
+    )
     # Every alphabet is of even size, so a run above or below its middle ends with chance 1/2.
     run_ends = F.size(F.filter(products, lambda product: product < 0))
     return F.array(

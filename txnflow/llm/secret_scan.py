@@ -15,14 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import constant, let
+from txnflow.functions.expressions import constant, let
 from txnflow.llm.corpus import carried, carried_name, read_documents, restored, whole_text
 from txnflow.llm.randomness import encoding_of, text_p_value
 from txnflow.llm.spans import find_all, masked
 from txnflow.session import new_folder, write_table
 
 # The known forms: a value assigned to a telling name, a cloud access key id, and a long digest.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+TELLING_NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = f"""(?i)({TELLING_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"

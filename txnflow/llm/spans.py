@@ -7,7 +7,8 @@ import operator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import count_up, let, running
+from txnflow.functions.expressions import let
+from txnflow.llm.arrays import count_up, running
 
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 

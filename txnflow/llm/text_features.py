@@ -53,7 +53,7 @@ def _features(texts: pa.Array) -> np.ndarray:
 
     return np.column_stack(
         [
-            *(_share(byte_counts[:, list(kind)].sum(1), data.lengths) for kind in BYTE_KINDS.values()),
+            *(_share(byte_counts[:, [*kind]].sum(1), data.lengths) for kind in BYTE_KINDS.values()),
             np.log1p(words.lengths),
             _share(data.lengths, words.lengths),
             _share(words.lengths, lines.lengths),

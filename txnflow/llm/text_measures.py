@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnflow.llm.arrays import count_up, let, total
+from txnflow.functions.expressions import let
+from txnflow.llm.arrays import count_up, total
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"

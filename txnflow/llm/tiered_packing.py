@@ -69,8 +69,8 @@ def checked_pieces(
 ) -> DataFrame:
     """`pack_in_tiers` with the usual tiers, and `ids_crc32` by which a loader can check the ids."""
     pieces = pack_in_tiers(docs, Tokenizer.load(tokenizer_file), end_id)
-    columns = [F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns]
-    return pieces.select(*columns, "ids")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,19 +131,18 @@ def _pack_pool(pool: Pool, row_tokens: int, pad_id: int, id_type: str) -> dict:
     pieces = pool.pieces(row_tokens)
     pieces = pieces.take(np.argsort(-pieces.length, kind="stable"))
     rows = np.array(best_fit(pieces.length.tolist(), row_tokens))
-    pieces = pieces.take(np.argsort(rows, kind="stable"))
+    pieces, rows = pieces.take(np.argsort(rows, kind="stable")), np.sort(rows)
 
     segments = np.bincount(rows)
-    first_pieces, ends = offsets_of(segments), offsets_of(pieces.length)
-    row_starts = ends[first_pieces]
-    bounds = ends[ranges(first_pieces[:-1], segments + 1)] - np.repeat(row_starts[:-1], segments + 1)
+    first_pieces, edges = offsets_of(segments), offsets_of(pieces.length)
+    row_starts = edges[first_pieces]
+    bounds = edges[ranges(first_pieces[:-1], segments + 1)] - row_starts[:-1].repeat(segments + 1)
 
     ids = np.full((len(segments), row_tokens), pad_id, id_type)
     ramp = np.arange(row_tokens, dtype=_unsigned(row_tokens))
     positions = np.zeros(ids.shape, ramp.dtype)
-    rows.sort()
-    offsets = ends[:-1] - row_starts[rows]
-    for row, offset, doc, start, length in zip(rows, offsets, pieces.doc, pieces.start, pieces.length):
+    placed = zip(rows, edges[:-1] - row_starts[rows], pieces.doc, pieces.start, pieces.length)
+    for row, offset, doc, start, length in placed:
         ids[row, offset : offset + length] = pool.ids[doc][start : start + length]
         positions[row, offset : offset + length] = ramp[:length]
 

@@ -90,7 +90,8 @@ def _pooled(
     for batch in batches:
         ids = encoder.encode(batch.column(1))
         doc_ids.append(batch.column(0))
-        parts.append(Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1))
+        ended = np.insert(ids.values, ids.offsets[1:], end_id)
+        parts.append(Ragged.of_lengths(ended, ids.lengths + 1))
         tokens += len(parts[-1].values)
         if tokens >= pool_tokens:
             pool = pa.concat_arrays(doc_ids), stacked(parts)

@@ -52,7 +52,8 @@ class WordSplitter:
     def for_settings(cls, settings: dict) -> WordSplitter:
         """The splitter that a `tokenizer.json` describes. Other kinds than the two are refused."""
         added = settings["added_tokens"]
-        if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized")):
+        flags = "single_word", "lstrip", "rstrip", "normalized"
+        if any(token[flag] for token in added for flag in flags):
             raise ValueError("added tokens must be matched literally")
         specials = tuple(sorted((token["content"] for token in added), key=len, reverse=True))
 
@@ -80,7 +81,7 @@ class WordSplitter:
         points = written if self.lower_case is None else self.lower_case.take(written)
         classes = self.classes.take(points)
 
-        starts = self._word_starts(points, classes, edges)
+        starts = self._starts(points, classes, edges)
         for part in np.flatnonzero(is_special):
             token = slice(edges[part], edges[part + 1])
             starts[token.start + 1 : token.stop] = False
@@ -107,7 +108,7 @@ class WordSplitter:
             [i % 2 == 1 for parts in split for i in range(len(parts))],
         )
 
-    def _word_starts(self, points: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    def _starts(self, points: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Mark each position at which a word begins, and the end. No word crosses an edge."""
         is_edge = np.zeros(len(points) + 1, bool)
         is_edge[edges] = True
@@ -115,7 +116,7 @@ class WordSplitter:
         starts[1:-1] |= classes[1:] != classes[:-1]
 
         if self.lower_case is None:
-            # The last of a run of white space stands apart. If it is a blank, it leads the next word.
+            # The last of a run of white space stands apart or, if a blank, leads the next word.
             last_space = (classes[:-1] == SPACE) & (classes[1:] != SPACE) & ~is_edge[1:-1]
             starts[:-2] |= last_space
             starts[1:-1] &= ~(last_space & (points[:-1] == ord(" ")))
