@@ -1,6 +1,7 @@
 """Reading CSV folders, checked against Python's csv module. Broken files are made up."""
 
 import csv
+import io
 import random
 
 import pytest
@@ -61,12 +62,38 @@ def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path, se
     assert records(read_folder(spark, str(tmp_path))) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 20, 4 << 20, 64 << 20])
+def test_a_field_may_cover_many_splits(spark, tmp_path, setting, split_bytes):
+    long = ("x" * 999 + "\n") * 9000
+    setting("spark.sql.files.minPartitionNum", 1)
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    files = scanned(spark, tmp_path, f=f'A,B b\n1,2\n3,"{long}"\n4,5\n')
+    assert records(files) == [("f", 1, "1", "2"), ("f", 2, "3", long), ("f", 3, "4", "5")]
+    assert files.audit(list(COLUMNS)).drop("file").collect() == [("ok", "", 0, 3, 0, 0)]
+
+
+@pytest.mark.parametrize("split_bytes", [23, 1 << 20])
+def test_stray_quotes_are_read_as_pythons_reader_does(spark, tmp_path, setting, split_bytes):
+    chance = random.Random(2)
+    bodies = ['1,disk 5"\n2,x\n', '1,disk 5"\n2,x\n3,y\n4,disk 3"\n5,z\n', '"a"b"c,"d"" \n" e\n']
+    # Whichever state the random text ends in, the last line closes it.
+    noise = ("".join(chance.choices('xx,"""\n', k=70)) + '\nend"\n' for _ in range(12))
+    contents = {f"{n:02}": f'A,B b,"C\n"\n{body}' for n, body in enumerate([*bodies, *noise])}
+    expected = [
+        (name, number, row["A"], row["B b"])
+        for name, content in contents.items()
+        for number, row in enumerate(csv.DictReader(io.StringIO(content)), 1)
+    ]
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert records(scanned(spark, tmp_path, **contents)) == expected
+
+
 def test_the_audit_covers_every_file(spark, tmp_path):
     files = scanned(
         spark,
         tmp_path,
         blank="\n\r\n",
-        broken='A,B b\n"never closed,2\n',
+        broken='A,B b\n1,2\n"never closed,2\n',
         headed="B b,A\n",
         misspelt="a,B b,C\n1,2,3\n",
         ragged='A,B b\n1\n1,2,3\n"x\ny",2\n',
@@ -78,7 +105,7 @@ def test_the_audit_covers_every_file(spark, tmp_path):
     }
     assert audit == {
         "blank": ("empty", "A,B b", 0, 0, 0, 0),
-        "broken": ("broken_quotes", "A,B b", 0, 0, 0, 0),
+        "broken": ("broken_quotes", "", 0, 1, 0, 0),
         "headed": ("ok", "", 0, 0, 0, 0),
         "misspelt": ("missing_headers", "A", 2, 1, 0, 0),
         "ragged": ("ok", "", 0, 3, 1, 1),

@@ -2,53 +2,45 @@
 
 `spark.read.csv` cannot serve here: it applies the first file's header to all files, reads empty
 and absent fields alike as null, and gives a whole file to one task as soon as fields may hold
-line breaks. So the files are read as lines, which Spark splits freely, and the number of quotes
-before a line tells whether it starts a record or continues one.
+line breaks. So the files are read as lines, which Spark splits freely. A first pass keeps one row
+per split, which tells how its lines form records, and the records are then read from the files
+again. Nothing is copied, and only records of several lines are shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators.joins import as_lookup
-from txnflow.session import configure, defaults_for_now, materialize, materialize_with
-
-# One field with its comma: quoted, with quotes inside doubled, or plain.
-FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
-# A quote at the edge of a field or next to another. Others, as in `a 5" disk`, are plain text.
-SYNTAX_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
-# A quoted field that swallows a whole split of this length is taken for a missing quote.
-MAX_RECORD_BYTES = 2 << 20
+from txnflow.operators.joins import as_lookup, measured_lookup
+from txnflow.session import configure, defaults_for_now, pinned
+from txnflow.sources.csv_lines import fields_of, summarize_splits, with_places
+from txnflow.sources.files import listed_files
 
 FILE_ORDER = ["file", "record_no"]
 # Spark counts every file as 4 MB more than it is. A folder of small files then makes hundreds
 # of idle tasks, and splits so long that a large file among them is left to a single one.
 READ_DEFAULTS = {"spark.sql.files.openCostInBytes": "64k"}
 
-_LINE_COUNTS = "line_no bigint, flipped boolean, starts_if_plain bigint, starts_if_quoted bigint"
-
 
 def read_folder(spark: SparkSession, path: str) -> CsvFiles:
-    """Scan a CSV file, or all files in and below a folder. A missing path is an error."""
+    """Scan a CSV file, or all files in and below a folder. A missing path is an error.
+
+    The files must not change while the result is in use.
+    """
     text = configure(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
     with defaults_for_now(spark, READ_DEFAULTS):
         scanned = scan(_with_origin(text))
-    listed = text.inputFiles()
-    if len(listed) == scanned.file_count:
+    paths, count = listed_files(text)
+    if count == scanned.file_count:
         return scanned
     # Files of no bytes have no lines, so only the listing knows of them.
-    paths = spark.createDataFrame(pa.table({"file": listed}))
     paths = paths.select(_uniform(F.col("file")).alias("file"))
     files = paths.join(scanned.files, "file", "left").fillna({"broken": False})
-    return replace(scanned, files=files, file_count=len(listed))
+    return replace(scanned, files=files, file_count=count)
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,8 +57,8 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = N
 class CsvFiles:
     """Scanned CSV files.
 
-    `files` has `file`, `header` (null if there is none) and `broken` (its quotes don't pair up).
-    `records` has `file`, `record_no` (from 1) and `fields`, for all files that are not broken.
+    `files` has `file`, `header` (null if there is none) and `broken` (it ends inside quotes).
+    `records` has `file`, `record_no` (from 1) and `fields`, for every record that is complete.
     """
 
     files: DataFrame
@@ -134,35 +126,40 @@ class CsvFiles:
 
 def scan(lines: DataFrame) -> CsvFiles:
     """Put the lines of whole files, as Spark reads them, together into numbered records."""
-    lines, seen = materialize_with(
-        _counted_within_splits(lines), files=F.expr("count_if(split = 0 AND line_no = 1)")
+    lines = with_places(pinned(lines))
+    splits = measured_lookup(
+        summarize_splits(lines),
+        files=F.expr("count_if(split = 0)"),
+        joined_lines=F.sum("joined_lines"),
+        long_headers=F.expr("count_if(first_line IS NULL AND file_records > 0)"),
     )
-    splits = as_lookup(_counted_across_splits(lines))
     numbered = (
-        lines.join(splits, ["file", "split"])
-        .selectExpr(
-            "*",
-            "flipped <> opens_quoted AS continues",
-            "records_before + if(opens_quoted, starts_if_quoted, starts_if_plain) - 1 AS record_no",
-        )
-        .where("NOT broken AND (continues OR NOT blank)")
+        lines.join(splits.table, ["file", "split"])
+        .selectExpr("*", "if(opens_quoted, quoted, plain) AS place")
+        .selectExpr("*", "records_before + place.records - 1 AS record_no")
+        .where("(place.continues OR NOT blank) AND NOT (unclosed AND record_no = file_records - 1)")
     )
-
-    # Only headers and the few records of several lines are shuffled.
-    simple = F.expr("NOT continues AND NOT flips AND record_no > 0")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    gathered = materialize(
-        numbered.where(~simple)
-        .groupBy(*FILE_ORDER)
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    is_piece = F.expr("place.continues OR place.goes_on")
+    records = numbered.where(~is_piece).select(*FILE_ORDER, "line")
+    files = splits.table.where("split = 0").selectExpr("file", "unclosed", "first_line AS line")
+
+    if splits.totals["joined_lines"]:
+        pieces = F.sort_array(F.collect_list(F.struct("split", "place.line_no", "line")))
+        joined = numbered.where(is_piece).groupBy(*FILE_ORDER)
+        joined = joined.agg(F.array_join(pieces["line"], "\n").alias("line"))
+        records = records.union(joined)
+        if splits.totals["long_headers"]:
+            headers = as_lookup(joined.where("record_no = 0").selectExpr("file", "line AS long"))
+            files = files.join(headers, "file", "left")
+            files = files.withColumn("line", F.coalesce("line", "long"))
+
+    fields = fields_of(F.col("line"))
+    return CsvFiles(
+        files.select("file", F.col("unclosed").alias("broken"), fields.alias("header")),
+        records.where("record_no > 0").select(*FILE_ORDER, fields.alias("fields")),
+        splits.totals["files"],
     )
 
-    headers = _split_fields(gathered.where("record_no = 0")).selectExpr("file", "fields AS header")
-    files = splits.where("split = 0").select("file", "broken").join(headers, "file", "left")
-    records = numbered.where(simple).select(*FILE_ORDER, "line")
-    records = records.union(gathered.where("record_no > 0"))
-    return CsvFiles(files, _split_fields(records), seen["files"])
-
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
@@ -174,78 +171,3 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def _uniform(uri: Column) -> Column:
     return F.replace(uri, F.lit(":///"), F.lit(":/"))
-
-
-def _counted_within_splits(lines: DataFrame) -> DataFrame:
-    """Count the records begun so far in each split, for both states in which it may open.
-
-    A line with an odd number of quotes `flips` the state between plain and quoted, and a line is
-    `flipped` if it begins in the other state than its split.
-    """
-    flips = F.col("line").contains('"') & (F.regexp_count("line", F.lit(SYNTAX_QUOTE)) % 2 == 1)
-    marked = lines.withColumns({"blank": F.col("line").isin("", "\r"), "flips": flips})
-    # A task reads a split's lines in order. A window would shuffle and sort them all the same.
-    return marked.mapInArrow(_count_lines, f"{marked.schema.toDDL()}, {_LINE_COUNTS}")
-
-
-def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last_split, reached = None, Counter()
-
-    def so_far(name: str, counted: np.ndarray, opens_split: np.ndarray) -> np.ndarray:
-        totals = np.cumsum(counted) + reached[name]
-        totals -= np.maximum.accumulate(np.where(opens_split, totals - counted, 0))
-        reached[name] = totals[-1]
-        return totals
-
-    for batch in batches:
-        file, split = batch["file"], batch["split"]
-        changes = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(split[1:], split[:-1]))
-        opens = np.append((file[0].as_py(), split[0].as_py()) != last_split, changes)
-        last_split = file[-1].as_py(), split[-1].as_py()
-
-        flips, filled = np.asarray(batch["flips"]), ~np.asarray(batch["blank"])
-        flipped = (so_far("flips", flips, opens) - flips) % 2 == 1
-        yield (
-            batch.append_column("line_no", so_far("lines", np.ones_like(flips), opens))
-            .append_column("flipped", flipped)
-            .append_column("starts_if_plain", so_far("plain", filled & ~flipped, opens))
-            .append_column("starts_if_quoted", so_far("quoted", filled & flipped, opens))
-        )
-
-
-def _counted_across_splits(lines: DataFrame) -> DataFrame:
-    """For each split: whether it opens inside quotes and how many records began before it."""
-    window = "(PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        lines.groupBy("file", "split")
-        .agg(
-            F.count_if("flips").alias("flips"),
-            F.max("starts_if_plain").alias("starts_if_plain"),
-            F.max("starts_if_quoted").alias("starts_if_quoted"),
-            F.sum(F.octet_length("line")).alias("bytes"),
-        )
-        .selectExpr("*", f"coalesce(sum(flips) OVER {window}, 0) % 2 = 1 AS opens_quoted")
-        .selectExpr("*", "if(opens_quoted, starts_if_quoted, starts_if_plain) AS starts")
-        .selectExpr("*", f"opens_quoted AND starts = 0 AND bytes > {MAX_RECORD_BYTES} AS runaway")
-        .selectExpr(
-            "file",
-            "split",
-            "opens_quoted",
-            f"coalesce(sum(starts) OVER {window}, 0) AS records_before",
-            "sum(flips) OVER (PARTITION BY file) % 2 = 1"
-            " OR bool_or(runaway) OVER (PARTITION BY file) AS broken",
-        )
-    )
-
-
-def _split_fields(records: DataFrame) -> DataFrame:
-    def unquoted(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        quoted = field.startswith('"') & field.endswith('"')
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
-    fields = F.when(line.contains('"'), F.transform(tokens, unquoted)).otherwise(F.split(line, ","))
-    return records.withColumn("line", without_return).select(*FILE_ORDER, fields.alias("fields"))

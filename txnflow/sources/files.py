@@ -6,8 +6,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrameWriter, SparkSession
-
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Parquet options for tables whose rows hold whole request bodies. A reader unpacks up to a row
 # group at a time, which at the usual size would come to a gigabyte of such rows.
@@ -61,12 +60,6 @@ class Folder:
         summary = self._fs.getContentSummary(self._at(name))
         return summary.getFileCount(), summary.getLength()
 
-    def modified_ms(self, name: str) -> int:
-        return self._fs.getFileStatus(self._at(name)).getModificationTime()
-
-    def set_modified_ms(self, name: str, epoch_ms: int) -> None:
-        self._fs.setTimes(self._at(name), epoch_ms, -1)
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -106,6 +99,15 @@ class Folder:
         return True
 
 
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The `file` names that Spark has listed for a scan, empty files too, and their number."""
+    spark, names = scan.sparkSession, scan._jdf.inputFiles()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(names)
+    table = spark._jsparkSession.createDataset(sequence, strings)
+    return DataFrame(table.toDF(), spark).toDF("file"), len(names)
+
+
 def _attempt_beside(name: str) -> str:
     parent, slash, _ = name.rpartition("/")
     return f"{parent}{slash}_attempt-{uuid.uuid4().hex}"
