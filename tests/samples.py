@@ -7,6 +7,7 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,14 @@ def publish(topic: FolderTopic, *values: bytes | None) -> None:
     topic.append(frame(topic.spark, "msg_value binary", zip(values)).coalesce(1))
 
 
+def expire(topic: FolderTopic, count: int) -> None:
+    """Remove the files of the first `count` messages, as retention would."""
+    stored = topic.spark.read.parquet(f"{topic.path}/segments", recursiveFileLookup=True)
+    files = stored.where(f"msg_serial < {count}").select("_metadata.file_path").distinct()
+    for (uri,) in files.collect():
+        Path(urlsplit(uri).path).unlink()
+
+
 def numbered(first: int, stop: int) -> list[bytes]:
     """Sound messages with the ids T<first> up to, but without, T<stop>."""
     return [value(transactionid=f"T{number}") for number in range(first, stop)]

@@ -2,7 +2,6 @@
 
 import json
 from collections import defaultdict
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tests.compare import column, rows_of
-from tests.samples import NOON, messages, publish
+from tests.samples import NOON, expire, messages, publish, store
+from txnflow.plans.republish import backfill
+from txnflow.sources.files import Folder
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.topics import KafkaTopic
 from txnflow.streaming.jobs import to_files
@@ -52,20 +53,52 @@ def test_a_key_stays_in_one_partition_and_in_order(spark, tmp_path):
         assert numbers == sorted(numbers)
 
 
+@pytest.mark.parametrize("failing", ["commits/", "tokens/", "_spark_metadata/"])
 def test_repeating_a_token_finishes_an_interrupted_append_and_adds_no_more(
-    spark, tmp_path, monkeypatch
+    spark, tmp_path, monkeypatch, failing
 ):
-    topic = FolderTopic(spark, str(tmp_path), segment_rows=5)
-    release = topic.release
-    with monkeypatch.context() as patch:
-        patch.setattr(topic, "release", lambda staged: release(staged[:2]))
+    topic, rename = FolderTopic(spark, str(tmp_path), segment_rows=5), Folder.rename
+
+    def rename_or_fail(folder, source, target):
+        if failing in target:
+            raise OSError("cut short")
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut short"):
+        patch.setattr(Folder, "rename", rename_or_fail)
         topic.append(counting(spark, 40), ["id"], token="same")
-    assert 0 < topic.read().count() < 40
+    assert topic.read().count() == 0
     for _ in range(2):
         topic.append(counting(spark, 40), ["id"], token="same")
     assert list(map(int, column(topic.read(), "msg_value", "msg_offset"))) == list(range(40))
 
 
+def test_the_file_operations_of_an_append_do_not_grow_with_it(spark, tmp_path, monkeypatch):
+    touched, locate = [], Folder._at
+    monkeypatch.setattr(Folder, "_at", lambda *where: touched.append(where) or locate(*where))
+    operations = []
+    for segments in (10, 2000):
+        topic = FolderTopic(spark, str(tmp_path / str(segments)), segment_rows=1)
+        touched.clear()
+        topic.append(counting(spark, segments).repartition(8))
+        assert topic.backlog(1, 0) == segments - 1
+        operations.append(len(touched))
+        assert len(list(tmp_path.glob(f"{segments}/segments/*/*.parquet"))) == segments
+    assert operations[0] == operations[1] < 40
+
+
+def test_a_stream_follows_many_appends_of_which_the_first_have_expired(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    job = to_files(topic.read_stream(), str(tmp_path / "job"))
+    for number in range(21):
+        publish(FolderTopic(spark, topic.path), b"%d" % number)
+        if number == 4:
+            job.run()
+            expire(topic, 3)
+    assert column(topic.read(), "msg_offset") == list(range(3, 21))
+    assert column(job.drain(), "msg_offset") == list(range(21))
+
+
 def test_a_failed_append_raises_and_publishes_nothing(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     with pytest.raises(PySparkException):
@@ -76,7 +109,7 @@ def test_a_failed_append_raises_and_publishes_nothing(spark, tmp_path):
 def test_offsets_are_not_used_again_after_retention(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     publish(topic, b"a", b"b")
-    Path(topic.folder / topic.segments()[0].file).unlink()
+    expire(topic, 1)
     publish(topic, b"c")
     assert column(topic.read(), "msg_offset") == [2]
 
@@ -146,6 +179,15 @@ def test_kafka_chooses_the_partition_unless_keyless_messages_need_order(
         assert all(lane == sorted(lane) and lane[0][0] == lane[-1][0] for lane in lanes.values())
 
 
+def test_a_backfill_to_kafka_uses_all_its_partitions(spark, monkeypatch):
+    rows, written = store(spark, *({"transactionid": f"T{n}"} for n in range(200))), []
+    monkeypatch.setattr(KafkaTopic, "_write", lambda topic, outgoing: written.append(outgoing))
+    backfill(rows, KafkaTopic(spark, "broker.invalid:9092", partitions=8))
+    lanes = set(written[0].select("partition", F.spark_partition_id().alias("task")).collect())
+    assert sorted(lane.partition for lane in lanes) == list(range(8))
+    assert len({lane.task for lane in lanes}) > 1
+
+
 def test_the_kafka_backlog_counts_from_the_running_batch_to_the_latest_offsets(spark, tmp_path):
     folder = FolderTopic(spark, str(tmp_path))
     publish(folder, b"a")
@@ -160,5 +202,5 @@ def test_the_kafka_backlog_counts_from_the_running_batch_to_the_latest_offsets(s
     }
     query = SimpleNamespace(lastProgress=StreamingQueryProgress.fromJson(report))
     session = SimpleNamespace(streams=SimpleNamespace(active=[query]))
-    assert KafkaTopic(session, "broker.invalid:9092", "pay").backlog({0: 39}) == 60 + 30
-    assert KafkaTopic(session, "broker.invalid:9092", "other").backlog({}) is None
+    assert KafkaTopic(session, "broker.invalid:9092", "pay").backlog(30, None) == 60 + 30
+    assert KafkaTopic(session, "broker.invalid:9092", "other").backlog(0, None) is None

@@ -53,10 +53,10 @@ def ingest_resume_unpublished(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, profiles = text_rows(spark, data_dir), recorded_profiles(spark, data_dir)
     topic = scratch_topic(spark)
     topic.restore(RetainedTopic(spark, data_dir).read())
-    retained_segments = len(topic.segments())
+    retained, set_aside = topic.published(), append_to(new_folder(spark, "rejects"))
     for _ in range(2):
-        publish_missing(rows, topic, profiles, ["row_id"])
-    return as_published(topic.read(from_sequence=retained_segments))
+        publish_missing(rows, topic, profiles, ["row_id"], set_aside)
+    return as_published(topic.read().where(F.col("msg_serial") >= retained))
 
 
 def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

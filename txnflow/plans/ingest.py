@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from txnflow.functions.text import non_empty
 from txnflow.operators.bookmarks import Bookmarks
 from txnflow.operators.budget import judge_within_budget
-from txnflow.operators.codec import decode, encode
-from txnflow.operators.joins import as_lookup
+from txnflow.operators.codec import decode, message_value
 from txnflow.operators.profiles import Profiles
 from txnflow.operators.validation import accepted, judge, publishable, rejected
 from txnflow.operators.versions import latest_per_key
 from txnflow.record import EXPORT_FIELDS, pick
-from txnflow.session import materialize_counted, materialize_with
+from txnflow.session import materialize, materialize_counted, materialize_with
 from txnflow.sources.csv_files import FILE_ORDER, read_folder
 from txnflow.sources.topics import Topic
 
@@ -26,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 class UnusableExport(ValueError):
-    """An input file is empty, lacks a required header or has quotes that don't pair up."""
+    """An input file is empty, lacks a required header or ends inside quotes."""
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,8 @@ def publish(
     # Both outputs must see the same lookups, and the service is asked only once.
     judged, seen = materialize_with(judged, read=F.count("*"), published=F.count_if(publishable()))
     set_aside(rejected(judged))
-    topic.append(encode(accepted(judged)), order, token)
+    records = accepted(judged)
+    topic.append(records, order, token, message_value(records))
     counts = IngestCounts(**seen, set_aside=seen["read"] - seen["published"])
     log.info("read %d, published %d, set aside %d", counts.read, counts.published, counts.set_aside)
     return counts
@@ -106,19 +106,25 @@ def append_to(path: str) -> Callable[[DataFrame], None]:
     return lambda rows: rows.write.mode("append").parquet(path)
 
 
-def publish_missing(rows: DataFrame, topic: Topic, profiles: Profiles, order: Sequence[str]) -> int:
+def publish_missing(
+    rows: DataFrame,
+    topic: Topic,
+    profiles: Profiles,
+    order: Sequence[str],
+    set_aside: Callable[[DataFrame], object],
+) -> int:
     """Finish an interrupted ingest: publish only transactions that the topic doesn't carry yet.
 
-    Of several publishable rows with one id, the last by `order` is taken. Rows without an id
-    cannot be recognised again and are left out. Return the number of messages.
+    Of several publishable rows with one id, the last by `order` is taken, and the rejected rows
+    go to `set_aside`. Rows without an id cannot be recognised again and are left out. Return the
+    number of messages.
     """
     carried = decode(topic.read(), pick("transactionid")).select("transactionid").distinct()
-    identified = rows.where(non_empty("transactionid"))
-    missing = identified.join(as_lookup(carried), "transactionid", "anti")
-    due, count = materialize_counted(
-        latest_per_key(accepted(judge(missing, profiles)), ["transactionid"], order)
-    )
+    missing = rows.where(non_empty("transactionid")).join(carried, "transactionid", "anti")
+    judged = materialize(judge(missing, profiles))
+    set_aside(rejected(judged))
+    due, count = materialize_counted(latest_per_key(accepted(judged), ["transactionid"], order))
     if count:
-        topic.append(encode(due))
+        topic.append(due, value=message_value(due))
     log.info("published %d missing transactions", count)
     return count

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import decode_utf8, encode_utf8
-from txnflow.operators.codec import POSITION, PUBLICATION, decode, encode
-from txnflow.operators.ordering import count_before, number_rows, scan_in_order
+from txnflow.operators.codec import POSITION, PUBLICATION, decode, message_value
+from txnflow.operators.ordering import count_before, scan_in_order
 from txnflow.record import names, pick
 from txnflow.session import materialize, new_folder
 from txnflow.sources.tables import read_table
 from txnflow.sources.topics import Topic
-from txnflow.streaming.jobs import to_files
+from txnflow.streaming.jobs import StreamJob, to_files
 from txnflow.streaming.replay import scratch_topic
 
 KEYED_PARTITIONS = 12
 BACKFILL_SEGMENT_ROWS = 1000
+BACKFILL_TRIGGERS = 4
 BACKFILL_SEGMENTS_PER_CORE = 512
 BACKFILL_SEGMENTS_PER_FILE = 128
 
@@ -59,24 +60,35 @@ def rekey_topic_by_account(
 
 
 def backfill(store: DataFrame, new_topic: Topic) -> None:
-    """Publish every stored row to one partition, from offset 0, by event time with undated last."""
-    order = [F.isnull("transactiondate").alias("undated"), "transactiondate", "arrival_id"]
-    messages = encode(store).select("transactiondate", "arrival_id", "msg_value")
-    numbered = number_rows(messages.withColumn("msg_partition", F.lit(0)), order, "msg_offset")
-    new_topic.restore(numbered)
+    """Publish every stored row, in each partition by event time with undated rows last."""
+    records = store.select("arrival_id", F.isnull("transactiondate").alias("undated"), *names())
+    order = ["undated", "transactiondate", "arrival_id"]
+    new_topic.append(records, order, value=message_value(records))
 
 
-def backfill_store_to_topic(
-    spark: SparkSession, data_dir: str, segments_per_trigger: int | None = None
-) -> DataFrame:
-    """What a consumer reads from a backfilled topic, taking a set number of segments at a time."""
+def paced_backfill_job(store: DataFrame, segments_per_trigger: int | None = None) -> StreamJob:
+    """Backfill a scratch topic, and consume it a set number of segments at a time.
+
+    By default that is about a quarter of them, but no more than keeps the cluster busy.
+    """
+    spark = store.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    pace = segments_per_trigger or BACKFILL_SEGMENTS_PER_CORE * cores
+    if segments_per_trigger is None:
+        share = math.ceil(store.count() / (BACKFILL_SEGMENT_ROWS * BACKFILL_TRIGGERS * cores))
+        segments_per_trigger = cores * min(max(share, 1), BACKFILL_SEGMENTS_PER_CORE)
     # Segments that are always taken together can share a file.
-    file_rows = BACKFILL_SEGMENT_ROWS * math.gcd(pace, BACKFILL_SEGMENTS_PER_FILE)
-    topic = scratch_topic(spark, segment_rows=file_rows)
-    backfill(read_table(spark, data_dir, "received_txns"), topic)
-    records = decode(topic.read_stream(pace * BACKFILL_SEGMENT_ROWS)).selectExpr(
+    per_file = min(max(segments_per_trigger // cores, 1), BACKFILL_SEGMENTS_PER_FILE)
+    topic = scratch_topic(spark, segment_rows=BACKFILL_SEGMENT_ROWS * per_file)
+    backfill(store, topic)
+    records = decode(topic.read_stream(segments_per_trigger * BACKFILL_SEGMENT_ROWS)).selectExpr(
         "msg_offset AS seq", f"msg_offset div {BACKFILL_SEGMENT_ROWS} AS segment_no", *names()
     )
-    return to_files(records, new_folder(spark, "backfill")).drain()
+    return to_files(records, new_folder(spark, "backfill"))
+
+
+def backfill_store_to_topic(
+    spark: SparkSession, data_dir: str, segments_per_trigger: int | None = None
+) -> DataFrame:
+    """What a consumer reads from a topic that was backfilled from the store."""
+    store = read_table(spark, data_dir, "received_txns")
+    return paced_backfill_job(store, segments_per_trigger).drain()

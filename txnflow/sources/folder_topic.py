@@ -2,69 +2,45 @@
 
 from __future__ import annotations
 
-import json
-import math
-import re
-import time
-import uuid
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.session import configure
-from txnflow.sources.files import Folder
+from txnflow.functions.expressions import constant
+from txnflow.session import configure, pinned
+from txnflow.sources.manifests import READ_OPTIONS, ManifestLog
 from txnflow.sources.topics import DEFAULT_TOPIC, partition_of
 
 SEGMENT_ROWS = 1000
 
-_CONTENT = ["msg_key", "msg_value", "msg_headers", "msg_timestamp"]
 _STORED = (
-    "msg_key binary, msg_value binary, msg_headers map<string, string>, "
-    "msg_timestamp timestamp, msg_offset bigint"
+    "msg_key binary, msg_value binary, msg_partition bigint, msg_offset bigint, "
+    "msg_timestamp timestamp, msg_headers map<string, string>, msg_serial bigint"
 )
 # Spark names the files of a write by task, then by their order within the task.
-_WRITTEN_FILE = re.compile(r"(?:msg_partition=(-?\d+)/)?part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$")
-
-
-class Segment(NamedTuple):
-    """One file of consecutive messages of a partition. Its name spells these five numbers."""
-
-    sequence: int
-    partition: int
-    first_offset: int
-    last_offset: int
-    messages: int
+_WRITTEN_FILE = r"^part-(\d+)-.*[-.]c(\d+)\."
 
-    @property
-    def file(self) -> str:
-        return "segments/{:012d}_{}_{}_{}_{}.parquet".format(*self)
 
+@dataclass
+class _Totals:
+    """What has been published, expired messages included. `ends` are the next free offsets."""
 
-class Staged(NamedTuple):
-    """A file that is written but not yet visible, and the segment that it will be."""
-
-    file: str
-    segment: Segment
-
-
-class _Written(NamedTuple):
-    file: str
-    partition: int | None
-    messages: int
-    first_offset: int | None
-    last_offset: int | None
+    messages: int = 0
+    largest_segment: int = 0
+    ends: dict[str, int] = field(default_factory=dict)
 
 
 class FolderTopic:
-    """A `Topic` whose messages lie in `<path>/segments`, at most `segment_rows` to a file.
+    """A `Topic` whose messages lie in Parquet files, at most `segment_rows` to a file.
 
-    Tasks write the files in parallel to a staging folder. Publishing then only renames them,
-    and a message's offset is the first offset in the file's name plus its row number. So
-    appending takes no shuffle unless order is asked for. Only one job may append at a time.
-    Retention is left to the file system: any segment may be removed, the oldest first.
+    Tasks number and write their own messages, from a count per task, and one manifest publishes
+    all files of an append. Messages also have `msg_serial`, their number on the whole topic, in
+    whose order streams take them. Only one job may append at a time. Retention is left to the file
+    system: files or folders of appends below `<path>/segments` may be removed, the oldest first.
     """
 
     def __init__(
@@ -78,150 +54,124 @@ class FolderTopic:
         if partitions < 1 or segment_rows < 1:
             raise ValueError("partitions and segment_rows must be at least 1")
         self.spark = configure(spark)
+        self.path = path
         self.name = name
         self.partitions = partitions
         self.segment_rows = segment_rows
-        self.folder = Folder(spark, path)
-        self.folder.make("segments")
+        self._log = ManifestLog(spark, path)
 
-    def segments(self) -> list[Segment]:
-        """The retained segments, in the order in which they were published."""
-        stems = (name.removesuffix(".parquet") for name in self.folder.names("segments"))
-        return [Segment(*map(int, stem.split("_"))) for stem in stems if stem[0].isdigit()]
+    def published(self) -> int:
+        """The number of messages so far, expired ones included."""
+        return self._totals().messages
 
-    def read(self, from_sequence: int = 0) -> DataFrame:
-        """The retained messages, optionally only from one segment on."""
-        stored = self.spark.read.schema(_STORED).parquet(self.folder / "segments")
-        return self._with_envelope(stored.where(f"_metadata.file_name >= '{from_sequence:012d}'"))
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(_STORED).options(**READ_OPTIONS)
+        return self._with_envelope(reader.parquet(self._log.data_path))
 
     def read_stream(self, max_messages: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(_STORED).option("ignoreMissingFiles", True)
+        reader = self.spark.readStream.schema(_STORED).options(**READ_OPTIONS)
         if max_messages is not None:
-            largest = max([self.segment_rows, *(segment.messages for segment in self.segments())])
+            largest = max(self.segment_rows, self._totals().largest_segment)
             if max_messages < largest:
                 raise ValueError(f"segments of {largest} messages exceed the cap of {max_messages}")
             reader = reader.option("maxFilesPerTrigger", max_messages // largest)
-        return self._with_envelope(reader.parquet(self.folder / "segments"))
+        return self._with_envelope(reader.parquet(self._log.data_path))
 
     def append(
-        self, messages: DataFrame, order: Sequence[str] = (), token: str | None = None
+        self,
+        messages: DataFrame,
+        order: Sequence[str] = (),
+        token: str | None = None,
+        value: Column | None = None,
     ) -> None:
-        """Publish after the existing offsets. Keyless segments go to the partitions in turn.
+        """Publish after the existing offsets. Keyless messages go to the partitions in turn.
 
-        Repeating a `token` finishes an append that was cut short and otherwise does nothing.
+        Only keys or an order take a shuffle. Repeating a `token` adds nothing.
         """
-        placement = []
+        if self._log.has(token):
+            return
+        value, partition = F.col("msg_value") if value is None else value, F.lit(None)
         if "msg_key" in messages.columns:
-            messages = messages.withColumn("_partition", partition_of("msg_key", self.partitions))
-            placement = [F.col("_partition").alias("msg_partition")]
-            order = ["_partition", *order] if order else []
-        if order:
-            messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
-        self.release(self._stage(messages, placement, token))
+            # Without an order, the hash lets several tasks share a large partition.
+            partition = partition_of("msg_key", self.partitions)
+            order = ["_partition", *(order or [F.xxhash64(value)])]
+        unplaced = {"_partition": partition.cast("bigint"), "_offset": F.lit(None).cast("bigint")}
+        self._publish(messages.withColumns(unplaced), order, value, token)
 
     def restore(self, messages: DataFrame) -> None:
-        self.release(self.stage_restore(messages))
-
-    def stage_restore(self, messages: DataFrame) -> list[Staged]:
-        """Prepare a `restore`, so that `release` can make it visible bit by bit."""
-        stretch = F.expr(f"msg_offset div {self.segment_rows}")
-        ordered = messages.repartitionByRange("msg_partition", stretch)
-        ordered = ordered.sortWithinPartitions("msg_partition", "msg_offset")
-        return self._stage(ordered, ["msg_offset", "msg_partition"])
-
-    def release(self, staged: Sequence[Staged]) -> None:
-        """Make staged segments visible, with rising file times, by which streams order files."""
-        existing = self.segments()
-        stamp = self.folder.modified_ms(existing[-1].file) if existing else 0
-        for file, segment in staged:
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            self.folder.set_modified_ms(file, stamp)
-            self.folder.rename(file, segment.file)
-        if staged:
-            ends = json.dumps(self._last_segments())
-            self.folder.write_text_once(f"ends/{staged[-1].segment.sequence:012d}", ends)
-
-    def backlog(self, read_up_to: Mapping[int, int]) -> int:
-        """Streams take segments in order of publication, so all up to the last read are done."""
-        segments = self.segments()
-        done = [
-            segment.sequence
-            for segment in segments
-            if read_up_to.get(segment.partition, -math.inf) >= segment.first_offset
-        ]
-        reached = max(done, default=-1)
-        return sum(segment.messages for segment in segments if segment.sequence > reached)
-
-    def _last_segments(self) -> list[Segment]:
-        """Each partition's last segment, even if it has expired, so no offset is used twice."""
-        notes = [name for name in self.folder.names("ends") if name.isdigit()]
-        noted = json.loads(self.folder.read_text(f"ends/{notes[-1]}")) if notes else []
-        known = sorted([*map(Segment._make, noted), *self.segments()])
-        return list({segment.partition: segment for segment in known}.values())
+        placed = messages.selectExpr("*", "msg_partition AS _partition", "msg_offset AS _offset")
+        self._publish(placed, ["_partition", "_offset"], F.col("msg_value"))
 
-    def _with_envelope(self, stored: DataFrame) -> DataFrame:
-        def from_name(part: int) -> str:
-            return f"CAST(split_part(_metadata.file_name, '_', {part}) AS bigint)"
-
-        return stored.select(
-            "msg_key",
-            "msg_value",
-            F.lit(self.name).alias("topic"),
-            F.expr(f"{from_name(2)} AS msg_partition"),
-            F.expr(f"coalesce(msg_offset, {from_name(3)} + _metadata.row_index) AS msg_offset"),
-            "msg_timestamp",
-            F.expr("0 AS timestamp_type"),
-            "msg_headers",
-        )
+    def backlog(self, received: int, last_serial: int | None) -> int | None:
+        return None if last_serial is None else self.published() - last_serial - 1
 
-    def _stage(
-        self, messages: DataFrame, placement: Sequence[Column | str], token: str | None = None
-    ) -> list[Staged]:
-        """Write the files and number them. `placement` gives partition and offset where known."""
-        if "msg_timestamp" not in messages.columns:
-            messages = messages.withColumn("msg_timestamp", F.current_timestamp())
-        content = [column for column in _CONTENT if column in messages.columns]
-        writer = messages.select(*content, *placement).write
-        writer = writer.option("maxRecordsPerFile", self.segment_rows)
-        staging = f"staging/{token or uuid.uuid4().hex}"
-        self.folder.write_parquet_once(
-            staging, writer.partitionBy("msg_partition") if placement else writer
-        )
+    def _totals(self) -> _Totals:
+        return _Totals(**(self._log.last_note() or {}))
 
-        newest = self._last_segments()
-        ends = {segment.partition: segment.last_offset + 1 for segment in newest}
-        start = max((segment.sequence + 1 for segment in newest), default=0)
-        staged = []
-        for sequence, written in enumerate(self._written_files(staging), start):
-            file, partition, count, first, last = written
-            if partition is None:
-                partition = sequence % self.partitions
-            if first is None:
-                first = ends.get(partition, 0)
-                last = first + count - 1
-            elif first < ends.get(partition, first):
-                raise ValueError(f"offset {first} lies before the end of partition {partition}")
-            ends[partition] = last + 1
-            staged.append(Staged(file, Segment(sequence, partition, first, last, count)))
-        return staged
-
-    def _written_files(self, staging: str) -> list[_Written]:
-        """The files of a write, in order within each partition, all partitions keeping pace."""
-        extents = (
-            self.spark.read.schema(_STORED)
-            .parquet(self.folder / staging, recursiveFileLookup=True)
-            .groupBy("_metadata.file_path")
-            .agg(F.count("*"), F.min("msg_offset"), F.max("msg_offset"))
+    def _with_envelope(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumns({"topic": F.lit(self.name), "timestamp_type": F.lit(0)})
+
+    def _publish(
+        self, messages: DataFrame, order: Sequence, value: Column, token: str | None = None
+    ) -> None:
+        """Write messages whose `_partition` and `_offset` are null where they are yet to be set."""
+        dealt = pinned(messages.repartitionByRange(*order) if order else messages)
+        shares, totals, sizes = _shares(dealt), self._totals(), Counter()
+        if not shares:
+            return
+        for share in shares:
+            sizes[share.task] += share.size
+        starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+        start_of = constant([starts.get(task) for task in range(max(sizes) + 1)], "array<bigint>")
+
+        # The low bits of these ids count a task's rows.
+        number = start_of[F.spark_partition_id()] + F.monotonically_increasing_id() % (1 << 33)
+        numbered = (dealt.sortWithinPartitions(*order) if order else dealt).withColumn("_n", number)
+        if "msg_timestamp" not in numbered.columns:
+            numbered = numbered.withColumn("msg_timestamp", F.current_timestamp())
+        partition, offset, ends = self._positions(shares, totals)
+        stored = numbered.select(
+            *(name for name in ("msg_key", "msg_headers") if name in numbered.columns),
+            "msg_timestamp",
+            value.alias("msg_value"),
+            partition.cast("bigint").alias("msg_partition"),
+            offset.cast("bigint").alias("msg_offset"),
+            (totals.messages + F.col("_n")).alias("msg_serial"),
         )
-        by_partition = defaultdict(dict)
-        for path, *extent in extents.collect():
-            name = _WRITTEN_FILE.search(path)
-            partition = None if name[1] is None else int(name[1])
-            written = _Written(f"{staging}/{name[0]}", partition, *extent)
-            by_partition[partition][int(name[2]), int(name[3])] = written
-        by_progress = [
-            (place / len(files), files[key])
-            for files in by_partition.values()
-            for place, key in enumerate(sorted(files))
-        ]
-        return [written for _, written in sorted(by_progress)]
+        path = self._log.new_path()
+        stored.write.option("maxRecordsPerFile", self.segment_rows).parquet(path)
+
+        task, place = (F.regexp_extract("name", _WRITTEN_FILE, i).cast("int") for i in (1, 2))
+        rank = totals.messages + F.get(start_of, task) + place.cast("bigint") * self.segment_rows
+        largest = max(totals.largest_segment, min(self.segment_rows, max(sizes.values())))
+        after = _Totals(totals.messages + sizes.total(), largest, totals.ends | ends)
+        self._log.commit(path, rank, asdict(after), token)
+
+    def _positions(self, shares: list[Row], totals: _Totals) -> tuple[Column, Column, dict]:
+        """The partition and offset of the append's `_n`th message, and the partitions' new ends."""
+        partition, number, counts = F.col("_partition"), F.col("_n"), Counter()
+        for share in shares:
+            name, first = str(share.partition), share.first
+            if first is not None and first < totals.ends.get(name, first):
+                raise ValueError(f"offset {first} lies before the end of partition {name}")
+            counts[name] += share.size
+        if shares[0].first is not None:
+            return partition, F.col("_offset"), {str(s.partition): s.last + 1 for s in shares}
+
+        if shares[0].partition is None:
+            ways, skipped = self.partitions, Counter()
+            turns = {str((totals.messages + i) % ways): i for i in range(ways)}
+            counts = {name: len(range(i, counts.total(), ways)) for name, i in turns.items()}
+            partition, number = (totals.messages + number) % ways, F.expr(f"_n div {ways}")
+        else:
+            skipped = dict(zip(counts, accumulate(counts.values(), initial=0)))
+        shifts = {name: totals.ends.get(name, 0) - skipped[name] for name in counts}
+        offset = number + constant(shifts, "map<string, bigint>")[partition.cast("string")]
+        return partition, offset, {name: totals.ends.get(name, 0) + n for name, n in counts.items()}
+
+
+def _shares(dealt: DataFrame) -> list[Row]:
+    """What each task holds of each partition. Partitions lie in ranges of tasks, so that is few."""
+    extent = "count(*) AS size", "min(_offset) AS first", "max(_offset) AS last"
+    task, partition = F.spark_partition_id().alias("task"), F.col("_partition").alias("partition")
+    return sorted(dealt.groupBy(task, partition).agg(*map(F.expr, extent)).collect())

@@ -36,13 +36,18 @@ class Topic(TopicSource, Protocol):
     """A live topic, which can also be written to. Its messages have `msg_headers` as well."""
 
     def append(
-        self, messages: DataFrame, order: Sequence[str] = (), token: str | None = None
+        self,
+        messages: DataFrame,
+        order: Sequence[str] = (),
+        token: str | None = None,
+        value: Column | None = None,
     ) -> None:
         """Publish `msg_value`, with `msg_key` and `msg_headers` where those columns exist.
 
         Equal keys go to one partition. Offsets follow `order` within each key or, if there are
         no keys, within each partition. `token` names the append, so that a topic that is able to
-        can ignore a repeat. Failure raises.
+        can ignore a repeat. `value` replaces `msg_value`, and may be computed after the sort.
+        Failure raises.
         """
 
     def restore(self, messages: DataFrame) -> None:
@@ -51,8 +56,11 @@ class Topic(TopicSource, Protocol):
         A folder keeps the offsets, gaps included. A broker assigns them anew.
         """
 
-    def backlog(self, read_up_to: Mapping[int, int]) -> int | None:
-        """How many messages wait after a batch that ended at these offsets, if that is known."""
+    def backlog(self, received: int, last_serial: int | None) -> int | None:
+        """How many messages wait after the running micro-batch, if that is known.
+
+        It has `received` messages, and `last_serial` is their greatest `msg_serial`, if any.
+        """
 
 
 def partition_of(key: str, partitions: int) -> Column:
@@ -103,8 +111,14 @@ class KafkaTopic:
         return self.from_kafka(reader.options(**self.read_options(max_messages)).load())
 
     def append(
-        self, messages: DataFrame, order: Sequence[str] = (), token: str | None = None
+        self,
+        messages: DataFrame,
+        order: Sequence[str] = (),
+        token: str | None = None,
+        value: Column | None = None,
     ) -> None:
+        if value is not None:
+            messages = messages.withColumn("msg_value", value)
         # Keys are left to Kafka's own partitioner, with which all other producers agree.
         pinned = order and "msg_key" not in messages.columns
         partition = partition_of("msg_value", self.partitions) if pinned else None
@@ -113,15 +127,15 @@ class KafkaTopic:
     def restore(self, messages: DataFrame) -> None:
         self._write(self.to_kafka(messages, F.col("msg_partition"), ["msg_offset"]))
 
-    def backlog(self, read_up_to: Mapping[int, int]) -> int | None:
+    def backlog(self, received: int, last_serial: int | None) -> int | None:
         """Measured against the end offsets that a running stream last got from the broker."""
         for query in self.spark.streams.active:
             progress = query.lastProgress
             for source in json.loads(progress.json)["sources"] if progress else ():
                 if f"[{self.name}]" in source["description"] and source["latestOffset"]:
                     ends, done = source["latestOffset"][self.name], source["endOffset"][self.name]
-                    done |= {str(partition): last + 1 for partition, last in read_up_to.items()}
-                    return sum(max(0, end - done.get(part, end)) for part, end in ends.items())
+                    waited = sum(end - done.get(part, end) for part, end in ends.items())
+                    return max(0, waited - received)
         return None
 
     def read_options(self, max_messages: int | None = None) -> dict[str, str]:
@@ -174,7 +188,9 @@ class KafkaTopic:
             messages = messages.withColumn("_partition", partition.cast("int"))
         if order:
             lane = "msg_key" if partition is None else "_partition"
-            messages = messages.repartition(lane).sortWithinPartitions(*order)
+            # With a stated number of tasks, Spark does not merge lanes that hold little.
+            tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            messages = messages.repartition(tasks, lane).sortWithinPartitions(*order)
         columns = {
             "msg_key": "msg_key AS key",
             "msg_value": "msg_value AS value",

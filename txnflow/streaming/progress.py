@@ -10,7 +10,6 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnflow.sources.files import Folder
 from txnflow.streaming.relay import BatchCounts, Relay
@@ -46,7 +45,6 @@ class ProgressMonitor:
 
     def __init__(self, relay: Relay, rules: AlertRules = AlertRules()):
         self._topic = relay.topic
-        self._ledger = relay.ledger
         self._rules = rules
         self._folder = Folder(relay.topic.spark, relay.folder)
         self._folder.make("progress")
@@ -55,7 +53,7 @@ class ProgressMonitor:
 
     def __call__(self, counts: BatchCounts) -> None:
         rate = 1000 * counts.received / max(counts.duration_ms, 1)
-        backlog = self._backlog(counts)
+        backlog = self._topic.backlog(counts.received, counts.last_serial)
         catch_up = backlog / rate if backlog is not None and rate else None
         alerts = {
             "falling_behind": self._falling_behind(backlog, catch_up),
@@ -79,13 +77,6 @@ class ProgressMonitor:
         """The rows recorded so far, also while the relay is running."""
         return self._topic.spark.read.schema(_PROGRESS).json(self._folder / "progress")
 
-    def _backlog(self, counts: BatchCounts) -> int | None:
-        if not counts.requests:
-            return None
-        positions = self._ledger.receipts(counts).select(F.inline("carried"))
-        last_offsets = positions.groupBy("msg_partition").max("msg_offset")
-        return self._topic.backlog(dict(last_offsets.collect()))
-
     def _falling_behind(self, backlog: int | None, catch_up: float | None) -> bool:
         if backlog is None:
             return False

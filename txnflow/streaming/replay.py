@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnflow.operators.joins import as_lookup
 from txnflow.session import new_folder
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.topics import RetainedTopic
@@ -44,10 +45,26 @@ def restored_for_batches(messages: DataFrame, batches: int) -> tuple[FolderTopic
     """A scratch topic that holds `messages`, and a cap that reads it in about `batches` or more."""
     topic = topic_sized_for(messages, batches)
     topic.restore(messages)
-    share = topic.segment_rows * max(1, math.ceil(len(topic.segments()) / batches))
+    share = topic.segment_rows * max(1, topic.published() // (topic.segment_rows * batches))
     return topic, min(share, bulk_cap(topic))
 
 
+def in_stages(messages: DataFrame, cuts: Column, count: int) -> list[DataFrame]:
+    """Cut each partition into `count` stages, before the offsets in the aggregate `cuts`."""
+    table = as_lookup(messages.groupBy("msg_partition").agg(cuts.alias("_cuts")))
+    stage = F.size(F.filter("_cuts", lambda cut: cut <= F.col("msg_offset")))
+    staged = messages.join(table, "msg_partition")
+    return [staged.where(stage == number).drop("_cuts") for number in range(count)]
+
+
+def in_parts(messages: DataFrame, count: int) -> list[DataFrame]:
+    """Cut each partition into `count` stretches of about equally many messages."""
+    if count == 1:
+        return [messages]
+    shares = [number / count for number in range(1, count)]
+    return in_stages(messages, F.percentile_approx("msg_offset", shares, 100), count)
+
+
 def replay(spark: SparkSession, data_dir: str, build: JobBuilder) -> DataFrame:
     """Stream the retained topic in place through a job to which order doesn't matter."""
     return build(RetainedTopic(spark, data_dir).read_stream(), new_folder(spark, "replay")).drain()
@@ -59,9 +76,8 @@ def replay_in_runs(
     """Feed a job the retained topic in offset order, stopping and restarting it between parts."""
     messages = RetainedTopic(spark, data_dir).read()
     topic = topic_sized_for(messages, runs)
-    staged = topic.stage_restore(messages)
     job = build(topic.read_stream(bulk_cap(topic)), new_folder(spark, "replay"))
-    for run in range(runs):
-        topic.release(staged[run * len(staged) // runs : (run + 1) * len(staged) // runs])
+    for part in in_parts(messages, runs):
+        topic.restore(part)
         job.run()
     return job.read()
