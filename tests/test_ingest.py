@@ -2,9 +2,10 @@
 
 import logging
 import uuid
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import column, rows_of
 from tests.samples import RECORD, frame, profile_body, publish, value, write_export
@@ -20,6 +21,7 @@ from txnflow.plans.ingest import (
     publish_missing,
     read_exports,
 )
+from txnflow.record import EXPORT_FIELDS, names
 from txnflow.sources.batch_tables import BatchTable
 from txnflow.sources.csv_files import FILE_ORDER
 from txnflow.sources.folder_topic import FolderTopic
@@ -97,7 +99,7 @@ def test_a_missing_header_fails_before_any_output(tmp_path, topic, pool, rejects
     write_export(tmp_path / "in/bad.csv", {}, without="IP Address")
     with pytest.raises(UnusableExport, match="bad.csv.*IP Address"):
         ingest_csv(str(tmp_path / "in"), topic, pool, rejects)
-    assert not topic.segments()
+    assert topic.published() == 0
     assert not (tmp_path / "rejects").exists()
 
 
@@ -140,7 +142,9 @@ def test_resuming_publishes_the_last_good_version_of_what_is_missing(spark, tmp_
     versions = [{"transactionid": "T2", "transactionamount": amount} for amount in (1, 2, "?")]
     path = write_export(tmp_path / "in.csv", {}, {"transactionid": ""}, *versions)
     rows = read_exports(spark, path, pool)
-    assert [publish_missing(rows, topic, pool, FILE_ORDER) for _ in range(2)] == [1, 0]
+    aside = []
+    assert [publish_missing(rows, topic, pool, FILE_ORDER, aside.append) for _ in "ab"] == [1, 0]
+    assert aside[0].first().faults == [("transactionamount", "invalid", "?")]
     assert published(topic)[1:] == [RECORD | versions[1]]
 
 
@@ -173,14 +177,32 @@ def test_end_to_end_nothing_is_published_while_the_receiver_is_down(tmp_path, to
     relay = Relay(topic, down, str(tmp_path / "relay"))
     with pytest.raises(DeliveryError):
         ingest_and_relay(write_export(tmp_path / "in.csv", {}), pool, relay, rejects)
-    assert not topic.segments()
+    assert topic.published() == 0
 
 
-@pytest.mark.parametrize("max_wave_rows", [1, 8, 1000])
-def test_the_rows_within_a_budget_do_not_depend_on_the_waves(spark, tmp_path, pool, max_wave_rows):
+def test_a_budget_ends_at_its_last_good_row_however_many_waves_it_takes(spark, tmp_path, pool):
     bad = [{"customerage": "?"}]
     write_export(tmp_path / "in/late.csv", {}, *bad * 20, {}, *bad, {})
     write_export(tmp_path / "in/never.csv", *bad * 30)
     rows = read_exports(spark, str(tmp_path / "in"), pool)
-    judged = judge_within_budget(rows, pool, 2, *FILE_ORDER, max_wave_rows)
+    judged = judge_within_budget(rows, pool, 2, *FILE_ORDER)
     assert column(judged, "record_no", *FILE_ORDER) == [*range(1, 23), *range(1, 31)]
+
+
+@pytest.mark.parametrize("budget", [60, 50_001])
+def test_the_lookups_follow_the_budget_and_not_the_size_of_the_file(spark, tmp_path, budget):
+    answer = Response(200, profile_body().encode())
+
+    @contextmanager
+    def counting():
+        asked = []
+        yield lambda *request: asked.append(request) or answer
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(asked)))
+
+    texts = (F.lit(str(RECORD[name])).alias(name) for name in names(EXPORT_FIELDS))
+    rows = spark.range(250_000).select(F.lit("one").alias("file"), "id", *texts)
+    profiles = ProfileService("http://profiles.invalid/", counting)
+    judged = judge_within_budget(rows, profiles, budget, "file", "id")
+    assert column(judged, "id") == list(range(budget))
+    per_task = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert sum(per_task) == budget > max(per_task)

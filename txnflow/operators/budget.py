@@ -4,67 +4,62 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.operators.joins import as_lookup
-from txnflow.operators.ordering import first_per_group
+from txnflow.operators.joins import measured_lookup
+from txnflow.operators.ordering import count_before, scan_in_order
 from txnflow.operators.profiles import Profiles
 from txnflow.operators.validation import judge, publishable
-from txnflow.session import materialize, materialize_with
-
-# One task takes all of a file's rows in a wave.
-MAX_WAVE_ROWS = 100_000
+from txnflow.session import materialize, new_folder, pinned, write_table
 
 
 def judge_within_budget(
-    rows: DataFrame,
-    profiles: Profiles,
-    budget: int,
-    file: str,
-    order: str,
-    max_wave_rows: int = MAX_WAVE_ROWS,
+    rows: DataFrame, profiles: Profiles, budget: int, file: str, order: str
 ) -> DataFrame:
     """Judge each `file`'s rows in `order` until `budget` of them are publishable.
 
     How many rows that takes is known only after the lookups, and looking up a whole file for a
-    small budget would flood the service. So rows are taken in waves of doubling width, and only
-    files that are still short of their budget go into the next. Once a wave would be too wide
-    for one task, all that is left of those files is judged in parallel.
+    small budget would flood the service. So the rows are ranked once and looked up in waves, each
+    spread over all tasks. A wave takes what a file still needs, plus as many rows as have failed
+    in it so far, which keeps the waves few. A clean file so costs exactly its budget in lookups,
+    and any other at most twice what taking one row at a time would.
     """
     if budget < 1:
         raise ValueError("the budget must be at least 1")
-    earlier = Window.partitionBy(file).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    left_after = F.col("_left") - publishable().cast("int")
-    pending = rows.withColumn("_left", F.lit(budget))
-    waves, width = [], 2 * budget
-    while width <= max_wave_rows:
-        goes_on = (F.col("_rank") == width) & (left_after > 0)
-        wave, files = materialize_with(
-            judge(first_per_group(pending, [file], [order], width, "_rank"), profiles)
-            .withColumn("_left", F.col("_left") - F.count_if(publishable()).over(earlier))
-            .where("_left > 0"),
-            short=F.count_if(goes_on),
+    spark = rows.sparkSession
+    ranked = write_table(
+        scan_in_order(rows, [file], [order], _rank=count_before()), new_folder(spark, "ranked")
+    )
+    rank, waves = F.col("_rank"), []
+    wave = ranked.where(rank < budget).selectExpr("*", f"{budget}L _needed", f"{budget}L _until")
+    while True:
+        spread = wave.repartition(spark.sparkContext.defaultParallelism, file, order)
+        waves.append(pinned(materialize(judge(spread, profiles))))
+        short = measured_lookup(
+            _next_ranks(waves[-1], budget, file), low=F.min("_from"), high=F.max("_until")
         )
-        waves.append(wave.drop("_left", "_rank"))
-        if not files["short"]:
-            return reduce(DataFrame.unionByName, waves)
-        reached = wave.where(goes_on).select(
-            file, F.col(order).alias("_reached"), left_after.alias("_left")
+        if not short.row_count:
+            break
+        # The constant bounds let the scan skip most of the ranked table.
+        wave = (
+            ranked.where(rank.between(short.totals["low"], short.totals["high"]))
+            .join(short.table, file)
+            .where("_rank >= _from AND _rank < _until")
+            .drop("_from")
         )
-        pending = rows.join(as_lookup(reached), file)
-        pending = pending.where(F.col(order) > F.col("_reached")).drop("_reached")
-        width *= 2
-    rest = _until_spent(materialize(judge(pending, profiles)), budget, file, order)
-    return reduce(DataFrame.unionByName, [*waves, rest])
+
+    judged = reduce(DataFrame.unionByName, waves)
+    spent = scan_in_order(judged, [file], [order], _spent=count_before(publishable()))
+    return spent.where(F.col("_spent") < budget).drop("_rank", "_needed", "_until", "_spent")
 
 
-def _until_spent(judged: DataFrame, budget: int, file: str, order: str) -> DataFrame:
-    """Each file's rows up to the one that uses the last of its budget, of which `_left` remains."""
-    good = judged.where(publishable()).select(file, order, "_left")
-    last = first_per_group(good, [file], [order], budget, "_rank").where("_rank = _left")
+def _next_ranks(wave: DataFrame, budget: int, file: str) -> DataFrame:
+    """The next wave of each file that has neither met its budget nor ended in this one."""
     return (
-        judged.join(as_lookup(last.select(file, F.col(order).alias("_last"))), file, "left")
-        .where(F.col("_last").isNull() | (F.col(order) <= F.col("_last")))
-        .drop("_left", "_last")
+        wave.groupBy(file, "_needed", "_until")
+        .agg(F.max("_rank").alias("_last"), F.count_if(publishable()).alias("_good"))
+        .where("_good < _needed AND _last + 1 = _until")
+        .selectExpr(file, "_needed - _good AS _needed", "_until AS _from")
+        .selectExpr("*", f"_from + _needed + (_from - ({budget} - _needed)) AS _until")
     )
