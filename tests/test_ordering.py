@@ -13,7 +13,7 @@ from tests.samples import frame
 from txnflow.operators import ordering
 from txnflow.operators.quantiles import medians, percentiles, value_counts
 from txnflow.operators.ranges import aggregate_covering
-from txnflow.operators.trailing import with_history
+from txnflow.operators.trailing import TrailingSum, with_history
 
 SCHEMA = "key string, time bigint, id bigint, amount bigint"
 
@@ -106,6 +106,20 @@ def test_a_history_holds_only_strictly_earlier_rows(spark, events, either_size):
             }
 
 
+def test_a_trailing_sum_is_not_blurred_by_values_outside_its_span(spark, events, either_size):
+    chance, outliers = random.Random(4), {-20: 1e308, -19: 1e308, 0: 1e40, 12: 2e18}
+    usual = (chance.choice([None, 4e-9, 5.0 * (row["time"] < 50)]) for row in events)
+    rows = [row | {"amount": outliers.get(row["time"], next(usual))} for row in events]
+    table = frame(spark, SCHEMA.replace("amount bigint", "amount double"), rows)
+    summed = with_history(table, ["key"], "time", "id", {}, [], total=TrailingSum("amount", 7))
+    results, by_key = rows_of(summed), timelines(rows)
+    assert len(results) == len(rows)
+    for result in results:
+        within = (row for row in by_key[result["key"]] if 0 < result["time"] - row["time"] <= 7)
+        expected = sum(row["amount"] or 0 for row in within)
+        assert math.isclose(result["total"], expected, rel_tol=1e-12)
+
+
 @pytest.mark.parametrize("widest", [1, 40, 2**62])
 def test_a_point_aggregates_exactly_the_ranges_that_cover_it(spark, widest):
     chance = random.Random(widest)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnflow.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND
 from txnflow.functions.text import non_empty
 from txnflow.operators.ordering import count_before, scan_in_order
-from txnflow.operators.trailing import with_history
+from txnflow.operators.trailing import TrailingSum, with_history
 from txnflow.operators.versions import account_transactions, current_transactions
 from txnflow.session import materialize
 from txnflow.sources.tables import read_table
@@ -27,29 +27,26 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = account_transactions(
         read_table(spark, data_dir, "received_txns"), "transactionamount"
     )
-    # Running totals are decimal, so that subtracting them is exact. An amount too large for
-    # that is totalled apart, where it cannot blur the ordinary ones.
-    amount = "try_cast(abs(transactionamount) AS decimal(26, 8))"
     rows = transactions.selectExpr(
         "transactionid",
         "accountid",
         "arrival_id",
         "unix_micros(transactiondate) AS micros",
         "1 AS n",
-        f"{amount} AS amount",
-        f"if({amount} IS NULL, abs(transactionamount), NULL) AS outsize",
+        "abs(transactionamount) AS amount",
     )
     lags = {name: hours * MICROS_PER_HOUR for name, hours in VELOCITY_HOURS.items()}
-    summed = ["n", "amount", "outsize"]
-    histories = with_history(materialize(rows), ["accountid"], "micros", "arrival_id", lags, summed)
+    last_day = TrailingSum("amount", lags["until_24h"])
+    histories = with_history(
+        materialize(rows), ["accountid"], "micros", "arrival_id", lags, ["n"], amount_24h=last_day
+    )
     return histories.selectExpr(
         "transactionid",
         "accountid",
         "so_far.n - until_1h.n AS count_1h",
         "so_far.n - until_24h.n AS count_24h",
         "so_far.n - until_7d.n AS count_7d",
-        """double(so_far.amount - until_24h.amount)
-            + (so_far.outsize - until_24h.outsize) AS amount_24h""",
+        "amount_24h",
         f"(micros - so_far.latest) / {MICROS_PER_SECOND} AS seconds_since_last",
     )
 

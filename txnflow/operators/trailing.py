@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,21 @@ from pyspark.sql import functions as F
 from txnflow.operators.ordering import find_cuts, max_before, scan_in_order, sum_before
 
 
+@dataclass(frozen=True)
+class TrailingSum:
+    """The sum of `column` over the strictly earlier rows that are at most `span` earlier.
+
+    Time is cut into buckets of that span, and the sum is the beginning of the row's own bucket
+    plus the end of the one before. Nothing is subtracted, so no value outside leaves a trace.
+    """
+
+    column: str
+    span: int
+
+    def bucket(self, time: str) -> str:
+        return f"(({time}) - pmod({time}, {self.span})) div {self.span}"
+
+
 def with_history(
     rows: DataFrame,
     keys: Sequence[str],
@@ -17,33 +33,52 @@ def with_history(
     row_id: str,
     lags: Mapping[str, int],
     summed: Sequence[str],
+    **trailing: TrailingSum,
 ) -> DataFrame:
     """For each `{name: lag}` add a struct about the key's rows strictly before `time` - lag.
 
-    It holds the sums of the columns `summed`, and `latest`, the greatest time. A trailing sum is
+    It holds the sums of the columns `summed`, and `latest`, the greatest time. A trailing count is
     then the difference of two structs, which takes linear time where a sliding frame would add
-    up each window anew. `time` and the lags are integers; `rows` should be materialized.
+    up each window anew. Differences of doubles are inexact, so ask for those as `trailing` columns.
+    `time`, lags and spans are integers; `rows` should be materialized.
     """
     cuts = find_cuts(rows, keys, [time, row_id])
     if cuts is None:
-        return _by_frames(rows, keys, time, lags, summed)
-    ordinary = _by_frames(cuts.join(rows, "anti"), keys, time, lags, summed)
-    large = _by_probes(cuts.join(rows, "semi"), keys, time, row_id, lags, summed)
+        return _by_frames(rows, keys, time, lags, summed, trailing)
+    ordinary = _by_frames(cuts.join(rows, "anti"), keys, time, lags, summed, trailing)
+    large = _by_probes(cuts.join(rows, "semi"), keys, time, row_id, lags, summed, trailing)
     return ordinary.unionByName(large)
 
 
 def _by_frames(
-    rows: DataFrame, keys: Sequence[str], time: str, lags: Mapping[str, int], summed: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    lags: Mapping[str, int],
+    summed: Sequence[str],
+    trailing: Mapping[str, TrailingSum],
 ) -> DataFrame:
-    """A key that fits one task needs only a growing frame per lag."""
+    """A key that fits one task needs only growing frames."""
     timeline = Window.partitionBy(*keys).orderBy(time)
 
     def history(lag: int) -> Column:
         frame = timeline.rangeBetween(Window.unboundedPreceding, -lag - 1)
-        sums = (F.coalesce(F.sum(name).over(frame), F.lit(0)).alias(name) for name in summed)
+        sums = (_or_zero(F.sum(name).over(frame)).alias(name) for name in summed)
         return F.struct(*sums, F.max(time).over(frame).alias("latest"))
 
-    return rows.withColumns({name: history(lag) for name, lag in lags.items()})
+    rows = rows.withColumns({name: history(lag) for name, lag in lags.items()})
+    for name, wanted in trailing.items():
+        bucket, total = Window.partitionBy(*keys, "_bucket"), F.sum(wanted.column)
+        beginning = total.over(bucket.orderBy(time).rangeBetween(Window.unboundedPreceding, -1))
+        reach = timeline.orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, wanted.span)
+        end = F.when(F.last("_bucket").over(reach) < F.col("_bucket"), F.last("_end").over(reach))
+        rows = (
+            rows.withColumn("_bucket", F.expr(wanted.bucket(time)))
+            .withColumn("_end", total.over(bucket.orderBy(F.desc(time))))
+            .withColumn(name, _or_zero(beginning) + _or_zero(end))
+            .drop("_bucket", "_end")
+        )
+    return rows
 
 
 def _by_probes(
@@ -53,20 +88,34 @@ def _by_probes(
     row_id: str,
     lags: Mapping[str, int],
     summed: Sequence[str],
+    trailing: Mapping[str, TrailingSum],
 ) -> DataFrame:
     """A large key is sliced, so each row sends a probe to every earlier time that it asks about.
 
-    At equal times probes sort before rows, which keeps ties out of a history.
+    At equal times probes sort before rows, which keeps ties out of a history. Each bucket of a
+    trailing sum has two lanes of its own, one of them with time running backwards.
     """
-    markers = [f"struct('{name}' AS _probe, {time} - {lag} AS _at)" for name, lag in lags.items()]
-    markers.append(f"struct(NULL AS _probe, {time} AS _at)")
+
+    def marker(probe: str, at: str, lane: str = "''", value: str = "NULL") -> str:
+        return f"struct('{probe}' AS _probe, {at} AS _at, {lane} AS _lane, {value} AS _value)"
+
+    markers = [marker("", time), *(marker(name, f"{time} - {lag}") for name, lag in lags.items())]
+    for name, wanted in trailing.items():
+        bucket = wanted.bucket(time)
+        markers += [
+            marker("", time, f"'{name}>' || {bucket}", wanted.column),
+            marker(name, time, f"'{name}>' || {bucket}"),
+            marker("", f"-{time}", f"'{name}<' || {bucket}", wanted.column),
+            marker(name, f"{wanted.span} + 1 - {time}", f"'{name}<' || ({bucket} - 1)"),
+        ]
     timeline = rows.selectExpr("*", f"inline(array({', '.join(markers)}))")
-    is_row = F.col("_probe").isNull()
+    is_row = F.col("_probe") == ""
     scanned = scan_in_order(
         timeline.withColumn("_is_row", is_row),
-        keys,
+        [*keys, "_lane"],
         ["_at", "_is_row", row_id],
         _latest=max_before(F.when(is_row, F.col(time))),
+        _part=sum_before(F.col("_value")),
         **{f"_{name}": sum_before(F.when(is_row, F.col(name))) for name in summed},
     )
 
@@ -74,4 +123,9 @@ def _by_probes(
         parts = (f"max(if(_probe = '{probe}', _{p}, NULL)) AS {p}" for p in [*summed, "latest"])
         return F.expr(f"struct({', '.join(parts)}) AS {probe}")
 
-    return scanned.groupBy(*rows.columns).agg(*map(answer, lags))
+    sums = (F.expr(f"sum(if(_probe = '{name}', _part, NULL)) AS {name}") for name in trailing)
+    return scanned.groupBy(*rows.columns).agg(*map(answer, lags), *sums)
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0))
