@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import non_empty
-from txnflow.operators.graphs import connected_components, nearest_sources
+from txnflow.operators.graphs import Links, connected_components, nearest_sources
 from txnflow.operators.joins import as_lookup
 from txnflow.operators.versions import current_transactions, verdicts
-from txnflow.session import materialize
+from txnflow.session import materialize, pinned
 from txnflow.sources.tables import read_table
 
 
@@ -59,22 +59,21 @@ def fraud_risk_spread(
     """
     transactions = materialize(_transactions(spark, data_dir))
     sources = _fraud_accounts(transactions, read_table(spark, data_dir, "fraud_reviews"))
-    links = materialize(
+    links = Links(
         _links(transactions)
         .join(as_lookup(sources.withColumn("own", F.lit(1.0))), "accountid", "left")
         .fillna(0.0, ["own"])
+        .toDF("node", "hub", "own")
     )
-    accounts = links.groupBy("accountid").agg(F.max("own").alias("own"), F.max("own").alias("risk"))
+    own = F.max("own")
+    accounts = links.table.groupBy("node").agg(own.alias("own"), own.alias("risk"))
     for _ in range(steps):
-        carried = links.join(as_lookup(accounts.drop("own")), "accountid")
-        devices = as_lookup(carried.groupBy("deviceid").agg(F.avg("risk").alias("risk")))
-        risk = own_weight * F.max("own") + (1 - own_weight) * F.avg("risk")
-        accounts = (
-            links.join(devices, "deviceid")
-            .groupBy("accountid")
-            .agg(F.max("own").alias("own"), risk.alias("risk"))
-        )
-    return accounts.selectExpr("accountid", "own = 1 AS is_source", "risk")
+        carried = links.at("node", accounts.drop("own"))
+        devices = carried.groupBy("hub").agg(F.avg("risk").alias("risk"))
+        risk = own_weight * own + (1 - own_weight) * F.avg("risk")
+        mixed = links.at("hub", devices).groupBy("node").agg(own.alias("own"), risk.alias("risk"))
+        accounts = pinned(materialize(mixed))
+    return accounts.selectExpr("node AS accountid", "own = 1 AS is_source", "risk")
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.operators.joins import as_lookup, measured_lookup
-from txnflow.session import materialize, new_folder, write_table
+from txnflow.operators.joins import Salting, as_lookup, bucketed, measured_lookup
+from txnflow.session import materialize, materialize_with, new_folder, pinned, write_table
 
 _LEVELS_PER_UNION = 32
 
@@ -37,36 +37,66 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+class Links:
+    """Links from a `node` to a `hub`, laid out once for the joins of a loop's many steps.
+
+    Few links bound what is joined to them, so that is broadcast. Many are stored in buckets by
+    either end, with hot ends salted, so that a step shuffles only its own rows.
+    """
+
+    def __init__(self, links: DataFrame):
+        measured = measured_lookup(links)
+        self.table, self.count, self._by_end = measured.stored, measured.row_count, {}
+        for end in () if measured.is_broadcast else ("node", "hub"):
+            salting = Salting.for_rows(self.table, F.col(end))
+            salted = self.table.withColumn("_salt", salting.one_salt(end, "node", "hub"))
+            self._by_end[end] = salting, bucketed(salted, [end, "_salt"])
+
+    def at(self, end: str, rows: DataFrame) -> DataFrame:
+        """The links, each with the one of `rows` that belongs to its `end`."""
+        if end not in self._by_end:
+            return self.table.join(F.broadcast(rows), end)
+        salting, table = self._by_end[end]
+        salted = rows.withColumn("_salt", salting.every_salt(end))
+        return table.join(salted, [end, "_salt"]).drop("_salt")
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """`hops` to the nearest `source`, the least one on a tie, for each `node` that can reach one.
 
     `links` has the columns `node` and `hub`; nodes that share a hub are one hop apart. All
-    sources spread at once, one hop per step, and each hub passes on only its least source.
+    sources spread at once, one hop per step, and each hub passes on only its least source. A hub
+    that has done so is used up, and such hubs are dropped once they hold about half of the links.
     """
     # Most hubs have a single node and lead nowhere, so the steps needn't read them.
     shared = as_lookup(links.groupBy("hub").count().where("count > 1").select("hub"))
-    links = materialize(links.join(shared, "hub"))
-    found = measured_lookup(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    reached, frontier, hops = found.table, found.table, 0
-    while found.row_count:
-        behind, frontier, hops = frontier, found.table, hops + 1
-        hubs = links.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
-        offered = links.join(as_lookup(hubs), "hub").select(
-            "node", F.lit(hops).alias("hops"), "source"
-        )
+    open_links = Links(links.join(shared, "hub"))
+    reached = materialize(sources.selectExpr("node", "0 AS hops", "node AS source", "0L AS offers"))
+    behind = frontier = materialize(reached.join(open_links.table, "node", "semi"))
+    hops = used = 0
+    while True:
+        hops += 1
+        hubs = open_links.at("node", frontier).groupBy("hub").agg(F.min("source").alias("source"))
+        offered = open_links.at("hub", hubs).selectExpr("node", f"{hops} AS hops", "source", "1L")
         # A neighbour that was reached before lies in one of the last two frontiers.
         best = (
             offered.union(frontier)
             .union(behind)
             .groupBy("node")
-            .agg(F.min(F.struct("hops", "source")).alias("best"))
-            .select("node", "best.*")
+            .agg(F.min(F.struct("hops", "source")).alias("best"), F.count("*").alias("offers"))
+            .select("node", "best.*", "offers")
         )
-        found = measured_lookup(best.where(F.col("hops") == hops))
-        reached = reached.union(found.table)
+        found, step = materialize_with(best.where(F.col("hops") == hops), offers=F.sum("offers"))
+        if not step["offers"]:
+            return reached.drop("offers")
+        used += step["offers"]
+        if 2 * used > open_links.count:
+            spent = open_links.table.join(reached, "node", "semi").select("hub").distinct()
+            open_links, used = Links(open_links.table.join(as_lookup(spent), "hub", "anti")), 0
+        # Pinning forgets the planner's estimate of the size, which would grow with every step.
+        behind, frontier, reached = frontier, pinned(found), reached.union(found)
         if hops % _LEVELS_PER_UNION == 0:
             reached = materialize(reached.repartition("node"))
-    return reached
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
