@@ -95,7 +95,8 @@ def test_payloads_hold_each_span_of_offsets_in_order(spark, medium_dir):
 def test_only_passing_failures_are_retried_and_not_for_ever(statuses, last):
     answers = map(Response, statuses)
     endpoint = Endpoint("http://receiver.invalid/", retries=3, backoff=0)
-    assert endpoint.post(lambda *request: next(answers), b"[{}]").status == last
+    answer, attempts = endpoint.post(lambda *request: next(answers), b"[{}]")
+    assert (answer.status, attempts) == (last, len(statuses) - len(list(answers)))
 
 
 def test_the_number_of_connections_can_be_bounded(spark):
