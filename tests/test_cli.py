@@ -45,7 +45,7 @@ def test_check_ingest_resume_and_relay(spark, tmp_path, txnflow, exports):
     txnflow("check --input {work}/in --output {work}/audit")
     assert column(spark.read.parquet(str(tmp_path / "audit")), "record_count") == [3]
     txnflow(f"ingest {exports} --rejects {{work}}/rejects --budget 1")
-    txnflow(f"resume {exports}")
+    txnflow(f"resume {exports} --rejects {{work}}/rejects")
     txnflow(f"relay --topic {{work}}/topic --checkpoint {{work}}/relay --monitor {RECEIVER}")
     assert column(received(spark, tmp_path / "relay"), "transactionid") == ["T1", "T2"]
 

@@ -11,12 +11,20 @@ from txnflow.cli.catalog import REPORTS
 from txnflow.operators.codec import decode, record_json
 from txnflow.operators.copies import drop_copies
 from txnflow.operators.delivery import dry_run_endpoint, post_records
-from txnflow.operators.joins import BROADCAST_BYTES_SETTING, Salting, as_lookup
-from txnflow.operators.ordering import first_per_group
-from txnflow.session import defaults_for_now, materialize, shared_folder
+from txnflow.operators.graphs import Links
+from txnflow.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    Salting,
+    StandingLookup,
+    as_lookup,
+    measured_lookup,
+)
+from txnflow.operators.ordering import first_per_group, previous, scan_in_order
+from txnflow.session import configure, defaults_for_now, materialize, shared_folder
 from txnflow.sources.csv_files import read_folder
 from txnflow.sources.tables import read_table
 from txnflow.streaming.jobs import to_files
+from txnflow.streaming.storage import archive_job
 
 
 @pytest.fixture
@@ -105,10 +113,48 @@ def test_a_hot_key_of_a_stream_is_split_in_such_a_join_too(
     assert written.select("_metadata.file_name").distinct().count() > 1
 
 
-def test_several_tasks_write_a_hot_partition_of_a_stream(skewed_stream, tmp_path, tiny_partitions):
-    marked = skewed_stream.withColumn("hot", F.col("key") == "hot")
-    to_files(marked.hint("rebalance", "hot"), str(tmp_path), ["hot"]).drain()
-    assert len(list(tmp_path.glob("table/hot=true/*.parquet"))) > 1
+def test_a_micro_batch_shuffles_only_itself_and_spreads_its_hot_key(
+    skewed, skewed_stream, tmp_path, as_if_large, plan_of
+):
+    counts = StandingLookup(measured_lookup(skewed.groupBy("key").count()), ["key"], skewed)
+    job = to_files(counts.attach(skewed_stream), str(tmp_path))
+    query = job.start()
+    query.awaitTermination()
+    final_plan = plan_of(query).partition("== Initial Plan ==")[0]
+    steps = re.findall(r"Exchange|Sort |Bucketed: true", final_plan)
+    assert steps == ["Sort ", "Exchange", "Bucketed: true"]
+    hot = job.read().where("key = 'hot' AND count = 20000")
+    assert hot.count() == 20_000 and hot.select("_metadata.file_name").distinct().count() > 1
+
+
+@pytest.mark.parametrize("end", ["node", "hub"])
+def test_a_step_through_a_graph_does_not_shuffle_its_links(skewed, as_if_large, plan_of, end):
+    links = Links(skewed.selectExpr("string(id) AS node", "key AS hub"))
+    joined = links.at(end, materialize(links.table.select(end).distinct()))
+    assert plan_of(joined).count("Exchange") == 1
+    assert joined.count() == 60_000
+
+
+def test_what_slices_carry_is_broadcast_only_below_its_measured_size(skewed, as_if_large, plan_of):
+    assert "Broadcast" not in plan_of(scan_in_order(skewed, ["key"], ["id"], last=previous("id")))
+
+
+def test_reading_a_table_leaves_the_callers_tuning_alone(spark, setting):
+    chosen = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin"]
+    for key in chosen:
+        setting(key, "false")
+    assert [configure(spark).conf.get(key) for key in chosen] == ["false", "false"]
+
+
+def test_several_tasks_archive_a_busy_day(skewed_stream, tmp_path, tiny_partitions):
+    dated = skewed_stream.selectExpr(
+        "0L AS msg_partition",
+        "id AS msg_offset",
+        "timestamp_seconds(id) AS msg_timestamp",
+        "binary(to_json(map('transactiondate', if(key = 'hot', 0, 86400)))) AS msg_value",
+    )
+    archive_job(dated, str(tmp_path)).run()
+    assert len(list(tmp_path.glob("table/*/txn_day=1970-01-01/*.parquet"))) > 1
 
 
 def test_copies_are_thinned_out_before_they_reach_the_state(skewed_stream, tmp_path):

@@ -5,15 +5,20 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, specified
-from tests.samples import at, frame, messages, publish, value
+from tests.compare import assert_same_rows, column, rows_of, specified
+from tests.samples import at, frame, messages, publish, store, value
 from txnflow.operators.joins import Salting
+from txnflow.plans.republish import paced_backfill_job
 from txnflow.record import EXPORT_FIELDS, names
 from txnflow.sources.batch_tables import BatchTable
+from txnflow.sources.files import Folder
 from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.tables import read_table, stream_path
-from txnflow.streaming import aggregates, heavy_hitters, lateness, matching, storage
+from txnflow.streaming import aggregates, heavy_hitters, lateness, matching, sessions, storage
+from txnflow.streaming.replay import in_parts
+from txnflow.streaming.settlement import settlement_job
 
 
 @pytest.fixture
@@ -27,11 +32,11 @@ def with_a_crash(spark, rough_dir, tmp_path, topic, setting):
     setting("spark.sql.shuffle.partitions", 2)
 
     def run(build):
-        staged = topic.stage_restore(read_table(spark, rough_dir, "topic_messages"))
-        topic.release(staged[: len(staged) // 2])
+        first, second = in_parts(read_table(spark, rough_dir, "topic_messages"), 2)
+        topic.restore(first)
         build(topic.read_stream(), str(tmp_path)).run()
         Path(tmp_path, "checkpoint/commits/0").unlink()
-        topic.release(staged[len(staged) // 2 :])
+        topic.restore(second)
         return build(topic.read_stream(), str(tmp_path)).drain()
 
     return run
@@ -43,7 +48,7 @@ def with_a_crash(spark, rough_dir, tmp_path, topic, setting):
         (aggregates.hourly_totals_job, "stream_hourly_channel_totals"),
         (aggregates.velocity_alerts_job, "stream_velocity_alerts"),
         (aggregates.account_state_job, "stream_account_state"),
-        (aggregates.sessions_job, "stream_account_sessions"),
+        (sessions.sessions_job, "stream_account_sessions"),
     ],
 )
 def test_aggregates_survive_a_crash(with_a_crash, rough_dir, build, statement):
@@ -63,7 +68,8 @@ def test_the_archive_has_every_message_once_in_the_folder_of_its_day(
         del record["fault"]
         record["txn_day"] = record["transactiondate"] and record["transactiondate"].date()
     assert_same_rows(rows_of(with_a_crash(storage.archive_job)), expected)
-    assert len(list(tmp_path.glob("table/txn_day=*"))) == len({r["txn_day"] for r in expected})
+    folders = {folder.name for folder in tmp_path.glob("table/batch_id=*/txn_day=*")}
+    assert len(folders) == len({record["txn_day"] for record in expected})
 
 
 def test_every_dated_record_is_either_late_or_timely(spark, with_a_crash, rough_dir, tmp_path):
@@ -111,13 +117,13 @@ def test_heavy_hitters_keep_their_bounds_with_few_counters(with_a_crash, rough_d
 
 
 def test_a_late_record_joins_two_sessions_at_exactly_thirty_minutes(topic, tmp_path):
-    job = aggregates.sessions_job(topic.read_stream(), str(tmp_path))
+    job = sessions.sessions_job(topic.read_stream(), str(tmp_path))
     times = [at(), at(minutes=60), at(minutes=90, microseconds=1)]
     publish(topic, *(value(transactiondate=time) for time in times))
     assert job.drain().count() == 3
     publish(topic, value(transactiondate=at(minutes=30), transactionid="T2"))
-    sessions = job.drain().orderBy("session_start").select("messages", "transactions")
-    assert sessions.collect() == [(3, 2), (1, 1)]
+    joined = job.drain().orderBy("session_start").select("messages", "transactions")
+    assert joined.collect() == [(3, 2), (1, 1)]
 
 
 def test_no_review_is_lost_whichever_stream_runs_ahead_or_if_salts_change(spark, topic, tmp_path):
@@ -135,3 +141,82 @@ def test_no_review_is_lost_whichever_stream_runs_ahead_or_if_salts_change(spark,
     topic.restore(messages(spark, [value(transactionid="T2")], first_offset=1))
     pairs = build().drain().select("review_id", "msg_offset", "wait_seconds")
     assert sorted(pairs.collect()) == [(1, 1, 168 * 3600), (4, 0, 0)]
+
+
+def test_a_batch_writes_only_the_sessions_that_it_touches(spark, topic, tmp_path):
+    job = sessions.sessions_job(topic.read_stream(), str(tmp_path))
+    publish(topic, *(value(transactiondate=at(days=day)) for day in range(20)))
+    job.run()
+    publish(topic, value(transactiondate=at(days=7, minutes=-10)))
+    assert job.drain().count() == 20
+    written = BatchTable(spark, str(tmp_path / "sessions")).read([1])
+    assert column(written, "messages", "session_start") == [2, None]
+
+
+def test_velocity_alerts_read_each_message_once(topic, tmp_path):
+    publish(topic, *(value(transactionid=f"T{n % 4}", transactionamount=n) for n in range(6)))
+    job = aggregates.velocity_alerts_job(topic.read_stream(), str(tmp_path))
+    query = job.start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 6
+    assert job.read().select("transactions", "amount_max").collect() == [(4, 5.0)] * 2
+
+
+def test_a_backfill_is_taken_in_order_at_the_set_pace(spark):
+    shuffled = spark.range(5500).selectExpr("id AS arrival_id", "id * 7919 % 5500 AS second")
+    fields = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in store(spark).dtypes[2:])
+    rows = shuffled.selectExpr("arrival_id", "second", *fields)
+    job = paced_backfill_job(rows.withColumn("transactiondate", F.timestamp_seconds("second")), 2)
+
+    batches = []
+    job.writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch.orderBy("seq"))))
+    job.run()
+    assert len(batches) >= 3 and max(map(len, batches)) <= 2000
+    taken = [(row["seq"], row["transactiondate"].timestamp()) for batch in batches for row in batch]
+    assert taken == [(n, n) for n in range(5500)]
+
+
+def test_settlement_survives_a_crash(spark, with_a_crash, rough_dir):
+    job = partial(settlement_job, read_table(spark, rough_dir, "received_txns"))
+    assert_same_rows(rows_of(with_a_crash(job)), specified(rough_dir, "stream_merchant_settlement"))
+
+
+def test_a_corrected_transaction_leaves_no_trace_in_the_totals(spark, topic, tmp_path):
+    stored = store(spark, {"transactionamount": 1e300}, {"transactionid": "T2"})
+    job = settlement_job(stored, topic.read_stream(), str(tmp_path))
+
+    def totals_after(**change):
+        publish(topic, value(**change))
+        return sorted(job.drain().drop("txn_day").collect())
+
+    assert totals_after(merchantid="M2") == [("M1", 1, 12.5, 0.0), ("M2", 1, 12.5, 0.0)]
+    assert totals_after(merchantid="") == [("M1", 1, 12.5, 0.0)]
+
+
+def test_merging_archive_files_can_be_interrupted_and_repeated(spark, topic, tmp_path, monkeypatch):
+    job = storage.archive_job(topic.read_stream(), str(tmp_path))
+    archive = storage.archive_table(spark, str(tmp_path))
+
+    def add(*dates):
+        publish(topic, *(value(transactiondate=date) for date in dates))
+        job.run()
+
+    def files():
+        counts = archive.with_files().groupBy("txn_day", "file").count()
+        return counts.orderBy("txn_day", "count").collect()
+
+    add(at(), at(), at(days=1), None)
+    add(at(), at(), at(), at(days=1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "rename", lambda *_: 1 / 0)
+        archive.merge_files(4)
+    assert [file["count"] for file in files()] == [1, 2, 3, 1, 1]
+
+    archive.merge_files(4)
+    merged = files()
+    assert [file["count"] for file in merged] == [1, 1, 4, 2]
+    add(at(days=1))
+    archive.merge_files(4)
+    *untouched, rewritten = files()
+    assert (untouched, rewritten["count"]) == (merged[:-1], 3)
+    assert column(job.read(), "msg_offset") == list(range(9))

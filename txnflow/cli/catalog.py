@@ -6,7 +6,15 @@ from txnflow.audits import deliveries, exports, letters, messages, store
 from txnflow.fraud import anomalies, classifier, devices, features, monitoring, rules
 from txnflow.plans import stages
 from txnflow.reports import accounts, estimates, forecast, segments, volumes
-from txnflow.streaming import aggregates, heavy_hitters, lateness, matching, storage
+from txnflow.streaming import (
+    aggregates,
+    heavy_hitters,
+    lateness,
+    matching,
+    sessions,
+    settlement,
+    storage,
+)
 
 # Each takes a session and the folder of the tables, and returns a DataFrame.
 REPORTS = {
@@ -75,7 +83,8 @@ STREAM_JOBS = {
         aggregates.hourly_totals_job,
         aggregates.velocity_alerts_job,
         aggregates.account_state_job,
-        aggregates.sessions_job,
+        sessions.sessions_job,
+        settlement.settlement_job,
         lateness.late_routing_job,
         matching.baseline_alerts_job,
         matching.match_reviews_job,

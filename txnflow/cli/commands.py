@@ -30,14 +30,16 @@ from txnflow.fraud.classifier import train_on_store
 from txnflow.operators.profiles import ProfileService
 from txnflow.plans import compaction, redelivery, republish
 from txnflow.plans.end_to_end import ingest_and_relay
-from txnflow.plans.ingest import ingest_csv, publish_missing, read_exports
+from txnflow.plans.ingest import append_to, ingest_csv, publish_missing, read_exports
 from txnflow.plans.redrive import Redrive
 from txnflow.record import EXPORT_FIELDS
 from txnflow.sources import csv_files
+from txnflow.sources.day_tables import TARGET_FILE_ROWS
 from txnflow.sources.tables import read_path, stream_path
 from txnflow.streaming.file_drops import file_drop_job
 from txnflow.streaming.matching import salts_for
 from txnflow.streaming.progress import ProgressMonitor
+from txnflow.streaming.storage import archive_table
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -61,7 +63,7 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     """Finish an interrupted ingest: publish only the transactions that the topic lacks."""
     topic, profiles = topic_at(spark, args, args.topic), profiles_of(spark, args)
     rows = read_exports(spark, args.input, profiles)
-    publish_missing(rows, topic, profiles, csv_files.FILE_ORDER)
+    publish_missing(rows, topic, profiles, csv_files.FILE_ORDER, append_to(args.rejects))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +116,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(read_path(spark, args.store, "received_txns"), args.output)
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that the archive job has written, day by day."""
+    archive_table(spark, args.checkpoint).merge_files(args.file_rows)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a fraud model on the store and the analysts' verdicts, and save it."""
     store = read_path(spark, args.store, "received_txns")
@@ -165,7 +172,7 @@ COMMANDS = {
         _OUTPUT,
     ],
     ingest: _INGEST,
-    resume: [_INPUT, add_topic, add_profiles],
+    resume: [_INPUT, _REJECTS, add_topic, add_profiles],
     watch: [
         _INPUT,
         _CHECKPOINT,
@@ -187,6 +194,10 @@ COMMANDS = {
     backfill: [_STORE, add_topic],
     rekey: [option("--to", "the keyed topic", required=True, metavar="TOPIC"), _REJECTS, add_topic],
     compact: [_STORE, _OUTPUT],
+    merge: [
+        path("--checkpoint", "the folder of the archive job"),
+        option("--file-rows", "at most, per file", type=int, default=TARGET_FILE_ROWS),
+    ],
     train: [
         _STORE,
         path("--reviews", "the Parquet table of verdicts"),
@@ -198,7 +209,7 @@ COMMANDS = {
         _CHECKPOINT,
         _EVERY,
         option("--batch-messages", "at most, per micro-batch", type=int),
-        option("--store", "for upsert and baseline_alerts", metavar="PATH"),
+        option("--store", "for upsert, settlement and baseline_alerts", metavar="PATH"),
         option("--reviews", "for match_reviews: a folder that files appear in", metavar="PATH"),
         option("--output", "write the result here once the backlog is done", metavar="PATH"),
         option("--no-run", "only write out the result so far", action="store_true"),

@@ -23,14 +23,21 @@ _SCHEMA_FILE = "_schema.json"
 class BatchTable:
     """An append-only table with one folder, `batch_id=<n>`, per micro-batch.
 
-    Batch ids come from a checkpoint, so a table must be used with only one. `options` go to the
-    Parquet writer.
+    Batch ids come from a checkpoint, so a table must be used with only one. `options` and
+    `partition_by` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self._options = options or {}
+        self._partition_by = partition_by
 
     def declare(self, schema: StructType | str) -> None:
         """Record the columns, so that the table can be read before its first batch."""
@@ -40,7 +47,8 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch whole or not at all. Return False if it had been stored before."""
         self.declare(rows.schema)
-        return self.folder.write_parquet_once(_batch(batch_id), rows.write.options(**self._options))
+        writer = rows.write.options(**self._options).partitionBy(*self._partition_by)
+        return self.folder.write_parquet_once(_batch(batch_id), writer)
 
     def batch_ids(self) -> list[int]:
         return self._numbers("", "batch_id=")

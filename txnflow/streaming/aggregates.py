@@ -7,18 +7,14 @@ each task before the shuffle, which keeps a hot account from loading one state p
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.functions.text import label, non_empty
 from txnflow.operators.codec import PUBLICATION, decode
 from txnflow.operators.copies import drop_copies
-from txnflow.operators.joins import as_lookup
 from txnflow.operators.versions import latest_per_key
 from txnflow.record import pick
-from txnflow.session import materialize
 from txnflow.streaming.jobs import StreamJob, to_current_state
 from txnflow.streaming.replay import replay, replay_in_runs
 
@@ -50,8 +46,9 @@ def velocity_alerts_job(
 ) -> StreamJob:
     """Alert on each sliding window in which an account makes many different transactions.
 
-    Streams cannot count distinct values. So one branch keeps a transaction once per window, to
-    be counted, and the other brings every amount, since a correction may raise the maximum.
+    Streams cannot count distinct values. So a record is split into its id and its amount, and
+    each passes once per window: ids to be counted, and amounts since a correction may raise the
+    maximum.
     """
     keys = ["accountid", "window_start"]
     records = (
@@ -59,9 +56,10 @@ def velocity_alerts_job(
         .where(non_empty("accountid", "transactionid"))
         .withColumn("window_start", F.window("transactiondate", length, slide)["start"])
     )
-    ids = drop_copies(records.select(*keys, "transactionid"), [*keys, "transactionid"])
+    apart = F.expr("stack(2, transactionid, NULL, NULL, transactionamount)")
+    facts = records.select(*keys, apart.alias("transactionid", "transactionamount"))
     alerts = (
-        ids.unionByName(records.select(*keys, "transactionamount"), allowMissingColumns=True)
+        drop_copies(facts, facts.columns)
         .groupBy(*keys)
         .agg(
             F.count("transactionid").alias("transactions"),
@@ -99,30 +97,6 @@ def account_state_job(messages: DataFrame, folder: str) -> StreamJob:
     return to_current_state(state, folder, ["accountid"])
 
 
-def sessions_job(messages: DataFrame, folder: str, idle_minutes: int = 30) -> StreamJob:
-    """Each account's sessions, which end after more than `idle_minutes` without a record.
-
-    `session_window` needs a watermark and gives a whole account to one task. Instead the stream
-    keeps totals per clock slot of that many minutes. No session can end inside a slot, so a late
-    record changes only its own slot, and reading the output chains the slots into sessions.
-    """
-    keys = ["accountid", "slot", "transactionid"]
-    pieces = (
-        _dated(messages, "accountid", "transactionid", "loginattempts")
-        .where(non_empty("accountid"))
-        .withColumn("slot", F.window("transactiondate", f"{idle_minutes} minutes")["start"])
-        .groupBy(*keys)
-        .agg(
-            F.min("transactiondate").alias("first_at"),
-            F.max("transactiondate").alias("last_at"),
-            F.count("*").alias("messages"),
-            F.max("loginattempts").alias("attempts"),
-        )
-    )
-    job = to_current_state(pieces, folder, keys)
-    return replace(job, read=lambda: _chain_sessions(materialize(job.read()), idle_minutes))
-
-
 def stream_hourly_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per channel after streaming the retained topic."""
     return replay(spark, data_dir, hourly_totals_job)
@@ -138,33 +112,5 @@ def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_runs(spark, data_dir, account_state_job)
 
 
-def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions in the retained topic, separated by 30 idle minutes, open ones included."""
-    return replay(spark, data_dir, sessions_job)
-
-
 def _dated(messages: DataFrame, *fields: str) -> DataFrame:
     return decode(messages, pick("transactiondate", *fields)).where("transactiondate IS NOT NULL")
-
-
-def _chain_sessions(pieces: DataFrame, idle_minutes: int) -> DataFrame:
-    # The calendar bounds an account's slots, however many records it has.
-    timeline = Window.partitionBy("accountid").orderBy("slot")
-    resumes_by = F.lag("last_at").over(timeline) + F.expr(f"INTERVAL {idle_minutes} MINUTES")
-    sessions = (
-        pieces.groupBy("accountid", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens", F.coalesce(F.col("first_at") > resumes_by, F.lit(True)))
-        .withColumn("session_start", F.expr("max(if(opens, first_at, NULL))").over(timeline))
-        .select("accountid", "slot", "session_start")
-    )
-    return (
-        pieces.join(as_lookup(sessions), ["accountid", "slot"])
-        .groupBy("accountid", "session_start")
-        .agg(
-            F.max("last_at").alias("session_last"),
-            F.sum("messages").alias("messages"),
-            F.expr("count(DISTINCT nullif(transactionid, ''))").alias("transactions"),
-            F.max("attempts").alias("max_login_attempts"),
-        )
-    )

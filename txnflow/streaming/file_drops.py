@@ -28,7 +28,7 @@ def file_drop_job(
     `<folder>/unusable_files`. Rejected rows go to `<folder>/rejects`. Files must appear whole,
     for example by a rename.
     """
-    spark, columns = topic.spark, export_columns(profiles)
+    spark, columns, profiles = topic.spark, export_columns(profiles), profiles.for_stream()
     unusable = BatchTable(spark, f"{folder}/unusable_files")
     rejects = BatchTable(spark, f"{folder}/rejects")
     # Tells this job's batches from those of any other that appends to the topic.
@@ -52,6 +52,7 @@ def file_drop_job(
 def enrich_stream_by_account(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Stream the export rows and give all rows of an account the same profile from the pool."""
     pool = ProfilePool(read_table(spark, data_dir, "profile_responses"), "accountid", seed)
+    pool = pool.for_stream(normalize_columns(read_table(spark, data_dir, "export_rows")))
     rows = normalize_columns(stream_table(spark, data_dir, "export_rows"))
     enriched = pool.attach(rows).select("row_id", "accountid", *PROFILE_COLUMNS)
     return to_files(enriched, new_folder(spark, "enriched")).drain()

@@ -67,10 +67,10 @@ def to_batches(
     return StreamJob(stream.sparkSession, writer, folder, read)
 
 
-def to_files(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
+def to_files(stream: DataFrame, folder: str) -> StreamJob:
     """Append each row exactly once to the Parquet table `<folder>/table`."""
     spark, path = stream.sparkSession, f"{folder}/table"
-    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    writer = stream.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, writer, folder, lambda: spark.read.schema(stream.schema).parquet(path))
 
 

@@ -12,7 +12,7 @@ from txnflow.functions.dates import MICROS_PER_HOUR
 from txnflow.functions.text import non_empty
 from txnflow.operators.codec import POSITION, decode, message_text
 from txnflow.operators.copies import drop_copies
-from txnflow.operators.joins import Salting, as_lookup
+from txnflow.operators.joins import Salting, StandingLookup, measured_lookup
 from txnflow.operators.versions import current_transactions
 from txnflow.record import pick
 from txnflow.session import materialize
@@ -37,11 +37,13 @@ def baseline_alerts_job(store: DataFrame, messages: DataFrame, folder: str) -> S
         F.max("history_max").alias("history_max"), F.lit(True).alias("account_seen")
     )
     devices = pairs.selectExpr("accountid", "deviceid", "true AS device_seen")
+    known_accounts = StandingLookup(measured_lookup(accounts), ["accountid"], store)
+    known_devices = StandingLookup(measured_lookup(devices), ["accountid", "deviceid"], store)
     alerts = (
         decode(messages, pick("transactionid", "accountid", "deviceid", "transactionamount"))
         .where(non_empty("accountid"))
-        .join(as_lookup(accounts), "accountid", "left")
-        .join(as_lookup(devices), ["accountid", "deviceid"], "left")
+        .transform(known_accounts.attach)
+        .transform(known_devices.attach)
         .selectExpr(
             *POSITION,
             "transactionid",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from txnflow.operators.copies import drop_copies
 from txnflow.operators.versions import current_transactions, latest_per_key
 from txnflow.record import names
 from txnflow.sources.batch_tables import MergedTable
+from txnflow.sources.day_tables import DayTable
 from txnflow.sources.tables import read_table
 from txnflow.streaming.jobs import StreamJob, to_batches, to_files
 from txnflow.streaming.replay import replay_in_runs
@@ -20,16 +22,31 @@ from txnflow.streaming.replay import replay_in_runs
 STARTING_BATCH = -1
 
 
+def archive_table(spark: SparkSession, folder: str) -> DayTable:
+    """The table of `archive_job`, for instance to merge its small files."""
+    return DayTable(spark, f"{folder}/table", "txn_day")
+
+
 def archive_job(messages: DataFrame, folder: str) -> StreamJob:
     """Append every message, decoded, to a table partitioned by the day of its transaction."""
     rows = decode(messages).selectExpr(*PUBLICATION, *names(), "date(transactiondate) AS txn_day")
-    # Gathers a quiet day's rows into one file, and spreads a busy day over several tasks.
-    return to_files(rows.hint("rebalance", "txn_day"), folder, partition_by=["txn_day"])
+    table = archive_table(messages.sparkSession, folder)
+    table.declare(rows.schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Gathers a quiet day's rows into one file, and spreads a busy day over several tasks.
+        table.append(batch.hint("rebalance", "txn_day"), batch_id)
+
+    return to_batches(rows, folder, append, table.current)
 
 
 def archive_topic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per day, after archiving the retained topic across a restart."""
-    archive = replay_in_runs(spark, data_dir, archive_job)
+    return day_totals(replay_in_runs(spark, data_dir, archive_job))
+
+
+def day_totals(archive: DataFrame) -> DataFrame:
+    """What the archive holds for each day."""
     return archive.groupBy("txn_day").agg(
         F.count("*").alias("messages"),
         F.expr("count(DISTINCT nullif(transactionid, ''))").alias("transactions"),
@@ -41,7 +58,7 @@ def archive_topic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_table(spark: SparkSession, folder: str) -> MergedTable:
     """The table of `upsert_job`. Starting rows have no position, so any message beats them."""
-    return MergedTable(spark, f"{folder}/table", ["transactionid"], _last_published)
+    return MergedTable(spark, f"{folder}/table", ["transactionid"], last_published)
 
 
 def upsert_job(store: DataFrame, messages: DataFrame, folder: str) -> StreamJob:
@@ -51,26 +68,17 @@ def upsert_job(store: DataFrame, messages: DataFrame, folder: str) -> StreamJob:
     messages out of order do no harm. Reading the job's output compacts the table first.
     """
     table = transaction_table(store.sparkSession, folder)
-    starting = current_transactions(store, *names()[1:]).selectExpr(
-        *names(),
-        "CAST(NULL AS timestamp) AS msg_timestamp",
-        "CAST(NULL AS bigint) AS msg_partition",
-        "CAST(NULL AS bigint) AS msg_offset",
-        "true AS was_stored",
-    )
-    table.append(starting, STARTING_BATCH)
+    table.append(stored_versions(store, names()[1:]), STARTING_BATCH)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(_last_published(batch), batch_id)
+        table.append(last_published(batch), batch_id)
 
     def read() -> DataFrame:
         table.compact()
         origin = F.when(F.col("msg_offset").isNull(), "kept").when(F.col("was_stored"), "updated")
         return table.current().select(*names(), origin.otherwise("inserted").alias("origin"))
 
-    sound = decode(messages).where(F.col("fault").isNull() & non_empty("transactionid"))
-    changes = sound.selectExpr(*names(), *PUBLICATION, "false AS was_stored")
-    return to_batches(changes, folder, merge_batch, read)
+    return to_batches(published_versions(messages, names()[1:]), folder, merge_batch, read)
 
 
 def upsert_topic_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +103,24 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_runs(spark, data_dir, drop_resends_job)
 
 
-def _last_published(rows: DataFrame) -> DataFrame:
+def stored_versions(store: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The store's current version of each transaction, as a row of the `transaction_table`."""
+    return current_transactions(store, *fields).selectExpr(
+        "transactionid",
+        *fields,
+        "CAST(NULL AS timestamp) AS msg_timestamp",
+        "CAST(NULL AS bigint) AS msg_partition",
+        "CAST(NULL AS bigint) AS msg_offset",
+        "true AS was_stored",
+    )
+
+
+def published_versions(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The sound messages with an id, as rows of the `transaction_table`."""
+    sound = decode(messages).where(F.col("fault").isNull() & non_empty("transactionid"))
+    return sound.selectExpr("transactionid", *fields, *PUBLICATION, "false AS was_stored")
+
+
+def last_published(rows: DataFrame) -> DataFrame:
+    """The version of each transaction that wins among `rows`."""
     return latest_per_key(rows, ["transactionid"], PUBLICATION, was_stored=F.max("was_stored"))
