@@ -34,6 +34,7 @@ def test_awkward_texts_get_the_librarys_ids_whatever_the_batching(file, monkeypa
     any_character = [*range(1, 0xD800), *range(0xE000, 0x20000)]
     texts += ["".join(map(chr, chance.choices(any_character, k=20))) for _ in range(3000)]
     texts += [None, "a" * 10_001, " " * 999, "".join(chance.choices("acgt", k=30_000))]
+    texts += ["".join(texts[:8000]), ""]
     monkeypatch.setattr(bpe, "BATCH_BYTES", 20_000)
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 500)
     encoded = Encoder(Tokenizer.load(file)).encode(pa.array(texts))
@@ -49,7 +50,8 @@ def test_the_digests_of_every_document_are_those_of_the_library(spark, small_dir
     assert Counter(bpe_round_trip(spark, write_corpus(tmp_path, rows)).collect()) == expected
 
 
-def test_decoding_a_column_undoes_encoding_it(spark):
+def test_decoding_a_column_undoes_encoding_it(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH_TOKENS", 5000)
     tokenizer, rows = Tokenizer.load(BYTE_TOKENIZER), [*odd_rows(), (8, "a<|endoftext|> b")]
     encoded = documents(spark, rows).withColumn("ids", tokenizer.encode("text"))
     assert encoded.select(tokenizer.decode("ids")).collect() == [(text or "",) for _, text in rows]

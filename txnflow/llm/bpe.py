@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.corpus import read_documents
 from txnflow.llm.ragged import Ragged, slices_within, stacked
+from txnflow.llm.text_batches import word_by_word
 from txnflow.llm.word_splitting import WordSplitter, to_utf8
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +28,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 # What one task works on at a time, and how many words' ids it remembers between batches.
 BATCH_BYTES = 1 << 21
+BATCH_TOKENS = 1 << 18
 REMEMBERED_WORDS = 150_000
 
 
@@ -201,13 +203,18 @@ class Tokenizer:
         return merged.joined(np.searchsorted(stretches, words.offsets))
 
     def texts_of(self, ids: Ragged) -> pa.Array:
-        known = ids.where((ids.values >= 0) & (ids.values < self.size))
-        texts = []
-        for rows in slices_within(known.lengths, BATCH_BYTES // 8):
-            part = known.take(np.arange(rows.start, rows.stop))
-            data = self.token_bytes.take(part.values).joined(part.offsets).to_binary()
-            texts += [text.decode(errors="replace") for text in data.to_pylist()]
-        return pa.array(texts, pa.string())
+        is_known = (ids.values >= 0) & (ids.values < self.size)
+        ids, texts = ids if is_known.all() else ids.where(is_known), []
+        for rows in slices_within(ids.lengths, BATCH_TOKENS):
+            edges = ids.offsets[rows.start : rows.stop + 1]
+            tokens = ids.values[edges[0] : edges[-1]]
+            if len(tokens) <= BATCH_TOKENS:
+                data = self.token_bytes.take(tokens).joined(edges - edges[0])
+                texts += data.to_binary().to_pylist()
+            else:
+                parts = np.array_split(tokens, len(tokens) // BATCH_TOKENS)
+                texts.append(b"".join(self.token_bytes.take(part).values for part in parts))
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 class Encoder:
@@ -220,8 +227,7 @@ class Encoder:
         self._ids = Ragged(np.array([*specials.values()], np.int32), np.arange(len(specials) + 1))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        batches = slices_within(Ragged.of_bytes(texts).lengths, BATCH_BYTES)
-        return stacked([self._ids.head(0), *(self._encode(texts[rows]) for rows in batches)])
+        return word_by_word(texts, BATCH_BYTES, self._encode)
 
     def _encode(self, texts: pa.Array) -> Ragged:
         words, first_words = self._tokenizer.splitter.split(texts)

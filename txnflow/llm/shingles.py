@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from txnflow.llm.ragged import Ragged, offsets_of, ranges, slices_within, stacked
+from txnflow.llm.text_batches import word_by_word
 
 BATCH_BYTES = 1 << 20
 
@@ -28,6 +29,10 @@ def hash_rows(rows: Ragged) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> Ragged:
     """Per text, a hash of each run of anything but ASCII white space. Null has none."""
+    return word_by_word(texts, BATCH_BYTES, _hashed_words)
+
+
+def _hashed_words(texts: pa.Array) -> Ragged:
     data = Ragged.of_bytes(texts)
     in_word = np.zeros(len(data.values) + 2, bool)
     in_word[1:-1] = (data.values != 0x20) & (data.values - np.uint8(0x09) > 0x0D - 0x09)

@@ -53,8 +53,8 @@ class WordSplitter:
         """The splitter that a `tokenizer.json` describes. Other kinds than the two are refused."""
         added = settings["added_tokens"]
         flags = "single_word", "lstrip", "rstrip", "normalized"
-        if any(token[flag] for token in added for flag in flags):
-            raise ValueError("added tokens must be matched literally")
+        if any(any(map(token.get, flags)) or len(token["content"].split()) > 1 for token in added):
+            raise ValueError("added tokens must be single words that are matched literally")
         specials = tuple(sorted((token["content"] for token in added), key=len, reverse=True))
 
         splitting = settings["pre_tokenizer"] or {}
