@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, odd_rows, sample_rows, words
+from txnflow.llm import buckets
 from txnflow.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from txnflow.llm.minhash import Similarity
 from txnflow.llm.shingles import shingle_sets
+from txnflow.llm.tiles import TILE_KEYS
 
 
 def all_pairs(rows, threshold=0.8, width=5):
@@ -56,19 +58,31 @@ def test_cutting_buckets_into_small_blocks_changes_nothing(spark, rows, as_if_la
     assert Counter(found.collect()) == Counter(all_pairs(rows, 0.7, 3))
 
 
-def test_one_whole_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize("block_nodes", [16, 1000])
+def test_one_whole_row_of_each_class_stays(spark, rows, block_nodes):
     docs = documents(spark, rows)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_nodes=block_nodes)
     assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
     # Two unrelated texts share the id 5, and so two classes bear it.
     expected = [5, *{class_id for _, class_id, _ in all_pairs(rows)}]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def test_a_crowd_of_near_copies_is_paired_up_once_and_not_in_every_band(spark):
+    bands = "transform(sequence(0, 31), band -> if(hash(id, band) % 4 = 0, xxhash64(id), 0))"
+    nodes = spark.range(3000).selectExpr("id AS node", "100 AS shingles", f"{bands} AS signature")
+    members = buckets.shared_buckets(nodes, 128)
+    families = buckets.find_families(members)
+    assert buckets.bucket_seats(members, families, 128).count() == 0
+    assert buckets.family_seats(families, 128, all_pairs=False).count() < 3020
+    tiles = buckets.family_seats(families, 128, all_pairs=True).groupBy(*TILE_KEYS).count()
+    assert tiles.count() == 55 and tiles.where("count > 700").isEmpty()
+
+
 def test_pruning_drops_distant_pairs_and_none_at_the_threshold():
     def survivors(shared, own):
         texts = [
-            " ".join([f"s{pair}.{i}" for i in range(shared)] + [f"{side}{pair}.{i}" for i in range(own)])
+            " ".join(f"{side if i < own else 's'}{pair}.{i}" for i in range(own + shared))
             for pair in range(2000)
             for side in "ab"
         ]

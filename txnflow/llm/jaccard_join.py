@@ -7,8 +7,9 @@
 3. Only the texts of the nodes that remain are fetched, and their pairs are verified exactly.
 4. Each tile reports one row per linked node, from which link counts and classes follow.
 
-No pair is ever a row, and no bucket is capped. A group of n different near copies does cost n²/2
-comparisons, since its links are counted exactly, but those are spread over tiles.
+No pair is ever a row, and no bucket is capped. Counting the links among n different near copies
+does take n²/2 comparisons, spread over tiles. Deduplication needs only the classes, and so compares
+no two that are both similar to their group's leader.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import tiles
+from txnflow.llm import buckets, tiles
+from txnflow.llm.buckets import BLOCK_NODES
 from txnflow.llm.corpus import carried, read_documents, restored
 from txnflow.llm.minhash import Similarity
 from txnflow.llm.ragged import Ragged
@@ -31,10 +33,6 @@ from txnflow.operators.graphs import connected_components
 from txnflow.operators.joins import as_lookup, measured_lookup
 from txnflow.session import materialize, new_folder, write_table
 
-# A block holds about so many nodes, or fewer if their shingles would come to more than this.
-BLOCK_NODES = 512
-BLOCK_SHINGLES = 200_000
-
 
 @dataclass(frozen=True)
 class _Classes:
@@ -61,7 +59,7 @@ def similarity_classes(
     Other columns are ignored. An empty table gives an empty result.
     """
     return (
-        _classes(docs, similarity, block_nodes)
+        _classes(docs, similarity, block_nodes, every_link=True)
         .per_row("left")
         .select(
             "doc_id",
@@ -79,11 +77,12 @@ def drop_near_duplicates(
     Of rows that tie on that, one stays. `docs` is read more than once, so pass a table.
     """
     is_first = F.col("row_key") == F.col("first.row_key")
-    keys = _classes(docs, similarity, block_nodes).per_row("inner").groupBy("row_key")
     affected = as_lookup(
-        keys.agg(F.max(is_first).alias("stays"), F.count("*").alias("rows")).where(
-            "NOT stays OR rows > 1"
-        )
+        _classes(docs, similarity, block_nodes, every_link=False)
+        .per_row("inner")
+        .groupBy("row_key")
+        .agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1")
     )
     keyed = carried(docs, docs.columns, _row_key().alias("row_key"))
     kept = keyed.join(affected, "row_key", "anti")
@@ -99,22 +98,21 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_documents(spark, data_dir))
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> _Classes:
-    folder = new_folder(docs.sparkSession, "jaccard-join")
+def _classes(
+    docs: DataFrame, similarity: Similarity, block_nodes: int, every_link: bool
+) -> _Classes:
     texts = docs.select("doc_id", _row_key().alias("row_key"), "text")
     sketched = texts.select("doc_id", "row_key", _sketch(similarity).alias("sketch"))
-    rows = write_table(sketched.select("doc_id", "row_key", "sketch.*"), f"{folder}/rows")
-    nodes = write_table(
+    rows = _stored(sketched.select("doc_id", "row_key", "sketch.*"))
+    nodes = _stored(
         rows.groupBy("digest", "shingles", "signature")
         .agg(
             F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"),
             F.count("*").alias("copies"),
         )
-        .withColumn("node", F.monotonically_increasing_id()),
-        f"{folder}/nodes",
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    seats = write_table(_candidate_seats(nodes, similarity, block_nodes), f"{folder}/seats")
-    links = write_table(_verified_links(seats, nodes, texts, similarity), f"{folder}/links")
+    links = _links(nodes, texts, similarity, block_nodes, every_link)
     return _Classes(rows, as_lookup(_related(nodes, links)))
 
 
@@ -136,40 +134,54 @@ def _sketch(similarity: Similarity) -> Column:
     return sketch("text")
 
 
-def _candidate_seats(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The tiles in which each node has a pair that pruning leaves to be verified."""
-    postings = nodes.where("shingles > 0").select(
-        "node", "shingles", F.posexplode("signature").alias("band", "bucket")
+def _links(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int, every_link: bool
+) -> DataFrame:
+    """Rows of `node`, `root` and `links`: for every link, or else for enough to connect classes."""
+    verified = partial(_verified, nodes=nodes, texts=texts, similarity=similarity)
+    members = _stored(buckets.shared_buckets(nodes, block_nodes))
+    families = measured_lookup(buckets.find_families(members))
+    kin = families.table
+    if not families.row_count:
+        return verified(buckets.bucket_seats(members, kin, block_nodes), kin)
+
+    within = buckets.family_seats(families.stored, block_nodes, all_pairs=every_link)
+    if every_link:
+        return verified(buckets.bucket_seats(members, kin, block_nodes).union(within), kin)
+    # Those that are linked to their leader are in one class, and need not be compared further.
+    to_leader = verified(within, kin)
+    kin = as_lookup(families.stored.join(to_leader, "node", "semi"))
+    return verified(buckets.bucket_seats(members, kin, block_nodes), kin).union(to_leader)
+
+
+def _verified(
+    seats: DataFrame,
+    families: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+) -> DataFrame:
+    """Prune the pairs of each tile by their signatures, then verify the rest by their texts."""
+    signed = nodes.join(families.drop("shingles"), "node", "left").selectExpr(
+        "node", "copies", "signature", "coalesce(family, -1 - node) AS family"
     )
-    fill = F.greatest(F.col("nodes") / block_nodes, F.col("shingles") / BLOCK_SHINGLES)
-    shared = (
-        postings.groupBy("band", "bucket")
-        .agg(F.count("*").alias("nodes"), F.sum("shingles").alias("shingles"))
-        .where("nodes > 1")
-        .select("band", "bucket", F.least(F.ceil(fill), "nodes").cast("int").alias("blocks"))
+    needed = _stored(
+        _tiled(seats.join(signed, "node"), "family", "signature").mapInArrow(
+            partial(tiles.screen, similarity=similarity), seats.schema.toNullable()
+        )
     )
-    seats = (
-        postings.join(as_lookup(shared), ["band", "bucket"])
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
+    wanted = as_lookup(nodes.join(needed, "node", "semi").select("node", "first.row_key"))
+    fetched = texts.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
+    members = needed.join(fetched, "node").join(signed, "node")
+    return _stored(
+        _tiled(members, "family", "signature", "copies", "text").mapInArrow(
+            partial(tiles.verify, similarity=similarity), "node long, root long, links long"
+        )
     )
-    schema = seats.select(*tiles.TILE_KEYS, "block", "node").schema.toNullable()
-    return _tiled(seats, "signature").mapInArrow(partial(tiles.screen, similarity=similarity), schema)
 
 
-def _verified_links(
-    seats: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    seated = nodes.join(seats, "node", "semi")
-    wanted = as_lookup(seated.select("node", "first.row_key"))
-    fetched = texts.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
-    members = seats.join(fetched, "node").join(nodes, "node")
-    return _tiled(members, "signature", "copies", "text").mapInArrow(
-        partial(tiles.verify, similarity=similarity), "node long, root long, links long"
-    )
+def _stored(rows: DataFrame) -> DataFrame:
+    return write_table(rows, new_folder(rows.sparkSession, "jaccard-join"))
 
 
 def _tiled(seats: DataFrame, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The pairs within a bucket of signatures, worked through inside a task and never made rows.
 
 A large bucket is cut into blocks. A tile is one block against itself or against another, so its
-size is bounded. A pair may share many bands, and belongs to the tile of the first.
+size is bounded. A pair may share a family and many bands, and belongs to the first of these.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from txnflow.llm.ragged import Ragged, offsets_of, ranges, slices_within
 from txnflow.llm.shingles import shingle_sets
 
 TILE_KEYS = ("band", "bucket", "low_block", "high_block")
+FAMILY_BAND = -1
 
 _PAIRS_AT_ONCE = 1 << 17
 _MATRIX_COLUMNS = 2048
@@ -42,10 +43,10 @@ class Tiles:
         """The pairs of members that belong to their tile and survive pruning, a few at a time."""
         signatures = self.members.field("signature").flatten().to_numpy()
         signatures = signatures.reshape(-1, similarity.bands)
-        own_band = self._per_member("band")
+        own_band, family = self._per_member("band"), self.members.field("family").to_numpy()
         for pairs in self._pairs():
-            for band in range(own_band[pairs[0]].max(initial=0)):
-                first, second = signatures[:, band][pairs]
+            for band in range(FAMILY_BAND, own_band[pairs[0]].max(initial=FAMILY_BAND)):
+                first, second = (family if band == FAMILY_BAND else signatures[:, band])[pairs]
                 pairs = pairs[:, (first != second) | (own_band[pairs[0]] <= band)]
             yield similarity.survivors(signatures, pairs)
 
