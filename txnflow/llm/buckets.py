@@ -50,15 +50,18 @@ def find_families(members: DataFrame) -> DataFrame:
 
 
 def bucket_seats(members: DataFrame, families: DataFrame, block_nodes: int) -> DataFrame:
-    """Seats at which all pairs of each bucket meet, but those within its leader's family."""
-    of_leader = families.selectExpr("node AS leader", "family AS leading_family")
-    crowded = (
-        members.where("crowded")
-        .join(families.drop("shingles"), "node", "left")
-        .join(of_leader, "leader", "left")
+    """Seats at which all pairs of each bucket meet, but those within its largest family."""
+    crowded = members.where("crowded").join(families.drop("shingles"), "node", "left")
+    largest = (
+        crowded.where("family IS NOT NULL")
+        .groupBy(*_BUCKET, "family")
+        .count()
+        .groupBy(_BUCKET)
+        .agg(F.max_by("family", "count").alias("largest"))
     )
+    crowded = crowded.join(as_lookup(largest), _BUCKET, "left")
     whole = members.where("NOT crowded").selectExpr(*_BUCKET, "0", "0", "0", "node")
-    return _seats(crowded, F.expr("(family = leading_family) IS TRUE"), block_nodes).union(whole)
+    return _seats(crowded, F.expr("(family = largest) IS TRUE"), block_nodes).union(whole)
 
 
 def family_seats(families: DataFrame, block_nodes: int, all_pairs: bool) -> DataFrame:
