@@ -24,9 +24,10 @@ def parse_json(text: Column, data_type: str) -> Column:
     `from_json` stops after the first value and ignores what trails it. So the text is placed in
     an array, before a sealed value. Only a single whole value leaves that in second place.
     """
-    wanted = DataType.fromDDL(data_type)
-    is_struct = isinstance(wanted, StructType)
-    item = StructType([*wanted]).add(_SEAL, "string") if is_struct else wanted
+    item = DataType.fromDDL(data_type)
+    is_widened = isinstance(item, StructType) and not _text_fields(item)
+    if is_widened:
+        item.add(_SEAL, "string")
     sealed, seal_of = _sealed(item)
     framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(sealed)}]}}"))
     schema = StructType().add(_SEAL, ArrayType(item)).add("fault", "string")
@@ -34,7 +35,7 @@ def parse_json(text: Column, data_type: str) -> Column:
     def only_item(frame: Column) -> Column:
         items = frame[_SEAL]
         whole = frame["fault"].isNull() & (seal_of(F.get(items, 1)) == _SEAL)
-        return F.when(whole, items[0].dropFields(_SEAL) if is_struct else items[0])
+        return F.when(whole, items[0].dropFields(_SEAL) if is_widened else items[0])
 
     return let(F.from_json(framed, schema, _OPTIONS), only_item)
 
@@ -45,10 +46,15 @@ def _sealed(data_type: DataType) -> tuple[object, Callable[[Column], Column]]:
         element, seal_of = _sealed(data_type.elementType)
         return [element], lambda value: seal_of(F.get(value, 0))
     if isinstance(data_type, StructType | MapType):
-        return {_SEAL: _SEAL}, lambda value: value[_SEAL].cast("string")
+        key = _SEAL if isinstance(data_type, MapType) else _text_fields(data_type)[0]
+        return {key: _SEAL}, lambda value: value[key].cast("string")
     return _SEAL, lambda value: value.cast("string")
 
 
+def _text_fields(struct: StructType) -> list[str]:
+    return [field.name for field in struct if field.dataType.typeName() in ("string", "variant")]
+
+
 def json_type(kind: Column) -> Column:
     """JSON's name for a `schema_of_variant`: string, number, boolean, null, object or array."""
     return (

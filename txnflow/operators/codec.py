@@ -128,16 +128,17 @@ def _salvaged_record(text: Column, fields: Sequence[Field]) -> Column:
 
     def convert(readings: Column) -> Column:
         sent, literal = readings[0], F.element_at(readings, -1)
-        record, misfit = sent, F.lit(False)
+        values, misfit = {}, F.lit(False)
         for name in names(texts):
-            value = F.when(sent[name].rlike(_RESPELT_NUMBER), literal[name])
-            record = record.withField(name, F.coalesce(value, sent[name]))
+            respelt = F.when(sent[name].rlike(_RESPELT_NUMBER), literal[name])
+            values[name] = F.coalesce(respelt, sent[name])
         for field in typed:
             variant = sent[field.name]
-            value = _from_variant(variant, field)
-            record = record.withField(field.name, value)
-            misfit |= value.isNull() & (F.schema_of_variant(variant) != "VOID")
-        return record.withField("fault", F.when(misfit, "bad_field"))
+            values[field.name] = _from_variant(variant, field)
+            misfit |= values[field.name].isNull() & (F.schema_of_variant(variant) != "VOID")
+        record = (values[name].alias(name) for name in names(fields))
+        fault = F.when(misfit, "bad_field").alias("fault")
+        return F.when(sent.isNotNull(), F.struct(*record, fault))
 
     # The second reading, made only where needed, has the numbers of text fields in quotes.
     keys = "|".join(names(texts))
