@@ -46,7 +46,7 @@ def test_tiers_hold_every_token_once_in_windows_without_gaps(spark, small_dir, s
     assert len(groups) == len(dict(groups)) and len({tier for _, tier in groups}) >= 3
 
 
-def test_each_piece_has_the_checksum_of_its_ids(spark, small_dir, tmp_path):
+def test_each_piece_has_the_crc_of_its_ids(spark, small_dir, tmp_path):
     rows = dict(sample_rows(small_dir))
     ids = {i: [*found, 1] for i, found in zip(rows, library_ids(WORD_TOKENIZER, rows.values()))}
     pieces = tiered_packing(spark, write_corpus(tmp_path, list(rows.items()))).collect()
