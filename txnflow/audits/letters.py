@@ -20,11 +20,13 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     letters = read_table(spark, data_dir, "dead_letters").dropDuplicates(["letter_id"])
     letters = materialize(open_letters(letters).withColumn("failed_day", F.to_date("failed_at")))
     store = read_table(spark, data_dir, "received_txns").where(non_empty("transactionid"))
-    stored = as_lookup(store.selectExpr("transactionid", "true AS is_stored").distinct())
+    records = letter_records(letters).select("failed_day", "transactionid")
+    # Letters are few beside the store, so their ids pick out the part of it that matters.
+    found = store.join(as_lookup(records.select("transactionid").distinct()), "transactionid")
+    stored = as_lookup(found.selectExpr("transactionid", "true AS is_stored").distinct())
 
     contents = (
-        letter_records(letters)
-        .join(stored, "transactionid", "left")
+        records.join(stored, "transactionid", "left")
         .groupBy("failed_day")
         .agg(
             F.expr("count(*) AS records"),

@@ -8,13 +8,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.fraud.classifier import SIGNALS
-from txnflow.fraud.rules import amount_outliers, double_charges, rapid_location_changes
+from txnflow.fraud.rules import find_amount_outliers, find_double_charges, find_location_changes
 from txnflow.fraud.signals import SIGNAL_FIELDS
 from txnflow.operators.codec import decode
 from txnflow.operators.versions import current_transactions, verdicts
+from txnflow.session import materialize
 from txnflow.sources.tables import read_table
 
-RULES = (amount_outliers, rapid_location_changes, double_charges)
+RULES = {
+    "amount_outliers": find_amount_outliers,
+    "rapid_location_changes": find_location_changes,
+    "double_charges": find_double_charges,
+}
+RULE_FIELDS = [
+    "accountid",
+    "transactiondate",
+    "transactiontype",
+    "transactionamount",
+    "location",
+    "merchantid",
+]
 BASELINE = "all_transactions"
 # Signals are logarithms, shares or flags, so one width of bin suits them all.
 BINS_PER_UNIT = 4
@@ -26,8 +39,9 @@ def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     `precision` is the share of its reviewed alerts that were fraud, `recall` the share of all
     confirmed fraud that it found, and `lift` its precision divided by the baseline's.
     """
-    flagged = {rule.__name__: rule(spark, data_dir) for rule in RULES}
-    flagged[BASELINE] = current_transactions(read_table(spark, data_dir, "received_txns"))
+    store = read_table(spark, data_dir, "received_txns")
+    current = materialize(current_transactions(store, *RULE_FIELDS))
+    flagged = {name: find(current) for name, find in RULES.items()} | {BASELINE: current}
     alerts = reduce(
         DataFrame.union,
         (rows.select(F.lit(name).alias("rule"), "transactionid") for name, rows in flagged.items()),

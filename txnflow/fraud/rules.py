@@ -12,23 +12,41 @@ from txnflow.functions.text import folded, non_empty
 from txnflow.operators.joins import as_lookup
 from txnflow.operators.ordering import previous, scan_in_order
 from txnflow.operators.quantiles import medians, value_counts
-from txnflow.operators.versions import TIMELINE, account_transactions, current_transactions
+from txnflow.operators.versions import (
+    TIMELINE,
+    account_transactions,
+    current_transactions,
+    on_timelines,
+)
 from txnflow.session import materialize
 from txnflow.sources.tables import read_table
 
+OUTLIER_DEVIATIONS = 5
+MIN_DEBITS = 5
+TRAVEL_SECONDS = 3600
+DOUBLE_CHARGE_SECONDS = 60
+
 
 def amount_outliers(
-    spark: SparkSession, data_dir: str, threshold: float = 5, min_debits: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = OUTLIER_DEVIATIONS,
+    min_debits: int = MIN_DEBITS,
 ) -> DataFrame:
-    """Debits over `threshold` median absolute deviations above their account's median.
-
-    Unlike a mean and a standard deviation, a few huge amounts cannot move either figure.
-    """
+    """Debits over `threshold` median absolute deviations above their account's median."""
     store = read_table(spark, data_dir, "received_txns")
+    current = current_transactions(store, "accountid", "transactiontype", "transactionamount")
+    return find_amount_outliers(current, threshold, min_debits)
+
+
+def find_amount_outliers(
+    current: DataFrame, threshold: float = OUTLIER_DEVIATIONS, min_debits: int = MIN_DEBITS
+) -> DataFrame:
+    """Unlike a mean and a standard deviation, the medians are not moved by a few huge amounts."""
     account = ["accountid"]
     debits = materialize(
-        current_transactions(store, "accountid", "transactiontype", "transactionamount")
-        .where("accountid <> '' AND transactiontype = 'Debit' AND transactionamount IS NOT NULL")
+        current.where("accountid <> '' AND transactiontype = 'Debit'")
+        .where("transactionamount IS NOT NULL")
         .selectExpr("transactionid", "accountid", "round(transactionamount * 100) AS cents")
     )
     centres = medians(value_counts(debits, account, "cents"), account, "median_cents")
@@ -50,11 +68,16 @@ def amount_outliers(
 
 
 def rapid_location_changes(
-    spark: SparkSession, data_dir: str, within_seconds: int = 3600
+    spark: SparkSession, data_dir: str, within_seconds: int = TRAVEL_SECONDS
 ) -> DataFrame:
     """Transactions made in another town soon after the account's previous one."""
+    store = read_table(spark, data_dir, "received_txns")
+    return find_location_changes(account_transactions(store, "location"), within_seconds)
+
+
+def find_location_changes(current: DataFrame, within_seconds: int = TRAVEL_SECONDS) -> DataFrame:
     located = (
-        account_transactions(read_table(spark, data_dir, "received_txns"), "location")
+        on_timelines(current)
         .select("transactionid", "accountid", *TIMELINE, folded("location").alias("town"))
         .where(non_empty("town"))
     )
@@ -72,14 +95,23 @@ def rapid_location_changes(
     )
 
 
-def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
+def double_charges(
+    spark: SparkSession, data_dir: str, within_seconds: int = DOUBLE_CHARGE_SECONDS
+) -> DataFrame:
     """Debits that repeat an account's payment to a merchant under another transaction id."""
-    charge = ["accountid", "merchantid", "transactionamount"]
     store = read_table(spark, data_dir, "received_txns")
+    current = account_transactions(store, "merchantid", "transactionamount", "transactiontype")
+    return find_double_charges(current, within_seconds)
+
+
+def find_double_charges(
+    current: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS
+) -> DataFrame:
+    charge = ["accountid", "merchantid", "transactionamount"]
     debits = (
-        account_transactions(store, "merchantid", "transactionamount", "transactiontype")
+        on_timelines(current)
         .where("transactiontype = 'Debit' AND transactionamount > 0 AND merchantid <> ''")
-        .drop("transactiontype")
+        .select("transactionid", *TIMELINE, *charge)
     )
     return _soon_after(debits, charge, within_seconds).selectExpr(
         "transactionid", "prior.transactionid AS previous_transactionid", *charge, "gap_seconds"

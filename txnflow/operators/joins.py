@@ -32,9 +32,13 @@ class Lookup:
     is_broadcast: bool
     totals: Mapping[str, Any]
 
+    @property
+    def hint(self) -> str:
+        return "broadcast" if self.is_broadcast else "merge"
+
     @property
     def table(self) -> DataFrame:
-        return self.stored.hint("broadcast" if self.is_broadcast else "merge")
+        return self.stored.hint(self.hint)
 
 
 def as_lookup(table: DataFrame) -> DataFrame:

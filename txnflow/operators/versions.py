@@ -42,9 +42,13 @@ def current_transactions(store: DataFrame, *columns: str) -> DataFrame:
 
 
 def account_transactions(store: DataFrame, *columns: str) -> DataFrame:
-    """The current transactions with an account and a date, and so a place on a timeline."""
-    current = current_transactions(store, "accountid", "transactiondate", *columns)
-    return current.where(non_empty("accountid") & F.col("transactiondate").isNotNull())
+    """The current transactions that are `on_timelines`."""
+    return on_timelines(current_transactions(store, "accountid", "transactiondate", *columns))
+
+
+def on_timelines(transactions: DataFrame) -> DataFrame:
+    """The transactions with an account and a date, and so a place on a timeline."""
+    return transactions.where(non_empty("accountid") & F.col("transactiondate").isNotNull())
 
 
 def verdicts(reviews: DataFrame, known_at: datetime | None = None) -> DataFrame:

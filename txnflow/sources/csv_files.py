@@ -59,11 +59,13 @@ class CsvFiles:
 
     `files` has `file`, `header` (null if there is none) and `broken` (it ends inside quotes).
     `records` has `file`, `record_no` (from 1) and `fields`, for every record that is complete.
+    `join_hint` says how a table of one row per file is joined, by its measured size.
     """
 
     files: DataFrame
     records: DataFrame
     file_count: int
+    join_hint: str
 
     def check(self, required: Sequence[str]) -> DataFrame:
         """Each file's `header`, `missing_headers` and `status`.
@@ -96,7 +98,7 @@ class CsvFiles:
             lambda name: F.size("header") - F.array_position(F.reverse("header"), name),
         ).cast("array<int>")
         layouts = self.check(list(columns)).where("status = 'ok'")
-        layouts = as_lookup(layouts.select("file", places.alias("places")))
+        layouts = layouts.select("file", places.alias("places")).hint(self.join_hint)
         return self.records.join(layouts, "file").selectExpr(
             *FILE_ORDER,
             *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(columns.values())),
@@ -141,7 +143,7 @@ def scan(lines: DataFrame) -> CsvFiles:
     )
     is_piece = F.expr("place.continues OR place.goes_on")
     records = numbered.where(~is_piece).select(*FILE_ORDER, "line")
-    files = splits.table.where("split = 0").selectExpr("file", "unclosed", "first_line AS line")
+    files = splits.stored.where("split = 0").selectExpr("file", "unclosed", "first_line AS line")
 
     if splits.totals["joined_lines"]:
         pieces = F.sort_array(F.collect_list(F.struct("split", "place.line_no", "line")))
@@ -158,6 +160,7 @@ def scan(lines: DataFrame) -> CsvFiles:
         files.select("file", F.col("unclosed").alias("broken"), fields.alias("header")),
         records.where("record_no > 0").select(*FILE_ORDER, fields.alias("fields")),
         splits.totals["files"],
+        splits.hint,
     )
 
 
