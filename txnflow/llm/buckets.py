@@ -23,14 +23,14 @@ _BUCKET = ["band", "bucket"]
 
 
 def shared_buckets(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each `node` in each bucket of two or more, with the `leader` and whether it is `crowded`."""
+    """Each `node` in each bucket of two or more, and whether that bucket is `crowded`."""
     postings = nodes.where("shingles > 0").select(
         "node", "shingles", F.posexplode("signature").alias(*_BUCKET)
     )
     crowded = (F.count("*") > block_nodes) | (F.sum("shingles") > BLOCK_SHINGLES)
     shared = (
         postings.groupBy(_BUCKET)
-        .agg(F.count("*").alias("nodes"), F.min("node").alias("leader"), crowded.alias("crowded"))
+        .agg(F.count("*").alias("nodes"), crowded.alias("crowded"))
         .where("nodes > 1")
         .drop("nodes")
     )
@@ -38,14 +38,25 @@ def shared_buckets(nodes: DataFrame, block_nodes: int) -> DataFrame:
 
 
 def find_families(members: DataFrame) -> DataFrame:
-    """`node`, `shingles` and `family`, the least leader with which it shares enough buckets."""
+    """`node`, `shingles` and `family`, the best leader with which it shares enough buckets.
+
+    A bucket is led by the node that lies in the most crowded ones, and so nearest to the middle
+    of its group. A leader from the fringe would gather only a part of it.
+    """
+    crowded = members.where("crowded")
+    centrality = as_lookup(crowded.groupBy("node").count())
+    leaders = (
+        crowded.join(centrality, "node")
+        .groupBy(_BUCKET)
+        .agg(F.max(F.struct("count", "node")).alias("leader"))
+    )
     return (
-        members.where("crowded")
+        crowded.join(as_lookup(leaders), _BUCKET)
         .groupBy("node", "shingles", "leader")
         .count()
         .where(F.col("count") >= MIN_SHARED_BUCKETS)
         .groupBy("node", "shingles")
-        .agg(F.min("leader").alias("family"))
+        .agg(F.max("leader")["node"].alias("family"))
     )
 
 
@@ -75,7 +86,8 @@ def _seats(members: DataFrame, is_inner: Column, block_nodes: int) -> DataFrame:
 
     def blocks(side: Column) -> Column:
         # Blocks grow with the bucket, so that neither they nor each node's seats get too many.
-        by_nodes = F.sqrt(4 * F.count_if(side) / block_nodes)
+        smallest_blocks = F.count_if(side) / block_nodes
+        by_nodes = F.least(smallest_blocks, 2 * F.sqrt(smallest_blocks))
         by_shingles = F.sum(F.when(side, F.col("shingles"))) / BLOCK_SHINGLES
         return F.least(F.ceil(F.greatest(by_nodes, by_shingles)), F.count_if(side)).cast("int")
 
