@@ -1,16 +1,18 @@
 """What results alone don't show: where the work runs, and that a failed task changes nothing."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_rows, prose
-from txnflow.llm.bpe import bpe_round_trip
+from txnflow.llm.bpe import WORD_TOKENIZER, Encoder, Tokenizer, bpe_round_trip
 from txnflow.llm.jaccard_join import similarity_classes
 from txnflow.llm.license_scan import license_scan
 from txnflow.llm.quality_rules import quality_rules
@@ -65,3 +67,13 @@ def test_tasks_that_are_run_again_leave_the_same_result(spark, setting, operator
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     retried = operator(docs.withColumn("text", failing_at_first("text")))
     assert Counter(retried.collect()) == Counter(operator(docs).collect())
+
+
+def test_an_encoder_works_where_the_library_is_not_installed(spark, tmp_path):
+    shipped = cloudpickle.dumps((Encoder(Tokenizer.load(WORD_TOKENIZER)), pa.array(["A"])))
+    script = (
+        "import pickle, sys; sys.modules['txnflow'] = None;"
+        "encoder, texts = pickle.load(sys.stdin.buffer); print(*encoder.encode(texts).values)"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path)
+    assert printed.split() == [b"320"]

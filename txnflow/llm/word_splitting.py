@@ -11,7 +11,6 @@ import re
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -161,7 +160,6 @@ def _characters_in(character_class: str, characters: str) -> str:
     return normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(characters)
 
 
-@cache
 def _character_classes() -> np.ndarray:
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     classified = _characters_in(r"\p{L}\p{N}\s", _all_characters())
@@ -170,7 +168,6 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
-@cache
 def _lower_case_table() -> np.ndarray:
     table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     characters = _all_characters().replace("İ", "")
