@@ -27,7 +27,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # What one task works on at a time, and how many words' ids it remembers between batches.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 BATCH_TOKENS = 1 << 18
 REMEMBERED_WORDS = 150_000
 
@@ -227,7 +227,10 @@ class Encoder:
         self._ids = Ragged(np.array([*specials.values()], np.int32), np.arange(len(specials) + 1))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return word_by_word(texts, BATCH_BYTES, self._encode)
+        ids = word_by_word(texts, BATCH_BYTES, self._encode)
+        # Arrow would otherwise hold on to the memory of its hash tables.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _encode(self, texts: pa.Array) -> Ragged:
         words, first_words = self._tokenizer.splitter.split(texts)

@@ -50,10 +50,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         starts = self.offsets[rows]
-        return self.cut(starts, self.offsets[1:][rows] - starts)
-
-    def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
-        """The stretches of `values` that begin at `starts`, as new rows."""
+        lengths = self.offsets[1:][rows] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
     def head(self, rows: int) -> Ragged:

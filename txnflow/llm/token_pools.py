@@ -42,7 +42,9 @@ class Pool:
         return Pieces(doc, start, np.minimum(lengths[doc] - start, limit))
 
     def ids_of(self, pieces: Pieces) -> Ragged:
-        return self.ids.cut(self.ids.offsets[pieces.doc] + pieces.start, pieces.length)
+        cuts = zip(pieces.doc, pieces.start, pieces.start + pieces.length)
+        ids = np.concatenate([self.ids[doc][start:end] for doc, start, end in cuts])
+        return Ragged.of_lengths(ids, pieces.length)
 
 
 @dataclass(frozen=True)
