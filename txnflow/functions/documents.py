@@ -8,14 +8,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
 from txnflow.functions.expressions import let
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
-# No input can know this, and so none can imitate the frame that it is parsed in.
+# No input can know these, and so none can imitate the frame that it is parsed in.
 _SEAL = f"k{secrets.token_hex(8)}"
+_SEAL_NUMBER = secrets.randbits(31)
 
 
 def parse_json(text: Column, data_type: str) -> Column:
@@ -28,27 +29,30 @@ def parse_json(text: Column, data_type: str) -> Column:
     is_widened = isinstance(item, StructType) and not _text_fields(item)
     if is_widened:
         item.add(_SEAL, "string")
-    sealed, seal_of = _sealed(item)
+    sealed, is_sealed = _sealed(item)
     framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(sealed)}]}}"))
     schema = StructType().add(_SEAL, ArrayType(item)).add("fault", "string")
 
     def only_item(frame: Column) -> Column:
         items = frame[_SEAL]
-        whole = frame["fault"].isNull() & (seal_of(F.get(items, 1)) == _SEAL)
+        whole = frame["fault"].isNull() & is_sealed(F.get(items, 1))
         return F.when(whole, items[0].dropFields(_SEAL) if is_widened else items[0])
 
     return let(F.from_json(framed, schema, _OPTIONS), only_item)
 
 
 def _sealed(data_type: DataType) -> tuple[object, Callable[[Column], Column]]:
-    """A value of this type that holds the seal, and how to get the seal out of it."""
+    """A value of this type that holds the seal, and a test for it."""
     if isinstance(data_type, ArrayType):
-        element, seal_of = _sealed(data_type.elementType)
-        return [element], lambda value: seal_of(F.get(value, 0))
+        element, is_sealed = _sealed(data_type.elementType)
+        return [element], lambda value: is_sealed(F.get(value, 0))
     if isinstance(data_type, StructType | MapType):
         key = _SEAL if isinstance(data_type, MapType) else _text_fields(data_type)[0]
-        return {key: _SEAL}, lambda value: value[key].cast("string")
-    return _SEAL, lambda value: value.cast("string")
+        member, is_sealed = _sealed(getattr(data_type, "valueType", StringType()))
+        return {key: member}, lambda value: is_sealed(value[key])
+    if isinstance(data_type, NumericType):
+        return _SEAL_NUMBER, lambda value: value == _SEAL_NUMBER
+    return _SEAL, lambda value: value.cast("string") == _SEAL
 
 
 def _text_fields(struct: StructType) -> list[str]:
