@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_rows, sample_rows, words
 from txnflow.llm import buckets
@@ -74,8 +75,8 @@ def test_a_crowd_of_near_copies_is_paired_up_once_and_not_in_every_band(spark):
     members = buckets.shared_buckets(nodes, 128)
     families = buckets.find_families(members)
     assert buckets.bucket_seats(members, families, 128).count() == 0
-    assert buckets.family_seats(families, 128, all_pairs=False).count() < 3020
-    tiles = buckets.family_seats(families, 128, all_pairs=True).groupBy(*TILE_KEYS).count()
+    assert buckets.family_seats(families, F.expr("node != family"), 128).count() < 3020
+    tiles = buckets.family_seats(families, F.lit(False), 128).groupBy(*TILE_KEYS).count()
     assert tiles.count() == 55 and tiles.where("count > 700").isEmpty()
 
 

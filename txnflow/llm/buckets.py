@@ -75,10 +75,10 @@ def bucket_seats(members: DataFrame, families: DataFrame, block_nodes: int) -> D
     return _seats(crowded, F.expr("(family = largest) IS TRUE"), block_nodes).union(whole)
 
 
-def family_seats(families: DataFrame, block_nodes: int, all_pairs: bool) -> DataFrame:
-    """Seats at which all pairs of each family meet, or else only each member and the leader."""
-    members = families.selectExpr(f"{FAMILY_BAND} AS band", "family AS bucket", "node", "shingles")
-    return _seats(members, F.expr("false" if all_pairs else "node != bucket"), block_nodes)
+def family_seats(families: DataFrame, is_inner: Column, block_nodes: int) -> DataFrame:
+    """Seats at which all pairs of each family meet, but those of two inner members."""
+    members = families.selectExpr("*", f"{FAMILY_BAND} AS band", "family AS bucket")
+    return _seats(members, is_inner, block_nodes)
 
 
 def _seats(members: DataFrame, is_inner: Column, block_nodes: int) -> DataFrame:

@@ -138,26 +138,28 @@ def _links(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int, every_link: bool
 ) -> DataFrame:
     """Rows of `node`, `root` and `links`: for every link, or else for enough to connect classes."""
-    verified = partial(_verified, nodes=nodes, texts=texts, similarity=similarity)
     members = _stored(buckets.shared_buckets(nodes, block_nodes))
     families = measured_lookup(buckets.find_families(members))
-    kin = families.table
+    verified = partial(_verified, families=families.table, texts=texts, similarity=similarity)
+    seats = buckets.bucket_seats(members, families.table, block_nodes)
     if not families.row_count:
-        return verified(buckets.bucket_seats(members, kin, block_nodes), kin)
-
-    within = buckets.family_seats(families.stored, block_nodes, all_pairs=every_link)
+        return verified(seats, nodes)
     if every_link:
-        return verified(buckets.bucket_seats(members, kin, block_nodes).union(within), kin)
-    # Those that are linked to their leader are in one class, and need not be compared further.
-    to_leader = verified(within, kin)
-    kin = as_lookup(families.stored.join(to_leader, "node", "semi"))
-    return verified(buckets.bucket_seats(members, kin, block_nodes), kin).union(to_leader)
+        all_pairs = buckets.family_seats(families.stored, F.lit(False), block_nodes)
+        return verified(seats.union(all_pairs), nodes)
+
+    around_leader = buckets.family_seats(families.stored, F.expr("node != family"), block_nodes)
+    to_leader = verified(around_leader, nodes.join(families.table, "node", "semi"))
+    # Those that are linked to their leader are in one class, and need not meet each other.
+    settled = families.stored.join(to_leader.groupBy("node").count(), "node", "left")
+    open_pairs = buckets.family_seats(settled, F.isnotnull("count"), block_nodes)
+    return verified(seats.union(open_pairs), nodes).union(to_leader)
 
 
 def _verified(
     seats: DataFrame,
-    families: DataFrame,
     nodes: DataFrame,
+    families: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
 ) -> DataFrame:
