@@ -54,11 +54,6 @@ def carried(docs: DataFrame, columns: Sequence[str], *derived: Column) -> DataFr
     return docs.select(*(_column(name).alias(_slot(i)) for i, name in enumerate(columns)), *derived)
 
 
-def carried_name(columns: Sequence[str], name: str) -> str:
-    """The name that `carried` gave to one of `columns`."""
-    return _slot([column.lower() for column in columns].index(name))
-
-
 def restored(rows: DataFrame, columns: Sequence[str], *results: str) -> DataFrame:
     """The carried `columns` under their own names, then `results`."""
     return rows.select(*(F.col(_slot(i)).alias(name) for i, name in enumerate(columns)), *results)

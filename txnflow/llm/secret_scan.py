@@ -5,18 +5,16 @@ pass by luck, so the Benjamini-Hochberg procedure decides how good a result must
 apart for each encoding and length, from all tokens of the corpus: strictly where most are words,
 and leniently where most are keys.
 
-The texts are read once, by built-in functions alone, and never shuffled.
+The texts are searched by built-in functions alone, and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.expressions import constant, let
-from txnflow.llm.corpus import carried, carried_name, read_documents, restored, whole_text
+from txnflow.llm.corpus import read_documents, whole_text
 from txnflow.llm.randomness import encoding_of, text_p_value
 from txnflow.llm.spans import find_all, masked
 from txnflow.session import new_folder, write_table
@@ -49,7 +47,13 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     Those of different kinds may overlap. A null or empty text has none. Every row is answered,
     repeated ones and those with a null `doc_id` too. An empty table gives an empty result.
     """
-    return restored(_scanned(docs, ["doc_id"], false_discovery_rate), ["doc_id"], "secrets")
+    known, candidates = _known_secrets(whole_text()), _candidates(whole_text())
+    found = write_table(
+        docs.select("doc_id", known.alias("known"), candidates.alias("candidates")),
+        new_folder(docs.sparkSession, "secret-candidates"),
+    )
+    secrets = _secrets(found, F.col("known"), F.col("candidates"), false_discovery_rate)
+    return found.select("doc_id", secrets.alias("secrets"))
 
 
 def mask_secrets(
@@ -57,12 +61,11 @@ def mask_secrets(
 ) -> DataFrame:
     """All rows and columns of `docs`, with `mask` in place of each stretch of secrets in `text`.
 
-    A text without secrets stays as it is, a null one too.
+    A text without secrets stays as it is, a null one too. `docs` is read twice and not copied.
     """
-    text = carried_name(docs.columns, "text")
-    scanned = _scanned(docs, docs.columns, false_discovery_rate)
-    cleaned = let(F.col("secrets"), lambda secrets: masked(F.col(text), secrets, mask))
-    return restored(scanned.withColumn(text, cleaned), docs.columns)
+    known, candidates = _known_secrets(whole_text()), _candidates(whole_text())
+    secrets = _secrets(docs, known, candidates, false_discovery_rate)
+    return docs.withColumn("text", let(secrets, lambda spans: masked(F.col("text"), spans, mask)))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,25 +103,18 @@ def least_levels(candidates: DataFrame, false_discovery_rate: float) -> dict[str
     )
 
 
-def _scanned(docs: DataFrame, columns: Sequence[str], false_discovery_rate: float) -> DataFrame:
-    known, candidates = _known_secrets(whole_text()), _candidates(whole_text())
-    found = write_table(
-        carried(docs, columns, known.alias("known"), candidates.alias("candidates")),
-        new_folder(docs.sparkSession, "secret-candidates"),
-    )
-    levels = least_levels(found.select(F.inline("candidates")), false_discovery_rate)
-    needed = constant(levels, "map<string, int>")
-    discoveries = F.filter("candidates", lambda c: c["level"] >= needed[c["stratum"]])
-    ordered = F.sort_array(F.concat("known", _ranked(discoveries, "random")))
-    secrets = F.transform(
-        ordered,
+def _secrets(rows: DataFrame, known: Column, candidates: Column, rate: float) -> Column:
+    """The `known` spans, and the `candidates` that are discoveries among those of all `rows`."""
+    needed = constant(least_levels(rows.select(F.inline(candidates)), rate), "map<string, int>")
+    discoveries = F.filter(candidates, lambda c: c["level"] >= needed[c["stratum"]])
+    return F.transform(
+        F.sort_array(F.concat(known, _ranked(discoveries, "random"))),
         lambda span: F.struct(
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
         ),
     )
-    return found.withColumn("secrets", secrets)
 
 
 def _known_secrets(text: Column) -> Column:
