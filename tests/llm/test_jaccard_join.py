@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_rows, sample_rows, words
-from txnflow.llm import buckets
+from tests.samples import frame
+from txnflow.llm import buckets, cores
 from txnflow.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from txnflow.llm.minhash import Similarity
 from txnflow.llm.shingles import shingle_sets
@@ -40,6 +41,16 @@ def variants(seed, count, length=150):
     return [" ".join(f"new{i}" if i in at else w for i, w in enumerate(original)) for at in changed]
 
 
+def edits(seed, count, length, changed):
+    """Versions of a text that is not among them, each with `changed` words of its own."""
+    original, chance = words(seed, length), np.random.default_rng(seed + changed)
+    places = (chance.choice(length, changed, replace=False) for _ in range(count))
+    return [
+        " ".join(f"own{changed}.{n}" if i in at else word for i, word in enumerate(original))
+        for n, at in enumerate(places)
+    ]
+
+
 @pytest.fixture(scope="module")
 def rows(small_dir):
     numbered = [f"w{n}" for n in range(400)]
@@ -80,6 +91,22 @@ def test_a_crowd_of_near_copies_is_paired_up_once_and_not_in_every_band(spark):
     assert tiles.count() == 55 and tiles.where("count > 700").isEmpty()
 
 
+def test_a_core_gathers_around_the_text_that_its_members_were_edited_from(spark):
+    close, far = edits(3, 200, 110, changed=1), edits(3, 10, 110, changed=8)
+    members = [(node, 0, text) for node, text in enumerate(close + far)]
+    table = frame(spark, "node bigint, family bigint, text string", members)
+    core = cores.core_members(table, Similarity()).collect()
+    assert sorted(row.node for row in core) == list(range(len(close)))
+
+
+def test_links_within_and_around_a_core_equal_those_of_all_pairs(spark):
+    texts = [text for changed in (1, 2, 3) for text in edits(4, 120 // changed, 160, changed)]
+    rows = list(enumerate([*texts, *texts[::7], *edits(5, 60, 60, changed=1)]))
+    rows += rows[:9] * 6
+    found = similarity_classes(documents(spark, rows), block_nodes=16)
+    assert Counter(found.collect()) == Counter(all_pairs(rows))
+
+
 def test_pruning_drops_distant_pairs_and_none_at_the_threshold():
     def survivors(shared, own):
         texts = [

@@ -7,9 +7,10 @@
 3. Only the texts of the nodes that remain are fetched, and their pairs are verified exactly.
 4. Each tile reports one row per linked node, from which link counts and classes follow.
 
-No pair is ever a row, and no bucket is capped. Counting the links among n different near copies
-does take n²/2 comparisons, spread over tiles. Deduplication needs only the classes, and so compares
-no two that are both similar to their group's leader.
+No pair is ever a row, and no bucket is capped. In a large group of near copies, those close to its
+centre are proven similar to each other by one comparison each, and only the others are paired up.
+Deduplication needs only the classes, and so compares no two that are both similar to their group's
+leader.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import buckets, tiles
+from txnflow.llm import buckets, cores, tiles
 from txnflow.llm.buckets import BLOCK_NODES
 from txnflow.llm.corpus import carried, read_documents, restored
 from txnflow.llm.minhash import Similarity
@@ -145,15 +146,37 @@ def _links(
     if not families.row_count:
         return verified(seats, nodes)
     if every_link:
-        all_pairs = buckets.family_seats(families.stored, F.lit(False), block_nodes)
-        return verified(seats.union(all_pairs), nodes)
-
-    around_leader = buckets.family_seats(families.stored, F.expr("node != family"), block_nodes)
-    to_leader = verified(around_leader, nodes.join(families.table, "node", "semi"))
-    # Those that are linked to their leader are in one class, and need not meet each other.
-    settled = families.stored.join(to_leader.groupBy("node").count(), "node", "left")
+        known = _core_links(families.stored, nodes, texts, similarity, block_nodes)
+    else:
+        around_leader = buckets.family_seats(families.stored, F.expr("node != family"), block_nodes)
+        known = verified(around_leader, nodes.join(families.table, "node", "semi"))
+    # The members of a family that these links settle need not meet each other.
+    settled = families.stored.join(known.groupBy("node").count(), "node", "left")
     open_pairs = buckets.family_seats(settled, F.isnotnull("count"), block_nodes)
-    return verified(seats.union(open_pairs), nodes).union(to_leader)
+    return verified(seats.union(open_pairs), nodes).union(known)
+
+
+def _core_links(
+    families: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    block_nodes: int,
+) -> DataFrame:
+    """The links within the core of each family that is too large for a single block."""
+    sizes = families.groupBy("family").count()
+    large = measured_lookup(sizes.where(F.col("count") > block_nodes))
+    if not large.row_count:
+        return families.selectExpr("node", "node AS root", "0L AS links").limit(0)
+    members = nodes.join(families.join(large.table, "family", "semi"), "node")
+    fetched = _stored(_with_text(members, texts, "family", "copies"))
+    return cores.links_within(_stored(cores.core_members(fetched, similarity).distinct()))
+
+
+def _with_text(nodes: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """`node`, `columns` and the `text` of the node's first row, as often as that row comes."""
+    wanted = as_lookup(nodes.select("node", *columns, "first.row_key"))
+    return texts.join(wanted, "row_key").select("node", *columns, "text")
 
 
 def _verified(
@@ -172,8 +195,7 @@ def _verified(
             partial(tiles.screen, similarity=similarity), seats.schema.toNullable()
         )
     )
-    wanted = as_lookup(nodes.join(needed, "node", "semi").select("node", "first.row_key"))
-    fetched = texts.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
+    fetched = _with_text(nodes.join(needed, "node", "semi"), texts).dropDuplicates(["node"])
     members = needed.join(fetched, "node").join(signed, "node")
     return _stored(
         _tiled(members, "family", "signature", "copies", "text").mapInArrow(
