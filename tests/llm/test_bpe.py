@@ -57,6 +57,15 @@ def test_decoding_a_column_undoes_encoding_it(spark, monkeypatch):
     assert encoded.select(tokenizer.decode("ids")).collect() == [(text or "",) for _, text in rows]
 
 
+@pytest.mark.parametrize("file", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, file):
+    # These corrupted texts are made up for the test.
+    broken = [b"caf\xe9 au lait", b"cut off \xf0\x9f", b"\x98\x80", b"a \xed\xa0\x80 b", b"sound"]
+    table = frame(spark, "data binary", zip(broken)).selectExpr("string(data) AS text")
+    encoded = table.select(Tokenizer.load(file).encode("text")).toArrow()[0].to_pylist()
+    assert encoded == library_ids(file, (text.decode(errors="replace") for text in broken))
+
+
 def test_any_ids_are_decoded_as_the_library_does(spark):
     chance = random.Random(2)
     lists = [chance.choices([*range(300), 50_256, 60_000], k=12) for _ in range(500)]

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.texts import junk, library_ids, odd_rows, prose, write_corpus
+from tests.samples import frame
 from txnflow.llm import (
     bpe,
     jaccard_join,
@@ -45,6 +46,16 @@ def test_masking_keeps_the_columns_and_counts_the_characters_anew(spark, tmp_pat
     assert sorted(row[:3] for row in cleaned.collect()) == expected
 
 
+def test_a_corrupted_text_is_masked_in_the_right_place_and_packed(spark):
+    # These corrupted texts are made up for the test.
+    rows = [(1, b"\xf0\x9f caf\xe9 token=abcdefgh end"), (2, b"caf\xe9 end")]
+    docs = frame(spark, "doc_id bigint, data binary", rows).selectExpr("*", "string(data) AS text")
+    masked = corpus_pipeline.remove_secrets(spark, docs, "unused")
+    pieces = corpus_pipeline.pack_sequences(spark, masked, "unused").orderBy("doc_id").collect()
+    expected = library_ids(bpe.WORD_TOKENIZER, ["\ufffd caf\ufffd [SECRET] end", "caf\ufffd end"])
+    assert [np.frombuffer(piece.ids, "<u4")[:-1].tolist() for piece in pieces] == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [

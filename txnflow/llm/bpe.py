@@ -155,7 +155,10 @@ class Tokenizer:
         return self.merges.size
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text. Null and empty texts have none; no token is added."""
+        """The ids of a whole text. Null and empty texts have none; no token is added.
+
+        Bytes that are not UTF-8 are encoded as U+FFFD.
+        """
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -71,8 +71,13 @@ class WordSplitter:
         raise ValueError("unsupported normalizer or pre-tokenizer")
 
     def split(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The words as code points, and the offsets of each text's words. Null is empty."""
-        parts, first_parts, is_special = self._around_specials(texts.fill_null("").to_pylist())
+        """The words as code points, and the offsets of each text's words.
+
+        Null is empty. Spark does not check that a string is UTF-8, so other bytes become U+FFFD.
+        """
+        data = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        decoded = [text.decode(errors="replace") for text in data]
+        parts, first_parts, is_special = self._around_specials(decoded)
         if self.lower_case is not None:
             parts = [p if special else _composed(p) for p, special in zip(parts, is_special)]
         edges = offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)))
