@@ -48,6 +48,16 @@ def test_stored_fingerprints_reveal_a_small_difference_without_the_texts(spark):
     assert found == [change(*pairs[0]), change(*pairs[1]), None, (1.0, [], [])]
 
 
+def test_an_edit_in_a_text_without_line_breaks_is_traced_to_its_sentence(spark):
+    unbroken = " ".join(prose(1, 1200).split("\n"))
+    pairs = [(f"{unbroken} Old end.", f"{unbroken} New end."), ("One. Old end.", "One. New end.")]
+    table = frame(spark, "text string, other string", pairs)
+    compared = table.select(compare_fingerprints(fingerprint("text"), fingerprint("other")))
+    long, short = (row[0] for row in compared.collect())
+    assert long == (100 / 102, *change("Old end.", "New end.")[1:])
+    assert short.likeness == 0
+
+
 def test_all_fingerprints_have_one_size_and_other_widths_are_refused(spark):
     prints = [row[0] for row in documents(spark, odd_rows()).select(fingerprint("text")).collect()]
     assert set(map(len, prints)) == {64 * WIDTH}

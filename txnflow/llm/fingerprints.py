@@ -5,11 +5,14 @@ small size for any text, and two of them reveal a difference of up to about ten
 either text. A larger difference is recovered from tables of twice the size, again and again.
 
 A paragraph is a line with anything but white space, trimmed. Their order does not count, but a
-repeated one counts each time. A null text is an empty one. Nothing is shuffled.
+repeated one counts each time. In an overlong line each sentence stands for a paragraph, or else one
+edit would change all of a text that has lost its line breaks. A null text is an empty one. Nothing
+is shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,7 +26,9 @@ from txnflow.llm.invertible_bloom import LANES, PEELED, Tables
 from txnflow.llm.ragged import Ragged
 
 WIDTH = 8
+LONGEST_PARAGRAPH_BYTES = 512
 
+_SENTENCE_GAP = re.compile(rb" (?<=[.!?] )")
 _CHANGE = "likeness double, removed array<long>, added array<long>"
 _COMPARISON = f"struct<fingerprint string, {_CHANGE}, width int>"
 
@@ -31,8 +36,9 @@ _COMPARISON = f"struct<fingerprint string, {_CHANGE}, width int>"
 def paragraph_digests(text: bytes) -> Iterator[int]:
     """The digest of each paragraph of a UTF-8 text, by which a recovered one can be found."""
     seen = Counter()
-    for line in text.split(b"\n"):
-        if paragraph := line.strip():
+    for line in map(bytes.strip, text.split(b"\n")):
+        parts = _SENTENCE_GAP.split(line) if len(line) > LONGEST_PARAGRAPH_BYTES else [line]
+        for paragraph in filter(None, map(bytes.strip, parts)):
             yield xxhash.xxh3_64_intdigest(paragraph, seed=seen[paragraph])
             seen[paragraph] += 1
 
