@@ -58,6 +58,11 @@ def test_an_edit_in_a_text_without_line_breaks_is_traced_to_its_sentence(spark):
     assert short.likeness == 0
 
 
+def test_short_paragraphs_that_repeat_all_get_digests_of_their_own():
+    lines = [b"%d" % n for n in range(200)] * 300
+    assert len(set(paragraph_digests(b"\n".join(lines)))) == len(lines)
+
+
 def test_all_fingerprints_have_one_size_and_other_widths_are_refused(spark):
     prints = [row[0] for row in documents(spark, odd_rows()).select(fingerprint("text")).collect()]
     assert set(map(len, prints)) == {64 * WIDTH}

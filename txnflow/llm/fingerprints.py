@@ -39,7 +39,8 @@ def paragraph_digests(text: bytes) -> Iterator[int]:
     for line in map(bytes.strip, text.split(b"\n")):
         parts = _SENTENCE_GAP.split(line) if len(line) > LONGEST_PARAGRAPH_BYTES else [line]
         for paragraph in filter(None, map(bytes.strip, parts)):
-            yield xxhash.xxh3_64_intdigest(paragraph, seed=seen[paragraph])
+            # The count is not given as the seed, under which different short texts would collide.
+            yield xxhash.xxh3_64_intdigest(b"%d %b" % (seen[paragraph], paragraph))
             seen[paragraph] += 1
 
 
@@ -125,7 +126,8 @@ def _change(peeled: np.ndarray, old_sizes: np.ndarray) -> dict:
 
 def _digests(texts: pa.Array) -> Ragged:
     data = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    digests = pa.array([list(paragraph_digests(text)) for text in data], pa.list_(pa.uint64()))
+    # A digest that a table held twice could not be peeled at any size.
+    digests = pa.array([set(paragraph_digests(text)) for text in data], pa.list_(pa.uint64()))
     return Ragged.of_lists(digests, null=0)
 
 
