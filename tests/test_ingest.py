@@ -1,6 +1,7 @@
 """The ingest and its variants. The faulty exports are made up for the tests."""
 
 import logging
+import re
 import uuid
 from contextlib import contextmanager, nullcontext
 
@@ -94,6 +95,33 @@ def test_a_failed_lookup_drops_its_row_but_not_the_run(spark, tmp_path, topic, r
     assert spark.read.parquet(rejects).first().faults == [("profile", "no_body", None)]
 
 
+@pytest.mark.parametrize("way", ["whole", "resumed", "watched"])
+def test_a_task_that_asks_the_service_needs_one_python_process(
+    spark, tmp_path, topic, rejects, monkeypatch, capsys, way
+):
+    attach = ProfileService.attach
+
+    def explained(self, rows):
+        attached = attach(self, rows)
+        attached.explain()
+        return attached
+
+    monkeypatch.setattr(ProfileService, "attach", explained)
+    write_export(tmp_path / "in/a.csv", {}, {"transactionid": "T2", "location": "two\nlines"})
+    path, profiles = str(tmp_path / "in"), service(tmp_path / "calls")
+    if way == "whole":
+        ingest_csv(path, topic, profiles, rejects)
+    elif way == "resumed":
+        rows = read_exports(spark, path, profiles)
+        publish_missing(rows, topic, profiles, FILE_ORDER, lambda faulty: None)
+    else:
+        file_drop_job(path, topic, profiles, str(tmp_path / "job")).drain()
+
+    assert sorted(ids(topic)) == ["T1", "T2"]
+    assert len(list((tmp_path / "calls").iterdir())) == 2
+    assert re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out) == ["MapInArrow"]
+
+
 def test_a_missing_header_fails_before_any_output(tmp_path, topic, pool, rejects):
     write_export(tmp_path / "in/good.csv", {})
     write_export(tmp_path / "in/bad.csv", {}, without="IP Address")

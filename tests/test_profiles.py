@@ -1,9 +1,12 @@
 """Looking up, parsing and drawing profiles. The faulty responses are made up for the tests."""
 
 import json
+import tracemalloc
 from collections import Counter
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
+from threading import Barrier
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +61,41 @@ def test_every_row_gets_its_own_answer_and_failures_do_not_raise(spark):
     assert sorted(answers.collect()) == expected
 
 
+@pytest.mark.parametrize("in_flight", [1, 2])
+@pytest.mark.parametrize("count, body_bytes, most_mb", [(1000, 100_000, 24), (10_001, 10, 2)])
+def test_a_task_holds_few_answers_at_a_time(spark, in_flight, count, body_bytes, most_mb):
+    def send(method, url, body, timeout):
+        # The status tells how many bytes the task has held at most.
+        return Response(tracemalloc.get_traced_memory()[1], url.encode().ljust(body_bytes))
+
+    @contextmanager
+    def measured():
+        # The first array of a process makes Arrow import pandas, which is not to be counted.
+        pa.array([])
+        tracemalloc.start()
+        try:
+            yield send
+        finally:
+            tracemalloc.stop()
+
+    asked = spark.range(count, numPartitions=1)
+    answers = http_get(asked, F.col("id").cast("string"), measured, in_flight=in_flight)
+    own = F.col("body") == F.rpad(F.col("id").cast("string"), body_bytes, " ")
+    rows = answers.select("id", own.alias("own"), "http_status").collect()
+    assert [(row.id, row.own) for row in rows] == [(n, True) for n in range(count)]
+    assert max(row.http_status for row in rows) < most_mb << 20
+
+
+def test_requests_are_in_flight_together(spark):
+    @contextmanager
+    def in_fours():
+        together = Barrier(4, timeout=30)
+        yield lambda *request: Response(200 + together.wait())
+
+    answers = http_get(spark.range(2000, numPartitions=1), F.lit(""), in_fours, in_flight=4)
+    assert Counter(column(answers, "http_status")) == dict.fromkeys(range(200, 204), 500)
+
+
 def test_a_row_that_was_never_recorded_has_no_response(spark):
     rows = frame(spark, "row_id string", [["0"], ["1"], ["not a number"]])
     attached = RecordedProfiles(responses(spark, [profile_body()])).attach(rows)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from copy import copy
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +21,16 @@ from txnflow.functions.text import decode_utf8
 from txnflow.operators.joins import StandingLookup, measured_lookup
 from txnflow.operators.ordering import number_rows
 from txnflow.record import PROFILE_FIELDS, names
-from txnflow.session import configure
-from txnflow.sources.http import Transport, network
+from txnflow.session import configure, materialize
+from txnflow.sources.http import Response, Transport, network
 
 PROFILE_COLUMNS = names(PROFILE_FIELDS)
 LOOKUP_TIMEOUT_SECONDS = 30
+# A task hands its answers on as soon as it has this many, or this many bytes of them.
+PORTION_ANSWERS = 1000
+PORTION_BYTES = 4 << 20
+# How many requests each thread may get ahead of a slow answer.
+REQUESTS_AHEAD = 32
 
 
 def http_get(
@@ -35,8 +42,8 @@ def http_get(
 ) -> DataFrame:
     """Fetch `url` for each row, adding `http_status`, `body` and `error`. No failure raises.
 
-    Each task keeps up to `in_flight` requests going, on connections that it reuses. Every action
-    on the result fetches again, so materialize it.
+    Each task keeps up to `in_flight` requests going, on connections that it reuses, and hands the
+    answers on in small portions. Every action on the result fetches again, so materialize it.
     """
     configure(rows.sparkSession)
     schema = StructType([*rows.schema]).add("http_status", "integer")
@@ -45,19 +52,42 @@ def http_get(
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with transport() as send, ThreadPoolExecutor(in_flight) as threads:
             for batch in batches:
-                urls = batch["_url"].to_pylist()
-                answers = list(threads.map(lambda each: send("GET", each, None, timeout), urls))
-                yield (
-                    batch.drop_columns(["_url"])
-                    .append_column("http_status", pa.array((a.status for a in answers), pa.int32()))
-                    .append_column("body", pa.array((a.body for a in answers), pa.binary()))
-                    .append_column("error", pa.array((a.error for a in answers), pa.string()))
-                )
+                requests = (("GET", each, None, timeout) for each in batch["_url"].to_pylist())
+                if in_flight == 1:
+                    answers = (send(*request) for request in requests)
+                else:
+                    submitted = (threads.submit(send, *request) for request in requests)
+                    answers = _awaited(submitted, in_flight * REQUESTS_AHEAD)
+                yield from _in_portions(batch.drop_columns(["_url"]), answers)
 
     fetched = rows.withColumn("_url", url).mapInArrow(fetch_partition, schema)
     return fetched.withColumn("body", decode_utf8(F.col("body")))
 
 
+def _awaited(submitted: Iterator[Future[Response]], ahead: int) -> Iterator[Response]:
+    """The answers in the order of their requests, of which at most `ahead` are open at once."""
+    waiting = deque(islice(submitted, ahead))
+    while waiting:
+        yield waiting.popleft().result()
+        waiting.extend(islice(submitted, 1))
+
+
+def _in_portions(rows: pa.RecordBatch, answers: Iterator[Response]) -> Iterator[pa.RecordBatch]:
+    """`rows` with their answers. Spark sized the batch before it could know how large those are."""
+    held, size = [], 0
+    for done, answer in enumerate(answers, 1):
+        held.append(answer)
+        size += len(answer.body or b"")
+        if len(held) == PORTION_ANSWERS or size >= PORTION_BYTES or done == rows.num_rows:
+            yield (
+                rows.slice(done - len(held), len(held))
+                .append_column("http_status", pa.array((a.status for a in held), pa.int32()))
+                .append_column("body", pa.array((a.body for a in held), pa.binary()))
+                .append_column("error", pa.array((a.error for a in held), pa.string()))
+            )
+            held, size = [], 0
+
+
 def parse_profiles(responses: DataFrame) -> DataFrame:
     """Replace `body` by `outcome` and the profile fields of its first result.
 
@@ -100,6 +130,10 @@ class Profiles(ABC):
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `outcome` and the profile fields to each row, as `parse_profiles` gives them."""
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """The same rows, made ready for `attach` when they come straight from CSV files."""
+        return rows
+
     def for_stream(self, expected: DataFrame | None = None) -> Profiles:
         """The same source, prepared for many micro-batches of rows like `expected`."""
         return self
@@ -125,6 +159,11 @@ class ProfileService(Profiles):
     def attach(self, rows: DataFrame) -> DataFrame:
         return parse_profiles(self._ask(rows).drop("http_status", "error"))
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        # Reading CSV takes a Python process, and so does asking. A task that did both would need
+        # two at once; one step after the other, they use the same.
+        return materialize(rows)
+
     def fetch(self, spark: SparkSession, count: int) -> DataFrame:
         """`count` responses to fill a `ProfilePool`, which spares the service a call per row."""
         return self._ask(spark.range(count).toDF("row_id"))

@@ -58,7 +58,7 @@ def ingest_csv(
         bookmarks = Bookmarks(topic.spark, bookmarks_path, *FILE_ORDER)
         rows = bookmarks.remaining(rows)
     if budget is None:
-        judged = judge(rows, profiles)
+        judged = judge(profiles.stage(rows), profiles)
     else:
         rows = judged = judge_within_budget(rows, profiles, budget, *FILE_ORDER)
     counts = publish(judged, topic, append_to(rejects_path), FILE_ORDER if keep_order else ())
@@ -121,7 +121,7 @@ def publish_missing(
     """
     carried = decode(topic.read(), pick("transactionid")).select("transactionid").distinct()
     missing = rows.where(non_empty("transactionid")).join(carried, "transactionid", "anti")
-    judged = materialize(judge(missing, profiles))
+    judged = materialize(judge(profiles.stage(missing), profiles))
     set_aside(rejected(judged))
     due, count = materialize_counted(latest_per_key(accepted(judged), ["transactionid"], order))
     if count:

@@ -38,7 +38,7 @@ def file_drop_job(
         files = csv_files.scan(lines)
         unusable.append(files.check(list(columns)).where("status <> 'ok'"), batch_id)
         publish(
-            judge(files.select(columns), profiles),
+            judge(profiles.stage(files.select(columns)), profiles),
             topic,
             set_aside=lambda rows: rejects.append(rows, batch_id),
             token=f"{job_id}-{batch_id}",
