@@ -1,5 +1,6 @@
 """Tables that micro-batches write to."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.errors import PySparkException
 
 from tests.compare import column
 from tests.samples import frame
+from tests.work import work_done
 from txnflow.operators.joins import BROADCAST_BYTES_SETTING
 from txnflow.operators.versions import latest_per_key
-from txnflow.sources.batch_tables import BatchTable, MergedTable
+from txnflow.sources.batch_tables import BatchTable, BucketedTable, MergedTable
 
 
 def test_a_batch_is_stored_once_and_whole_or_not_at_all(spark, tmp_path):
@@ -56,3 +58,37 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, merged, tmp_path):
         rows = spark.range(size).selectExpr("id AS key", "md5(string(id)) AS text")
         merged.append(rows, batch_id)
     assert sorted(path.name for path in tmp_path.glob("_snapshots/*")) == ["through-1", "through-5"]
+
+
+def newest(rows):
+    return latest_per_key(rows, ["key"], ["batch_id"])
+
+
+def test_buckets_keep_one_row_per_key_when_their_number_changes(spark, tmp_path, setting):
+    path = os.path.relpath(tmp_path / "the branch's 100% table")
+    table, expected = BucketedTable(spark, path, ["key"], newest), {}
+    batches = [
+        (3, dict.fromkeys([None, *range(20)], "a")),
+        (3, {None: None, 1: "b", 20: "b"}),
+        (5, dict.fromkeys(range(10, 30), "c")),
+        (5, {}),
+        (2, dict.fromkeys([None, *range(25, 40)], "d")),
+    ]
+    for batch_id, (buckets, changes) in enumerate(batches):
+        setting("spark.sql.shuffle.partitions", buckets)
+        rows = frame(spark, "key int, text string", changes.items())
+        assert table.append(rows, batch_id) and not table.append(rows, batch_id)
+        if batch_id:
+            table.compact()
+        expected |= changes
+        assert Counter(table.current().collect()) == Counter(expected.items())
+    assert spark.catalog.listTables() == []
+
+
+def test_a_first_batch_in_buckets_is_stored_whole_or_not_at_all(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["key"], newest)
+    with pytest.raises(PySparkException):
+        table.append(spark.range(20).where("assert_true(id < 19) IS NULL").toDF("key"), 0)
+    assert table.batch_ids() == []
+    assert table.append(spark.range(2).toDF("key"), 0)
+    assert column(table.current(), "key") == [0, 1]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, column, rows_of, specified
-from tests.samples import at, frame, messages, publish, store, value
+from tests.samples import at, frame, messages, numbered, publish, store, value
+from tests.work import work_done
 from txnflow.operators.joins import Salting
 from txnflow.plans.republish import paced_backfill_job
 from txnflow.record import EXPORT_FIELDS, names
@@ -60,6 +61,26 @@ def test_a_replayed_merge_changes_nothing(spark, with_a_crash, rough_dir):
     assert_same_rows(rows_of(with_a_crash(job)), specified(rough_dir, "upsert_topic_into_store"))
 
 
+def test_merging_a_backlog_reads_the_table_once_and_does_not_shuffle_it(
+    spark, topic, tmp_path, setting
+):
+    setting("spark.sql.shuffle.partitions", 2)
+    ids = [None, "", "T0", *(f"T{number}" for number in range(300))]
+    stored = store(spark, *({"transactionid": each} for each in ids))
+    job = storage.upsert_job(stored, topic.read_stream(), str(tmp_path))
+    for size in (300, 450):
+        publish(topic, None, value(transactionid=None), *numbered(size - 50, size + 150))
+        publish(topic, value(transactionid=f"T{size}", location=None))
+        job.run()
+        publish(topic, *numbered(size + 100, size + 150))
+        job.run()
+        with work_done(spark) as work:
+            storage.transaction_table(spark, str(tmp_path)).compact()
+        assert (work.rows_read, work.rows_shuffled) == (size + 250, 250)
+    assert Counter(column(job.read(), "origin")) == {"kept": 250, "updated": 50, "inserted": 300}
+    assert column(job.read().where("location IS NULL"), "transactionid") == ["T300", "T450"]
+
+
 def test_the_archive_has_every_message_once_in_the_folder_of_its_day(
     with_a_crash, rough_dir, tmp_path
 ):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from itertools import islice
 
@@ -11,13 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnflow.operators.joins import measured_lookup
-from txnflow.session import configure
+from txnflow.session import configure, defaults_for_now
 from txnflow.sources.files import Folder
 
 # Over its life, a merged table then writes each byte only a few times, whatever its size.
 SNAPSHOT_GROWTH = 0.25
 
 _SCHEMA_FILE = "_schema.json"
+_BUCKETS_FILE = "_buckets"
+# With one bucket to a task and a writer to spare, Spark doesn't sort the rows by bucket.
+_BUCKET_WRITE_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
+}
 
 
 class BatchTable:
@@ -144,6 +151,75 @@ class MergedTable(BatchTable):
         return untouched.unionByName(self._merge(touched.unionByName(changes)))
 
 
+class BucketedTable(MergedTable):
+    """A `MergedTable` that is large from its first batch on, and so is stored in buckets by key.
+
+    Many changes are compacted by dealing them to those buckets, which reads every row once and
+    shuffles only the changes. There is one bucket per shuffle partition; if that setting changes,
+    the next such compaction deals the whole table anew. Few changes are not worth sorting the
+    table for: they are compacted as in any merged table, into a snapshot without buckets.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        if self.folder.exists("_snapshots") or self.batch_ids():
+            return super().append(rows, batch_id)
+        self.declare(rows.schema)
+        return self._write_buckets(_batch(batch_id), rows)
+
+    def compact(self) -> None:
+        snapshot, recent = self._parts()
+        if not recent:
+            return
+        part = _batch(recent[0]) if snapshot is None else _snapshot(snapshot)
+        later = recent[1:] if snapshot is None else recent
+        added = sum(self.folder.size_bytes(_batch(number)) for number in later)
+        if not later or added < SNAPSHOT_GROWTH * self.folder.size_bytes(part):
+            super().compact()
+            return
+
+        base = self._read_buckets(part)
+        if snapshot is None:
+            base = base.withColumn("batch_id", F.lit(recent[0]).cast("long"))
+        # Spark keeps the buckets through a union only if the catalog's table doesn't come first.
+        rows = self._dealt(self.read(later)).unionByName(self._dealt(base))
+        self._write_buckets(_snapshot(recent[-1]), self._merge(rows))
+
+    def _bucket_count(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """One task per bucket. Spark leaves out the shuffle for rows that lie that way already."""
+        return rows.repartition(self._bucket_count(), *self._keys)
+
+    def _write_buckets(self, part: str, rows: DataFrame) -> bool:
+        spark, name, count = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}", self._bucket_count()
+
+        def write(attempt: str) -> None:
+            writer = self._dealt(rows).write.bucketBy(count, *self._keys)
+            with defaults_for_now(spark, _BUCKET_WRITE_DEFAULTS):
+                writer.saveAsTable(name, "parquet", path=self.folder.location(attempt))
+            spark.sql(f"DROP TABLE {name}")
+            self.folder.write_text_once(f"{attempt}/{_BUCKETS_FILE}", str(count))
+
+        return self.folder.write_folder_once(part, write)
+
+    def _read_buckets(self, part: str) -> DataFrame:
+        """The files of a batch or snapshot, with their buckets if they have any."""
+        if not self.folder.exists(f"{part}/{_BUCKETS_FILE}"):
+            return self.spark.read.schema(self._schema()).parquet(self.folder / part)
+        name = f"bucketed_{uuid.uuid4().hex}"
+        count = int(self.folder.read_text(f"{part}/{_BUCKETS_FILE}"))
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self._schema().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(self._keys)}) INTO {count} BUCKETS LOCATION :path",
+            {"path": self.folder.location(part)},
+        )
+        rows = self.spark.table(name)
+        # Only a table can declare buckets. The plan has them now, and the files stay.
+        self.spark.sql(f"DROP TABLE {name}")
+        return rows
+
+
 def _batch(batch_id: int) -> str:
     return f"batch_id={batch_id}"
 

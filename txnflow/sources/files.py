@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,6 +36,10 @@ class Folder:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    def location(self, name: str) -> str:
+        """The full path, as the catalog needs it: it looks for a relative one in the warehouse."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -98,6 +103,15 @@ class Folder:
         self.rename(attempt, name)
         return True
 
+    def write_folder_once(self, name: str, write: Callable[[str], None]) -> bool:
+        """The same for a folder that `write` makes, under the hidden name that it is given."""
+        if self.exists(name):
+            return False
+        attempt = _attempt_beside(name)
+        write(attempt)
+        self.rename(attempt, name)
+        return True
+
 
 def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
     """The `file` names that Spark has listed for a scan, empty files too, and their number."""

@@ -13,7 +13,7 @@ from txnflow.operators.codec import PUBLICATION, content_digest, decode
 from txnflow.operators.copies import drop_copies
 from txnflow.operators.versions import current_transactions, latest_per_key
 from txnflow.record import names
-from txnflow.sources.batch_tables import MergedTable
+from txnflow.sources.batch_tables import BucketedTable, MergedTable
 from txnflow.sources.day_tables import DayTable
 from txnflow.sources.tables import read_table
 from txnflow.streaming.jobs import StreamJob, to_batches, to_files
@@ -58,7 +58,7 @@ def day_totals(archive: DataFrame) -> DataFrame:
 
 def transaction_table(spark: SparkSession, folder: str) -> MergedTable:
     """The table of `upsert_job`. Starting rows have no position, so any message beats them."""
-    return MergedTable(spark, f"{folder}/table", ["transactionid"], last_published)
+    return BucketedTable(spark, f"{folder}/table", ["transactionid"], last_published)
 
 
 def upsert_job(store: DataFrame, messages: DataFrame, folder: str) -> StreamJob:
