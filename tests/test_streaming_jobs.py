@@ -19,7 +19,7 @@ from txnflow.sources.folder_topic import FolderTopic
 from txnflow.sources.tables import read_table, stream_path
 from txnflow.streaming import aggregates, heavy_hitters, lateness, matching, sessions, storage
 from txnflow.streaming.replay import in_parts
-from txnflow.streaming.settlement import settlement_job
+from txnflow.streaming.settlement import BOOKING_FIELDS, settlement_job
 
 
 @pytest.fixture
@@ -214,6 +214,49 @@ def test_a_corrected_transaction_leaves_no_trace_in_the_totals(spark, topic, tmp
     assert totals_after(merchantid="") == [("M1", 1, 12.5, 0.0)]
 
 
+def test_a_settlement_batch_scans_the_store_once_for_its_ids_and_once_for_its_days(
+    spark, topic, tmp_path
+):
+    odd = [{"transactionid": None}, {"transactionid": ""}, {"transactionid": "T0"}]
+    odd += [{"transactionid": name, name: None} for name in ("merchantid", "transactiondate")]
+    booked = [{"transactionid": f"T{n}", "merchantid": f"M{n}"} for n in range(1000)]
+    job = settlement_job(store(spark, *odd, *booked), topic.read_stream(), str(tmp_path))
+    publish(topic, value(transactionid="T2"), value(transactionid=None), None)
+    job.run()
+    publish(topic, value(transactionid="T3", transactionamount=None), value(transactionid="T2"))
+    with work_done(spark) as settling:
+        job.run()
+    with work_done(spark) as reading:
+        totals = job.read().drop("txn_day").collect()
+    assert len(totals) == 998 and ("M1", 3, 25.0, 0.0) in totals
+    assert (settling.rows_read // 1000, reading.rows_read // 1000) == (2, 1)
+
+
+@pytest.mark.parametrize("loser_is_stored", [False, True])
+def test_an_outdated_message_does_not_replace_the_version_in_a_snapshot(
+    spark, topic, tmp_path, loser_is_stored
+):
+    def sent(offset, time, **change):
+        return messages(spark, [value(**change)], offset).withColumn("msg_timestamp", F.lit(time))
+
+    versions = storage.transaction_table(spark, str(tmp_path))
+    if loser_is_stored:
+        starting = storage.stored_versions(store(spark, {}), BOOKING_FIELDS)
+        versions.append(starting, storage.STARTING_BATCH)
+    job = settlement_job(store(spark, {}), topic.read_stream(), str(tmp_path))
+    topic.restore(sent(0, at(hours=1), transactionamount=20.0))
+    job.run()
+    versions.compact()
+
+    outdated = sent(1, at(), transactionamount=300.0, merchantid="M2")
+    if loser_is_stored:
+        versions.append(storage.published_versions(outdated, BOOKING_FIELDS), 1)
+    topic.restore(outdated)
+    job.run()
+    topic.restore(sent(2, at(), transactionid="T2", transactionamount=1.0))
+    assert job.drain().drop("txn_day").collect() == [("M1", 2, 21.0, 0.0)]
+
+
 def test_merging_archive_files_can_be_interrupted_and_repeated(spark, topic, tmp_path, monkeypatch):
     job = storage.archive_job(topic.read_stream(), str(tmp_path))
     archive = storage.archive_table(spark, str(tmp_path))

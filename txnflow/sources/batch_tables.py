@@ -91,6 +91,9 @@ class MergedTable(BatchTable):
     applied in steps. Rewriting the table for every small batch would cost far more than the
     batch, so a batch is stored as it comes and merged on reading. Every `check_every` batches,
     the result is written as a new snapshot if they have grown to a fair share of the last one.
+
+    `newest_wins` promises that `merge` always picks the row of the newest batch. Readers then
+    don't fetch the stored rows that were replaced, which saves them a scan of the table.
     """
 
     def __init__(
@@ -100,11 +103,13 @@ class MergedTable(BatchTable):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         check_every: int = 32,
+        newest_wins: bool = False,
     ):
         super().__init__(spark, path)
         self._keys = keys
         self._merge = merge
         self._check_every = check_every
+        self._newest_wins = newest_wins
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge in a batch that holds one row per key."""
@@ -117,9 +122,9 @@ class MergedTable(BatchTable):
                 self.compact()
         return written
 
-    def current(self) -> DataFrame:
-        """The one row of each key."""
-        return self._merged(*self._parts()).drop("batch_id")
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The one row of each key, or of those that a join with the lookup `among` finds."""
+        return self._merged(*self._parts(), among).drop("batch_id")
 
     def compact(self) -> None:
         """Write a snapshot. Readers no longer use older snapshots or the batches it covers."""
@@ -133,21 +138,27 @@ class MergedTable(BatchTable):
         snapshot = max(self._numbers("_snapshots", "through-"), default=None)
         return snapshot, [n for n in self.batch_ids() if snapshot is None or n > snapshot]
 
-    def _merged(self, snapshot: int | None, recent: list[int]) -> DataFrame:
+    def _merged(
+        self, snapshot: int | None, recent: list[int], among: DataFrame | None = None
+    ) -> DataFrame:
         if snapshot is None:
             base, recent = self.read(recent[:1]), recent[1:]
         else:
             base = self.spark.read.schema(self._schema()).parquet(self.folder / _snapshot(snapshot))
         if not recent:
-            return base
+            return base if among is None else base.join(among, list(self._keys), "semi")
 
         changes, key = self.read(recent), F.struct(*self._keys)
+        if among is not None:
+            return self._merge(base.unionByName(changes).join(among, list(self._keys), "semi"))
         changed = measured_lookup(changes.select(key.alias("_changed")))
         if not changed.is_broadcast:
             return self._merge(base.unionByName(changes))
         # Few keys changed, so all other rows can pass without a shuffle.
-        touched = base.join(changed.table, key == F.col("_changed"), "semi")
         untouched = base.join(changed.table, key == F.col("_changed"), "anti")
+        if self._newest_wins:
+            return untouched.unionByName(self._merge(changes) if len(recent) > 1 else changes)
+        touched = base.join(changed.table, key == F.col("_changed"), "semi")
         return untouched.unionByName(self._merge(touched.unionByName(changes)))
 
 

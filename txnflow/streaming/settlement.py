@@ -11,6 +11,7 @@ from txnflow.operators.joins import as_lookup
 from txnflow.operators.versions import latest_per_key
 from txnflow.session import materialize
 from txnflow.sources.batch_tables import MergedTable
+from txnflow.sources.files import Folder
 from txnflow.sources.tables import read_table
 from txnflow.streaming.jobs import StreamJob, to_batches
 from txnflow.streaming.replay import replay_in_runs
@@ -33,27 +34,33 @@ def settlement_job(store: DataFrame, messages: DataFrame, folder: str) -> Stream
     instead would leave rounding errors behind, and all of a total if that amount was huge.
     """
     spark = store.sparkSession
-    versions = transaction_table(spark, folder)
+    # A batch stores the version that wins for each of its ids. A table that was begun without this
+    # note may also hold messages that lost, so its readers must go on comparing.
+    files = Folder(spark, folder)
+    winners_only = files.settle("winners_only.json", not files.exists("table"))
+    versions = transaction_table(spark, folder, newest_wins=winners_only)
     totals = MergedTable(
         spark,
         f"{folder}/totals",
         _MERCHANT_DAY,
         lambda rows: latest_per_key(rows, _MERCHANT_DAY, ["batch_id"]),
+        newest_wins=True,
     )
     versions.append(stored_versions(store, BOOKING_FIELDS), STARTING_BATCH)
     totals.append(_totals(_booked(versions.read([STARTING_BATCH]))), STARTING_BATCH)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        changes, known = materialize(last_published(batch)), versions.current()
+        changes = materialize(last_published(batch))
         ids = as_lookup(changes.select("transactionid"))
-        rivals = materialize(known.join(ids, "transactionid", "semi").unionByName(changes))
+        rivals = materialize(versions.current(among=ids)).unionByName(changes)
+        winners = materialize(last_published(rivals))
         days = as_lookup(_booked(rivals).select(_MERCHANT_DAY).distinct())
-        current = known.join(ids, "transactionid", "anti").unionByName(last_published(rivals))
+        current = versions.current().join(ids, "transactionid", "anti").unionByName(winners)
         # The days themselves add nothing, but leave a row of zeros where a day was emptied.
         bookings = _booked(current).join(days, _MERCHANT_DAY, "semi").unionByName(days, True)
         # The totals go first: a replay after them no longer needs the replaced versions.
         totals.append(_totals(bookings), batch_id)
-        versions.append(changes, batch_id)
+        versions.append(winners, batch_id)
 
     changes = published_versions(messages, BOOKING_FIELDS)
     return to_batches(changes, folder, settle, lambda: totals.current().where("transactions > 0"))

@@ -56,9 +56,11 @@ def day_totals(archive: DataFrame) -> DataFrame:
     )
 
 
-def transaction_table(spark: SparkSession, folder: str) -> MergedTable:
+def transaction_table(spark: SparkSession, folder: str, newest_wins: bool = False) -> MergedTable:
     """The table of `upsert_job`. Starting rows have no position, so any message beats them."""
-    return BucketedTable(spark, f"{folder}/table", ["transactionid"], last_published)
+    return BucketedTable(
+        spark, f"{folder}/table", ["transactionid"], last_published, newest_wins=newest_wins
+    )
 
 
 def upsert_job(store: DataFrame, messages: DataFrame, folder: str) -> StreamJob:
