novelty_features: join first uses back once, by id

Symptom: The query shuffled about seven times the size of its input.
Evidence: On 937,200 stored rows it wrote 363 MB of shuffle; 208 MB were the wide transaction rows, moved once for the device count and once for each of four joins, and the first uses of devices were computed twice.
Fix: Rank each account's uses of a value, which Spark thins out before the shuffle, and keep the ids of the first ones, so the device count and a single join move only ids, times and flags.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 690 s, shuffle 3.82 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2605 -> 2478 s, shuffle 24.66 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 640 -> 694 s, shuffle 3.74 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND
@@ -54,33 +56,50 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def novelty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction's device, address, merchant and place are new to its account.
 
-    A value is new exactly at the time when the account first uses it. First uses are joined back
-    by that time as well, so a busy account's favourite value makes no hot join key.
+    A value is new exactly at the time when the account first uses it. The values are shuffled
+    only to find those transactions; all later steps move just ids, times and flags.
     """
     transactions = materialize(
         account_transactions(read_table(spark, data_dir, "received_txns"), *NOVELTY_FLAGS)
     )
+    place = ["transactionid", "accountid", "transactiondate"]
 
     def first_uses(field: str) -> DataFrame:
-        used = transactions.where(non_empty(field)).groupBy("accountid", field)
-        earliest = used.agg(F.min("transactiondate").alias("transactiondate"))
-        return earliest.withColumn("first_use", F.lit(True))
+        """The transactions in which a value is new. Of those that tie, one is its `first_use`.
+
+        Every task drops its later uses before the shuffle, so a busy account's favourite value
+        makes no hot key.
+        """
+        by_time = Window.partitionBy("accountid", field).orderBy("transactiondate")
+        used = transactions.where(non_empty(field)).withColumn("rank", F.rank().over(by_time))
+        first_use = F.row_number().over(by_time) == 1
+        return used.where("rank = 1").select(*place, first_use.alias("first_use"))
 
+    new = {flag: first_uses(field) for field, flag in NOVELTY_FLAGS.items()}
+    new["new_device"] = materialize(new["new_device"])
+    not_new = (F.when(non_empty(field), False).alias(flag) for field, flag in NOVELTY_FLAGS.items())
     # At equal times transactions sort before first uses, so that ties don't know each other.
     features = scan_in_order(
-        transactions.unionByName(materialize(first_uses("deviceid")), allowMissingColumns=True),
+        transactions.select(*place, *not_new).unionByName(
+            new["new_device"], allowMissingColumns=True
+        ),
         ["accountid"],
-        ["transactiondate", "first_use", "arrival_id", "deviceid"],
+        ["transactiondate", "first_use", "transactionid"],
         known_devices=count_before(F.col("first_use")),
+    ).where("first_use IS NULL")
+
+    raised = reduce(
+        DataFrame.unionByName,
+        (rows.select("transactionid", F.lit(flag).alias("raised")) for flag, rows in new.items()),
+    )
+    # These rows compress so well that Spark would merge too many into one task if left to it.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flagged = features.repartition(tasks, "transactionid").join(raised, "transactionid", "left")
+    return flagged.groupBy("transactionid").agg(
+        F.first("accountid").alias("accountid"),
+        *(F.max(F.col(flag) | F.col("raised").eqNullSafe(flag)).alias(flag) for flag in new),
+        F.first("known_devices").alias("known_devices"),
     )
-    features = features.where("first_use IS NULL").drop("first_use")
-    for field, flag in NOVELTY_FLAGS.items():
-        features = (
-            features.join(first_uses(field), ["accountid", field, "transactiondate"], "left")
-            .withColumn(flag, F.when(non_empty(field), F.col("first_use").isNotNull()))
-            .drop("first_use")
-        )
-    return features.select("transactionid", "accountid", *NOVELTY_FLAGS.values(), "known_devices")
 
 
 def merchant_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
